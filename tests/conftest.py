@@ -11,7 +11,7 @@ import tempfile
 from collections import Counter
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 TABLES = ["tweet", "status_feed", "feed_notices", "languages", "watch_terms"]
 
@@ -65,6 +65,8 @@ def duck(data_dir):
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
