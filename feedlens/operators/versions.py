@@ -25,7 +25,10 @@ def pick_row(
     Ties on the whole ``order`` tuple are resolved on the remaining columns,
     which only matters when rows with equal order values differ.
     """
-    key, order = list(key), list(order)
+    key = list(key)
+    order = [c for c in order if c not in key]  # constant within a key group
+    if not order:
+        return df.dropDuplicates(key)
     rest = [c for c in df.columns if c not in key and c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest])
     chosen = (F.max if latest else F.min)(packed).alias("_row")
