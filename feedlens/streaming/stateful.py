@@ -1,0 +1,205 @@
+"""Custom stateful stream operators (``applyInPandasWithState``).
+
+Both keep one small state row per key and drop it once the watermark shows no
+record for the key can still matter, so state stays bounded by the keys
+active within the lateness horizon.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from feedlens.streaming.jobs import DEFAULT_LATENESS, _paths
+from feedlens.streaming.sinks import DRAIN, drain, read_keyed_updates, start_append, start_keyed_updates
+from feedlens.streaming.sources import feed_stream
+
+HOUR_MS = 3_600_000
+HALF_HOUR_MS = 1_800_000
+
+DEDUP_OUT = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("status_id", T.LongType()),
+        T.StructField("received_ms", T.LongType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+DEDUP_STATE = T.StructType([T.StructField("last_ms", T.LongType()), T.StructField("last_seq", T.LongType())])
+
+
+def _redelivery_filter(window_ms: int):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        rows = rows.drop_duplicates("seq").sort_values(["received_ms", "seq"], kind="stable")
+        last_ms, last_seq = state.get if state.exists else (None, None)
+        keep = []
+        for ms, seq in zip(rows["received_ms"].tolist(), rows["seq"].tolist()):
+            if last_ms is not None and (ms, seq) <= (last_ms, last_seq):
+                keep.append(False)  # a copy, or older than what was already seen
+                continue
+            keep.append(last_ms is None or ms - last_ms > window_ms)
+            last_ms, last_seq = ms, seq
+        state.update((int(last_ms), int(last_seq)))
+        expiry = int(last_ms) + window_ms
+        if expiry > state.getCurrentWatermarkMs():
+            state.setTimeoutTimestamp(expiry)
+        out = rows[keep]
+        if len(out):
+            yield out[["seq", "status_id", "received_ms", "text"]]
+
+    return step
+
+
+def drop_redeliveries(
+    df: DataFrame, window_ms: int = HOUR_MS, lateness: str = DEFAULT_LATENESS
+) -> DataFrame:
+    """Drop deliveries of a status that come at most ``window_ms`` after an earlier one.
+
+    Copies of one record (same ``seq``) pass at most once. The state of a
+    status is its latest delivery; it is dropped when the watermark passes
+    that delivery plus the window, after which any delivery passes anyway.
+    """
+    rows = df.select(
+        "seq", "status_id", "received_ms", "text", F.timestamp_millis("received_ms").alias("ts")
+    ).withWatermark("ts", lateness)
+    return rows.groupBy("status_id").applyInPandasWithState(
+        _redelivery_filter(int(window_ms)),
+        DEDUP_OUT,
+        DEDUP_STATE,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+
+
+def stream_dedup_statuses(
+    spark: SparkSession, data_dir: str, window_ms: int = HOUR_MS, lateness: str = DEFAULT_LATENESS,
+    source=None, output=None, checkpoint=None, trigger=DRAIN, max_files_per_trigger: int | None = None,
+):
+    """Pass the landed feed through without redeliveries within ``window_ms``."""
+    stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
+    rows = drop_redeliveries(stream, window_ms, lateness)
+    out, ckpt = _paths(spark, "dedup_statuses", output, checkpoint)
+    query = start_append(rows, out, ckpt, trigger)
+    if trigger is not DRAIN:
+        return query
+    drain(query)
+    return spark.read.schema(DEDUP_OUT).parquet(out)
+
+
+SESSION_OUT = T.StructType(
+    [
+        T.StructField(c, T.LongType())
+        for c in ("author_id", "session_start_ms", "session_end_ms", "n_rows")
+    ]
+)
+SESSION_STATE = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ("start_ms", "last_ms", "n", "last_seq")]
+)
+
+
+def _sessionizer(gap_ms: int):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()  # the open session was already emitted with its final values
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        rows = rows.drop_duplicates("seq").sort_values(["received_ms", "seq"], kind="stable")
+        start, last, n, last_seq = state.get if state.exists else (None, None, 0, None)
+        emitted = []
+        for ms, seq in zip(rows["received_ms"].tolist(), rows["seq"].tolist()):
+            if last is not None and (ms, seq) <= (last, last_seq):
+                continue  # a copy already counted
+            if last is None or ms - last >= gap_ms:
+                if last is not None:
+                    emitted.append((key[0], start, last + gap_ms, n))
+                start, n = ms, 0
+            last, last_seq, n = ms, seq, n + 1
+        emitted.append((key[0], start, last + gap_ms, n))
+        state.update((int(start), int(last), int(n), int(last_seq)))
+        expiry = int(last) + gap_ms
+        if expiry > state.getCurrentWatermarkMs():
+            state.setTimeoutTimestamp(expiry)
+        yield pd.DataFrame(emitted, columns=["author_id", "session_start_ms", "session_end_ms", "n_rows"])
+
+    return step
+
+
+def author_sessions(
+    df: DataFrame, gap_ms: int = HALF_HOUR_MS, lateness: str = DEFAULT_LATENESS
+) -> DataFrame:
+    """Sessions of arrivals per author, split at ``gap_ms`` or more of silence.
+
+    Emits every session it changed in a micro-batch: closed sessions once, the
+    open one with its values so far; ``session_end_ms`` is the last arrival
+    plus the gap.
+    """
+    rows = (
+        df.filter(F.col("author").isNotNull())
+        .select(
+            F.col("author.id").alias("author_id"),
+            "seq",
+            "received_ms",
+            F.timestamp_millis("received_ms").alias("ts"),
+        )
+        .withWatermark("ts", lateness)
+    )
+    return rows.groupBy("author_id").applyInPandasWithState(
+        _sessionizer(int(gap_ms)),
+        SESSION_OUT,
+        SESSION_STATE,
+        "update",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+
+
+def stream_author_sessions(
+    spark: SparkSession, data_dir: str, gap_ms: int = HALF_HOUR_MS, lateness: str = DEFAULT_LATENESS,
+    source=None, output=None, checkpoint=None, trigger=DRAIN, max_files_per_trigger: int | None = None,
+):
+    """Per author, bursts of arrivals in the landed feed."""
+    stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
+    rows = author_sessions(stream, gap_ms, lateness)
+    out, ckpt = _paths(spark, "author_sessions", output, checkpoint)
+    query = start_keyed_updates(rows, out, ckpt, trigger)
+    if trigger is not DRAIN:
+        return query
+    drain(query)
+    return read_keyed_updates(spark, out, ["author_id", "session_start_ms"], schema=SESSION_OUT)
+
+
+# Reference SQL (DuckDB) for the drained jobs above with default parameters.
+
+STREAM_DEDUP_STATUSES_SQL = """
+WITH d AS (SELECT DISTINCT seq, status_id, received_ms, text FROM status_feed)
+SELECT * FROM d r
+WHERE NOT EXISTS (
+  SELECT 1 FROM d e
+  WHERE e.status_id = r.status_id AND (e.received_ms, e.seq) < (r.received_ms, r.seq)
+    AND r.received_ms - e.received_ms <= 3600000)
+"""
+
+STREAM_AUTHOR_SESSIONS_SQL = """
+WITH d AS (
+  SELECT DISTINCT seq, author.id AS author_id, received_ms FROM status_feed WHERE author IS NOT NULL
+), e AS (
+  SELECT *, CASE WHEN received_ms - lag(received_ms) OVER w >= 1800000
+                   OR lag(received_ms) OVER w IS NULL THEN 1 ELSE 0 END AS is_start
+  FROM d WINDOW w AS (PARTITION BY author_id ORDER BY received_ms, seq)
+), g AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY author_id ORDER BY received_ms, seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM e
+)
+SELECT author_id, min(received_ms) AS session_start_ms, max(received_ms) + 1800000 AS session_end_ms,
+       count(*) AS n_rows
+FROM g GROUP BY author_id, sid
+"""
