@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import term_matches
+from feedlens.operators.text_features import characters, runs
 
 # Largest dimension (in rows) that is shipped whole to every task.
 MAX_BROADCAST_ROWS = 100_000
@@ -48,12 +49,7 @@ def attach_language_name(
 
 def _grams(text, n: int):
     """Distinct character n-grams of a string column (empty when shorter)."""
-    return F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(text) - (n - 1), F.lit(0))),
-            lambda i: F.substring(text, i, n),
-        )
-    )
+    return F.array_distinct(runs(characters(text), n, ""))
 
 
 def match_terms(
