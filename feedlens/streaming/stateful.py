@@ -1,14 +1,18 @@
 """Custom stateful stream operators (``applyInPandasWithState``).
 
-Both keep one small state row per key and drop it once the watermark shows no
-record for the key can still matter, so state stays bounded by the keys
-active within the lateness horizon.
+Keys are hashed into a fixed number of buckets and each bucket's state holds
+the per-key values as parallel arrays, so one Python call handles every key of
+a bucket in a micro-batch with vectorised pandas code instead of one call per
+key. Entries the watermark has made irrelevant are pruned on every call, and
+an event-time timeout revisits idle buckets to prune them too, so state stays
+bounded by the keys active within the lateness horizon.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +25,32 @@ from feedlens.streaming.sources import feed_stream
 
 HOUR_MS = 3_600_000
 HALF_HOUR_MS = 1_800_000
+DEFAULT_BUCKETS = 256
+
+_LONGS = T.ArrayType(T.LongType())
+
+
+def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    return df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(int(buckets))))
+
+
+def _load(state: GroupState, names: list[str]) -> pd.DataFrame:
+    if not state.exists:
+        return pd.DataFrame({n: np.array([], dtype="int64") for n in names})
+    return pd.DataFrame({n: np.asarray(v, dtype="int64") for n, v in zip(names, state.get)})
+
+
+def _store(state: GroupState, table: pd.DataFrame, names: list[str], expiry_col: str, horizon: int) -> None:
+    if table.empty:
+        state.remove()
+        return
+    state.update(tuple(table[n].astype("int64").tolist() for n in names))
+    expiry = int(table[expiry_col].max()) + horizon
+    if expiry > state.getCurrentWatermarkMs():
+        state.setTimeoutTimestamp(expiry)
+
+
+# --- redeliveries within an hour ------------------------------------------------
 
 DEDUP_OUT = T.StructType(
     [
@@ -30,29 +60,34 @@ DEDUP_OUT = T.StructType(
         T.StructField("text", T.StringType()),
     ]
 )
-DEDUP_STATE = T.StructType([T.StructField("last_ms", T.LongType()), T.StructField("last_seq", T.LongType())])
+_DEDUP_NAMES = ["status_id", "last_ms", "last_seq"]
+DEDUP_STATE = T.StructType([T.StructField(n, _LONGS) for n in _DEDUP_NAMES])
 
 
 def _redelivery_filter(window_ms: int):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = _load(state, _DEDUP_NAMES)
+        watermark = state.getCurrentWatermarkMs()
         if state.hasTimedOut:
-            state.remove()
+            _store(state, seen[seen.last_ms + window_ms >= watermark], _DEDUP_NAMES, "last_ms", window_ms)
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.drop_duplicates("seq").sort_values(["received_ms", "seq"], kind="stable")
-        last_ms, last_seq = state.get if state.exists else (None, None)
-        keep = []
-        for ms, seq in zip(rows["received_ms"].tolist(), rows["seq"].tolist()):
-            if last_ms is not None and (ms, seq) <= (last_ms, last_seq):
-                keep.append(False)  # a copy, or older than what was already seen
-                continue
-            keep.append(last_ms is None or ms - last_ms > window_ms)
-            last_ms, last_seq = ms, seq
-        state.update((int(last_ms), int(last_seq)))
-        expiry = int(last_ms) + window_ms
-        if expiry > state.getCurrentWatermarkMs():
-            state.setTimeoutTimestamp(expiry)
-        out = rows[keep]
+        rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq")
+        rows = rows.sort_values(["status_id", "received_ms", "seq"], kind="stable")
+        rows = rows.merge(seen, on="status_id", how="left")
+        # Rows at or before what earlier batches saw are copies already judged.
+        old = rows.last_ms.notna() & (
+            (rows.received_ms < rows.last_ms)
+            | ((rows.received_ms == rows.last_ms) & (rows.seq <= rows.last_seq))
+        )
+        rows = rows[~old]
+        prev = rows.groupby("status_id", sort=False).received_ms.shift(1)
+        prev = prev.fillna(rows.last_ms)
+        keep = prev.isna() | (rows.received_ms - prev > window_ms)
+        latest = rows.groupby("status_id", sort=False).tail(1)[["status_id", "received_ms", "seq"]]
+        latest.columns = _DEDUP_NAMES
+        merged = pd.concat([seen[~seen.status_id.isin(latest.status_id)], latest], ignore_index=True)
+        _store(state, merged[merged.last_ms + window_ms >= watermark], _DEDUP_NAMES, "last_ms", window_ms)
+        out = rows[keep.to_numpy()]
         if len(out):
             yield out[["seq", "status_id", "received_ms", "text"]]
 
@@ -60,18 +95,21 @@ def _redelivery_filter(window_ms: int):
 
 
 def drop_redeliveries(
-    df: DataFrame, window_ms: int = HOUR_MS, lateness: str = DEFAULT_LATENESS
+    df: DataFrame,
+    window_ms: int = HOUR_MS,
+    lateness: str = DEFAULT_LATENESS,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Drop deliveries of a status that come at most ``window_ms`` after an earlier one.
 
-    Copies of one record (same ``seq``) pass at most once. The state of a
-    status is its latest delivery; it is dropped when the watermark passes
-    that delivery plus the window, after which any delivery passes anyway.
+    Every earlier delivery counts, passed or dropped; copies of one record
+    (same ``seq``) pass at most once. A status's state is its latest delivery,
+    kept until the watermark passes it by the window.
     """
     rows = df.select(
         "seq", "status_id", "received_ms", "text", F.timestamp_millis("received_ms").alias("ts")
     ).withWatermark("ts", lateness)
-    return rows.groupBy("status_id").applyInPandasWithState(
+    return _bucketed(rows, "status_id", buckets).groupBy("_bucket").applyInPandasWithState(
         _redelivery_filter(int(window_ms)),
         DEDUP_OUT,
         DEDUP_STATE,
@@ -95,52 +133,87 @@ def stream_dedup_statuses(
     return spark.read.schema(DEDUP_OUT).parquet(out)
 
 
+# --- sessions of arrivals -------------------------------------------------------
+
 SESSION_OUT = T.StructType(
     [
         T.StructField(c, T.LongType())
         for c in ("author_id", "session_start_ms", "session_end_ms", "n_rows")
     ]
 )
-SESSION_STATE = T.StructType(
-    [T.StructField(c, T.LongType()) for c in ("start_ms", "last_ms", "n", "last_seq")]
-)
+_SESSION_NAMES = ["author_id", "start_ms", "last_ms", "n", "last_seq"]
+SESSION_STATE = T.StructType([T.StructField(n, _LONGS) for n in _SESSION_NAMES])
 
 
 def _sessionizer(gap_ms: int):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        open_ = _load(state, _SESSION_NAMES)
+        watermark = state.getCurrentWatermarkMs()
         if state.hasTimedOut:
-            state.remove()  # the open session was already emitted with its final values
+            # Sessions whose gap has passed were emitted with their final values.
+            _store(state, open_[open_.last_ms + gap_ms >= watermark], _SESSION_NAMES, "last_ms", gap_ms)
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.drop_duplicates("seq").sort_values(["received_ms", "seq"], kind="stable")
-        start, last, n, last_seq = state.get if state.exists else (None, None, 0, None)
-        emitted = []
-        for ms, seq in zip(rows["received_ms"].tolist(), rows["seq"].tolist()):
-            if last is not None and (ms, seq) <= (last, last_seq):
-                continue  # a copy already counted
-            if last is None or ms - last >= gap_ms:
-                if last is not None:
-                    emitted.append((key[0], start, last + gap_ms, n))
-                start, n = ms, 0
-            last, last_seq, n = ms, seq, n + 1
-        emitted.append((key[0], start, last + gap_ms, n))
-        state.update((int(start), int(last), int(n), int(last_seq)))
-        expiry = int(last) + gap_ms
-        if expiry > state.getCurrentWatermarkMs():
-            state.setTimeoutTimestamp(expiry)
-        yield pd.DataFrame(emitted, columns=["author_id", "session_start_ms", "session_end_ms", "n_rows"])
+        rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq")
+        rows = rows.sort_values(["author_id", "received_ms", "seq"], kind="stable")
+        rows = rows.merge(open_, on="author_id", how="left")
+        old = rows.last_ms.notna() & (
+            (rows.received_ms < rows.last_ms)
+            | ((rows.received_ms == rows.last_ms) & (rows.seq <= rows.last_seq))
+        )
+        rows = rows[~old].reset_index(drop=True)
+        by_author = rows.groupby("author_id", sort=False)
+        prev = by_author.received_ms.shift(1).fillna(rows.last_ms)
+        starts = prev.isna() | (rows.received_ms - prev >= gap_ms)
+        rows["sid"] = starts.astype("int64").groupby(rows.author_id).cumsum()
+        # sid 0: rows continuing the author's open session from earlier batches.
+        sessions = rows.groupby(["author_id", "sid"], sort=False).agg(
+            first_ms=("received_ms", "min"),
+            last_row_ms=("received_ms", "max"),
+            rows_n=("received_ms", "size"),
+            last_seq=("seq", "last"),
+            carried_start=("start_ms", "first"),
+            carried_n=("n", "first"),
+        ).reset_index()
+        cont = sessions.sid == 0
+        sessions["start"] = np.where(cont, sessions.carried_start, sessions.first_ms).astype("int64")
+        sessions["count"] = np.where(cont, sessions.carried_n + sessions.rows_n, sessions.rows_n).astype("int64")
+        latest = sessions.groupby("author_id", sort=False).tail(1)
+        kept = open_[~open_.author_id.isin(latest.author_id)]
+        now_open = pd.DataFrame(
+            {
+                "author_id": latest.author_id.to_numpy(),
+                "start_ms": latest.start.to_numpy(),
+                "last_ms": latest.last_row_ms.to_numpy(),
+                "n": latest["count"].to_numpy(),
+                "last_seq": latest.last_seq.to_numpy(),
+            }
+        )
+        merged = pd.concat([kept, now_open], ignore_index=True)
+        _store(state, merged[merged.last_ms + gap_ms >= watermark], _SESSION_NAMES, "last_ms", gap_ms)
+        if len(sessions):
+            yield pd.DataFrame(
+                {
+                    "author_id": sessions.author_id.astype("int64"),
+                    "session_start_ms": sessions.start,
+                    "session_end_ms": sessions.last_row_ms.astype("int64") + gap_ms,
+                    "n_rows": sessions["count"],
+                }
+            )
 
     return step
 
 
 def author_sessions(
-    df: DataFrame, gap_ms: int = HALF_HOUR_MS, lateness: str = DEFAULT_LATENESS
+    df: DataFrame,
+    gap_ms: int = HALF_HOUR_MS,
+    lateness: str = DEFAULT_LATENESS,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Sessions of arrivals per author, split at ``gap_ms`` or more of silence.
 
-    Emits every session it changed in a micro-batch: closed sessions once, the
-    open one with its values so far; ``session_end_ms`` is the last arrival
-    plus the gap.
+    Emits every session a micro-batch changed: closed sessions with their
+    final values, the open one with its values so far; ``session_end_ms`` is
+    the last arrival plus the gap.
     """
     rows = (
         df.filter(F.col("author").isNotNull())
@@ -152,7 +225,7 @@ def author_sessions(
         )
         .withWatermark("ts", lateness)
     )
-    return rows.groupBy("author_id").applyInPandasWithState(
+    return _bucketed(rows, "author_id", buckets).groupBy("_bucket").applyInPandasWithState(
         _sessionizer(int(gap_ms)),
         SESSION_OUT,
         SESSION_STATE,
@@ -174,8 +247,6 @@ def stream_author_sessions(
         return query
     drain(query)
     return read_keyed_updates(spark, out, ["author_id", "session_start_ms"], schema=SESSION_OUT)
-
-
 # Reference SQL (DuckDB) for the drained jobs above with default parameters.
 
 STREAM_DEDUP_STATUSES_SQL = """
