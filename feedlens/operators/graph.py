@@ -121,44 +121,59 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_rounds: int = 500,
+    checkpoint_every: int = 1,
 ) -> DataFrame:
     """Stationary scores of a weighted directed graph given as (src, dst, w).
 
     Vertices are those on some edge; scores sum to 1. The mass of vertices
     without outgoing edges is spread evenly over all vertices each round.
-    Iterates until the L1 change of a round is below ``tol``.
+    Iterates until the L1 change of a round is below ``tol``. The transition
+    table is partitioned by source once and kept; each round shuffles only the
+    per-destination partial sums. A round is one job, which also yields the
+    change and the next dangling mass; every ``checkpoint_every`` rounds the
+    scores are checkpointed to cut the lineage. Each round refers to the
+    previous scores twice, so an uncut plan doubles per round: keep the
+    interval small.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out_w"))
     vertices = e.select(F.col("src").alias("v")).unionByName(e.select(F.col("dst").alias("v"))).distinct()
-    vertices = _cut(vertices.join(out.withColumnRenamed("src", "v"), "v", "left"))
+    vertices = _cut(vertices.join(out.withColumnRenamed("src", "v"), "v", "left").repartition(parts, "v"))
     n = vertices.count()
     if n == 0:
         return vertices.select(F.col("v").alias("id"), F.lit(0.0).alias("score")).limit(0)
-    trans = _cut(e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    trans = _cut(
+        e.join(out, "src")
+        .select(F.col("src").alias("v"), "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition(parts, "v")
+    )
     rank = _cut(vertices.select("v", F.lit(1.0 / n).alias("r"), F.col("out_w").isNull().alias("dangling")))
     dangling_mass = rank.filter("dangling").agg(F.sum("r")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    cached = None
+    for round_no in range(1, max_rounds + 1):
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        flow = trans.join(rank.select(F.col("v").alias("src"), "r"), "src").groupBy("dst").agg(
+        flow = trans.join(rank.select("v", "r"), "v").groupBy(F.col("dst").alias("v")).agg(
             F.sum(F.col("r") * F.col("p")).alias("inflow")
         )
-        new = rank.join(flow.withColumnRenamed("dst", "v"), "v", "left").select(
+        new = rank.join(flow, "v", "left").select(
             "v",
-            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("r_new"),
+            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("r"),
             "dangling",
             F.col("r").alias("r_old"),
         )
-        new = _cut(new)
-        # One pass gives both the round's change and the next dangling mass.
+        new = _cut(new) if round_no % checkpoint_every == 0 else new.persist()
         stats = new.agg(
-            F.sum(F.abs(F.col("r_new") - F.col("r_old"))).alias("change"),
-            F.sum(F.when(F.col("dangling"), F.col("r_new"))).alias("dangling_mass"),
+            F.sum(F.abs(F.col("r") - F.col("r_old"))).alias("change"),
+            F.sum(F.when(F.col("dangling"), F.col("r"))).alias("dangling_mass"),
         ).first()
+        if cached is not None:
+            cached.unpersist()
+        cached = new if round_no % checkpoint_every else None
         dangling_mass = stats["dangling_mass"] or 0.0
-        rank = new.select("v", F.col("r_new").alias("r"), "dangling")
+        rank = new.select("v", "r", "dangling")
         if stats["change"] < tol:
             break
     return rank.select(F.col("v").alias("id"), F.col("r").alias("score"))
