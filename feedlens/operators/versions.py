@@ -1,16 +1,16 @@
 """Choosing one row per key: latest version, first delivery, distinct copies.
 
-All of these are one aggregation on the key. Packing the ordering columns and
-the payload into a struct and taking its ``max`` (or ``min``) lets Spark
-combine map-side before the shuffle, so a key that holds a large share of the
-rows is reduced to one row per task before it reaches its reducer.
+Each is a row_number() = 1 filter over a window on the key. Spark plans it
+with a partial group limit before the shuffle, so every task sends at most
+one row per key: a key that holds a large share of the rows is reduced in
+each task before it reaches its reducer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,19 +22,15 @@ def pick_row(
 ) -> DataFrame:
     """One row per key: the row with the largest (or smallest) ``order`` tuple.
 
-    Ties on the whole ``order`` tuple are resolved on the remaining columns,
-    which only matters when rows with equal order values differ.
+    Rows that tie on the whole ``order`` tuple must be copies of each other;
+    which copy is kept is then immaterial.
     """
     key = list(key)
     order = [c for c in order if c not in key]  # constant within a key group
     if not order:
         return df.dropDuplicates(key)
-    rest = [c for c in df.columns if c not in key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    chosen = (F.max if latest else F.min)(packed).alias("_row")
-    return df.groupBy(*key).agg(chosen).select(
-        *[F.col(c) for c in key], *[F.col("_row")[c].alias(c) for c in order + rest]
-    ).select(*df.columns)
+    w = Window.partitionBy(*key).orderBy(*[F.desc(c) if latest else F.asc(c) for c in order])
+    return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
 def resolve_latest(df: DataFrame, key: Sequence[str] = ("id",), order: str = "seq") -> DataFrame:
