@@ -66,11 +66,12 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str, threshold_ms: int = 3_600_000) -> DataFrame:
     """Deliveries that arrived more than ``threshold_ms`` after posting."""
-    rows = distinct_copies(feed(spark, data_dir).select("seq", "status_id", "received_ms", "created_at"))
-    lagged = rows.select(
+    rows = feed(spark, data_dir).select(
         "seq", "status_id", (F.col("received_ms") - epoch_millis("created_at")).alias("lag_ms")
     )
-    return lagged.filter(F.col("lag_ms") > F.lit(int(threshold_ms)))
+    # Copies of a record are identical, so filtering before collapsing them
+    # gives the same rows and shuffles only the late ones.
+    return distinct_copies(rows.filter(F.col("lag_ms") > F.lit(int(threshold_ms))))
 
 
 def latest_author_rows(df: DataFrame) -> DataFrame:
@@ -167,8 +168,8 @@ def feed_record_quarantine(
     The kept records are the complement (``reason`` null) of the same
     distinct-``seq`` rows and pass on unchanged.
     """
-    rows = quarantine_reasons(distinct_copies(feed(spark, data_dir)))
-    bad = rows.filter(F.col("reason").isNotNull()).select("seq", "status_id", "reason")
+    rows = quarantine_reasons(feed(spark, data_dir))
+    bad = distinct_copies(rows.filter(F.col("reason").isNotNull()).select("seq", "status_id", "reason"))
     out = output or scratch_path(spark, "feed_quarantine")
     return write_table(bad, out)
 
