@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedlens.context import scratch_path
 from feedlens.operators.versions import first_delivery
 from feedlens.schemas import STATUS_FEED
-from feedlens.streaming.sinks import DRAIN, drain, start_append
+from feedlens.streaming.sinks import DRAIN, finish, start_append
 from feedlens.streaming.sources import feed_stream, notice_stream
 
 
@@ -38,6 +38,7 @@ def stream_apply_deletes(
     source: str | None = None,
     folder: str | None = None,
     trigger: dict = DRAIN,
+    wait: bool = True,
     max_files_per_trigger: int | None = None,
 ):
     """Follow statuses and notices; return the statuses not announced as deleted."""
@@ -51,10 +52,10 @@ def stream_apply_deletes(
     )
     tombs = tombstones(notice_stream(spark, landing, max_files_per_trigger=max_files_per_trigger))
     tombs_q = start_append(tombs, f"{base}/tombstones", f"{base}/checkpoints/tombstones", trigger)
-    if trigger is not DRAIN:
+    if not wait:
         return statuses_q, tombs_q
-    drain(statuses_q)
-    drain(tombs_q)
+    finish(statuses_q, trigger)
+    finish(tombs_q, trigger)
     status_rows = spark.read.schema(STATUS_FEED).parquet(f"{base}/statuses")
     tomb_rows = spark.read.schema("status_id long, received_ms long").parquet(f"{base}/tombstones")
     return live_statuses(status_rows, tomb_rows)

@@ -10,7 +10,7 @@ from feedlens.plans.store import DEFAULT_TERMS, backfill_rows, fresh_namespace
 from feedlens.sources.catalog import create_namespace, create_posts_table
 from feedlens.sources.store import keyed_upsert, read_keyed
 from feedlens.streaming.jobs import _paths
-from feedlens.streaming.sinks import DRAIN, drain
+from feedlens.streaming.sinks import DRAIN, finish
 from feedlens.streaming.sources import feed_stream
 
 POST_KEY = ("id", "seq")
@@ -32,6 +32,7 @@ def stream_ingest(
     source: str | None = None,
     checkpoint: str | None = None,
     trigger: dict = DRAIN,
+    wait: bool = True,
     max_files_per_trigger: int | None = None,
 ):
     """Flatten tracked landed records and upsert each micro-batch by (id, seq).
@@ -56,9 +57,9 @@ def stream_ingest(
         .trigger(**trigger)
         .start()
     )
-    if trigger is not DRAIN:
+    if not wait:
         return query
-    drain(query)
+    finish(query, trigger)
     return read_keyed(spark, full, key=POST_KEY)
 
 

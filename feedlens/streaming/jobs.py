@@ -2,10 +2,10 @@
 
 Each job has two parts: a transform from a (streaming or batch) DataFrame to
 its output rows, shared with batch use, and a runner that reads the landed
-files as a stream, writes to a checkpointed sink, and, when started with the
-``DRAIN`` trigger, waits for the stream to catch up and returns the sink's
-contents. Long-running use passes another trigger (1 second by default) and
-keeps the returned query via the ``start_*`` functions.
+files as a stream and writes to a checkpointed sink. With ``wait`` (the
+default) the runner lets the stream catch up with what has landed, stops it
+and returns the sink's contents; with ``wait=False`` it returns the running
+query, which keeps following the landing folder on its trigger.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from feedlens.operators.joins import bounded_broadcast
 from feedlens.operators.ranking import top_k_per_group
 from feedlens.sources.tables import read_table
 from feedlens.streaming.sinks import (
+    DEFAULT_TRIGGER,
     DRAIN,
-    drain,
+    finish,
     read_keyed_updates,
     start_append,
     start_keyed_updates,
@@ -61,12 +62,12 @@ def tracked_text_followers(df: DataFrame, terms: Sequence[str]) -> DataFrame:
     return project_text_followers(filter_track(df, terms))
 
 
-def _run_append(spark, rows: DataFrame, purpose, output, checkpoint, trigger) -> DataFrame | StreamingQuery:
+def _run_append(spark, rows: DataFrame, purpose, output, checkpoint, trigger, wait) -> DataFrame | StreamingQuery:
     out, ckpt = _paths(spark, purpose, output, checkpoint)
     query = start_append(rows, out, ckpt, trigger)
-    if trigger is not DRAIN:
+    if not wait:
         return query
-    drain(query)
+    finish(query, trigger)
     return spark.read.schema(rows.schema).parquet(out)
 
 
@@ -77,12 +78,17 @@ def stream_keyword_monitor(
     source: str | None = None,
     output: str | None = None,
     checkpoint: str | None = None,
-    trigger: dict = DRAIN,
+    trigger: dict = DEFAULT_TRIGGER,
+    wait: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Text of every landed record containing the keyword in exact case."""
+    """Text of every landed record containing the keyword in exact case.
+
+    Runs on one-second micro-batches by default; with ``wait`` it stops once it
+    has caught up with the landed files and returns what the sink holds.
+    """
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
-    return _run_append(spark, keyword_matches(stream, keyword), "keyword_monitor", output, checkpoint, trigger)
+    return _run_append(spark, keyword_matches(stream, keyword), "keyword_monitor", output, checkpoint, trigger, wait)
 
 
 def stream_text_followers(
@@ -93,23 +99,24 @@ def stream_text_followers(
     output: str | None = None,
     checkpoint: str | None = None,
     trigger: dict = DRAIN,
+    wait: bool = True,
     max_files_per_trigger: int | None = None,
 ):
     """(text, author follower count) of every landed record matching tracked terms."""
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
     rows = tracked_text_followers(stream, list(terms))
-    return _run_append(spark, rows, "text_followers", output, checkpoint, trigger)
+    return _run_append(spark, rows, "text_followers", output, checkpoint, trigger, wait)
 
 
 # --- running aggregates -----------------------------------------------------
 
 
-def _run_keyed(spark, rows: DataFrame, key, purpose, output, checkpoint, trigger):
+def _run_keyed(spark, rows: DataFrame, key, purpose, output, checkpoint, trigger, wait):
     out, ckpt = _paths(spark, purpose, output, checkpoint)
     query = start_keyed_updates(rows, out, ckpt, trigger)
-    if trigger is not DRAIN:
+    if not wait:
         return query
-    drain(query)
+    finish(query, trigger)
     return read_keyed_updates(spark, out, key, schema=rows.schema)
 
 
@@ -119,12 +126,12 @@ def language_counts(df: DataFrame) -> DataFrame:
 
 
 def stream_language_counts(
-    spark: SparkSession, data_dir: str, source=None, output=None, checkpoint=None, trigger=DRAIN,
+    spark: SparkSession, data_dir: str, source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True,
     max_files_per_trigger: int | None = None,
 ):
     """Running number of landed records per reported language."""
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
-    return _run_keyed(spark, language_counts(stream), ["lang"], "language_counts", output, checkpoint, trigger)
+    return _run_keyed(spark, language_counts(stream), ["lang"], "language_counts", output, checkpoint, trigger, wait)
 
 
 def keyword_minute_counts(df: DataFrame, keyword: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -136,12 +143,12 @@ def keyword_minute_counts(df: DataFrame, keyword: str, lateness: str = DEFAULT_L
 
 def stream_keyword_minute_counts(
     spark: SparkSession, data_dir: str, keyword: str = "deal", lateness: str = DEFAULT_LATENESS,
-    source=None, output=None, checkpoint=None, trigger=DRAIN, max_files_per_trigger: int | None = None,
+    source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Per minute of arrival, landed records mentioning the keyword in any case."""
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
     rows = keyword_minute_counts(stream, keyword, lateness)
-    return _run_keyed(spark, rows, ["window_start"], "keyword_minute_counts", output, checkpoint, trigger)
+    return _run_keyed(spark, rows, ["window_start"], "keyword_minute_counts", output, checkpoint, trigger, wait)
 
 
 def notice_minute_counts(df: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -154,12 +161,12 @@ def notice_minute_counts(df: DataFrame, lateness: str = DEFAULT_LATENESS) -> Dat
 
 def stream_notice_monitor(
     spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS,
-    source=None, output=None, checkpoint=None, trigger=DRAIN, max_files_per_trigger: int | None = None,
+    source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Per minute of arrival, landed notices of each kind."""
     stream = notice_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
     rows = notice_minute_counts(stream, lateness)
-    return _run_keyed(spark, rows, ["window_start", "kind"], "notice_monitor", output, checkpoint, trigger)
+    return _run_keyed(spark, rows, ["window_start", "kind"], "notice_monitor", output, checkpoint, trigger, wait)
 
 
 def keyword_alerts(
@@ -175,13 +182,13 @@ def keyword_alerts(
 
 def stream_keyword_alerts(
     spark: SparkSession, data_dir: str, keyword: str = "deal", threshold: int = 3,
-    lateness: str = DEFAULT_LATENESS, source=None, output=None, checkpoint=None, trigger=DRAIN,
+    lateness: str = DEFAULT_LATENESS, source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True,
     max_files_per_trigger: int | None = None,
 ):
     """An alert per five-minute window in which the keyword reaches the threshold."""
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
     rows = keyword_alerts(stream, keyword, threshold, lateness)
-    return _run_keyed(spark, rows, ["window_start"], "keyword_alerts", output, checkpoint, trigger)
+    return _run_keyed(spark, rows, ["window_start"], "keyword_alerts", output, checkpoint, trigger, wait)
 
 
 def hashtag_window_counts(df: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -195,7 +202,7 @@ def hashtag_window_counts(df: DataFrame, lateness: str = DEFAULT_LATENESS) -> Da
 
 def stream_hashtag_trends(
     spark: SparkSession, data_dir: str, k: int = 5, lateness: str = DEFAULT_LATENESS,
-    source=None, output=None, checkpoint=None, trigger=DRAIN, max_files_per_trigger: int | None = None,
+    source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Top ``k`` hashtags per sliding one-hour arrival window.
 
@@ -204,8 +211,8 @@ def stream_hashtag_trends(
     """
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
     rows = hashtag_window_counts(stream, lateness)
-    counts = _run_keyed(spark, rows, ["window_start", "hashtag"], "hashtag_trends", output, checkpoint, trigger)
-    if trigger is not DRAIN:
+    counts = _run_keyed(spark, rows, ["window_start", "hashtag"], "hashtag_trends", output, checkpoint, trigger, wait)
+    if not wait:
         return counts
     ranked = top_k_per_group(counts, ["window_start"], [F.desc("n"), F.asc("hashtag")], k)
     return ranked.select("window_start", "rank", "hashtag", "n")
@@ -228,13 +235,13 @@ def watch_term_counts(df: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def stream_watch_term_counts(
-    spark: SparkSession, data_dir: str, source=None, output=None, checkpoint=None, trigger=DRAIN,
+    spark: SparkSession, data_dir: str, source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True,
     max_files_per_trigger: int | None = None,
 ):
     """Running matches per watched term over the landed feed."""
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
     rows = watch_term_counts(stream, read_table(spark, data_dir, "watch_terms"))
-    return _run_keyed(spark, rows, ["term_id"], "watch_term_counts", output, checkpoint, trigger)
+    return _run_keyed(spark, rows, ["term_id"], "watch_term_counts", output, checkpoint, trigger, wait)
 
 
 def follower_max(df: DataFrame) -> DataFrame:
@@ -245,12 +252,12 @@ def follower_max(df: DataFrame) -> DataFrame:
 
 
 def stream_follower_max(
-    spark: SparkSession, data_dir: str, source=None, output=None, checkpoint=None, trigger=DRAIN,
+    spark: SparkSession, data_dir: str, source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True,
     max_files_per_trigger: int | None = None,
 ):
     """Running largest follower count of every author in the landed feed."""
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
-    return _run_keyed(spark, follower_max(stream), ["author_id"], "follower_max", output, checkpoint, trigger)
+    return _run_keyed(spark, follower_max(stream), ["author_id"], "follower_max", output, checkpoint, trigger, wait)
 
 
 

@@ -103,3 +103,21 @@ def drain(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise err
+
+
+def finish(query: StreamingQuery, trigger: dict | None) -> None:
+    """Let a stream catch up with everything that has landed, then stop it.
+
+    A ``DRAIN`` stream stops by itself; one on an interval trigger keeps its
+    interval until it is caught up and is then stopped between batches.
+    """
+    if (trigger or DEFAULT_TRIGGER).get("availableNow"):
+        drain(query)
+        return
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    err = query.exception()
+    if err is not None:
+        raise err

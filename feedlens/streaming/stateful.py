@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlens.streaming.jobs import DEFAULT_LATENESS, _paths
-from feedlens.streaming.sinks import DRAIN, drain, read_keyed_updates, start_append, start_keyed_updates
+from feedlens.streaming.sinks import DRAIN, finish, read_keyed_updates, start_append, start_keyed_updates
 from feedlens.streaming.sources import feed_stream
 
 HOUR_MS = 3_600_000
@@ -120,16 +120,16 @@ def drop_redeliveries(
 
 def stream_dedup_statuses(
     spark: SparkSession, data_dir: str, window_ms: int = HOUR_MS, lateness: str = DEFAULT_LATENESS,
-    source=None, output=None, checkpoint=None, trigger=DRAIN, max_files_per_trigger: int | None = None,
+    source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Pass the landed feed through without redeliveries within ``window_ms``."""
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
     rows = drop_redeliveries(stream, window_ms, lateness)
     out, ckpt = _paths(spark, "dedup_statuses", output, checkpoint)
     query = start_append(rows, out, ckpt, trigger)
-    if trigger is not DRAIN:
+    if not wait:
         return query
-    drain(query)
+    finish(query, trigger)
     return spark.read.schema(DEDUP_OUT).parquet(out)
 
 
@@ -236,16 +236,16 @@ def author_sessions(
 
 def stream_author_sessions(
     spark: SparkSession, data_dir: str, gap_ms: int = HALF_HOUR_MS, lateness: str = DEFAULT_LATENESS,
-    source=None, output=None, checkpoint=None, trigger=DRAIN, max_files_per_trigger: int | None = None,
+    source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Per author, bursts of arrivals in the landed feed."""
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
     rows = author_sessions(stream, gap_ms, lateness)
     out, ckpt = _paths(spark, "author_sessions", output, checkpoint)
     query = start_keyed_updates(rows, out, ckpt, trigger)
-    if trigger is not DRAIN:
+    if not wait:
         return query
-    drain(query)
+    finish(query, trigger)
     return read_keyed_updates(spark, out, ["author_id", "session_start_ms"], schema=SESSION_OUT)
 # Reference SQL (DuckDB) for the drained jobs above with default parameters.
 
