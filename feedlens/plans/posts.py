@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedlens.functions.time import SEVEN_DAYS_MS, parse_id_millis, utc_day
+from feedlens.functions.time import MS_PER_DAY, SEVEN_DAYS_MS, parse_id_millis, utc_day
 from feedlens.operators.aggregates import count_by, count_rows
 from feedlens.operators.filters import (
     filter_keyword_ci,
@@ -23,7 +24,7 @@ from feedlens.operators.filters import (
 from feedlens.operators.joins import attach_language_name, bounded_broadcast, match_terms
 from feedlens.operators.ranking import top_n
 from feedlens.operators.versions import resolve_latest
-from feedlens.schemas import POST_COLUMNS
+from feedlens.schemas import POST_COLUMNS, TWEET
 from feedlens.sources.tables import read_languages, read_table, table_path
 
 # 2026-04-01 00:00 UTC, the end of the stored period: the default "now".
@@ -48,6 +49,28 @@ def recent_keyword_posts(
     return filter_keyword_ci(filter_recent(posts, as_of_ms, window_ms), keyword)
 
 
+def read_compacted(spark: SparkSession, path: str) -> DataFrame:
+    schema = T.StructType([*TWEET.fields, T.StructField("ingest_day", T.LongType())])
+    return spark.read.schema(schema).parquet(path).select(*POST_COLUMNS, "ingest_day")
+
+
+def recent_keyword_posts_compacted(
+    spark: SparkSession,
+    path: str,
+    keyword: str,
+    as_of_ms: int = DEFAULT_AS_OF_MS,
+    window_ms: int = SEVEN_DAYS_MS,
+) -> DataFrame:
+    """The recent keyword search on a compacted table, reading only recent days.
+
+    A post strictly younger than the window has a key above
+    ``as_of_ms - window_ms``, so days before that day's number cannot qualify.
+    """
+    first_day = (int(as_of_ms) - int(window_ms)) // MS_PER_DAY
+    df = read_compacted(spark, path).filter(F.col("ingest_day") >= F.lit(first_day))
+    return filter_keyword_ci(filter_recent(df, as_of_ms, window_ms), keyword)
+
+
 def current_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full scan of the post table with versions resolved."""
     return resolved_posts(spark, data_dir)
@@ -64,12 +87,19 @@ def recent_keyword_users(
     keyword: str = "That",
     as_of_ms: int = DEFAULT_AS_OF_MS,
     window_ms: int = SEVEN_DAYS_MS,
+    compacted: str | None = None,
 ) -> DataFrame:
     """Author name of every recent post mentioning the keyword, in any case.
 
     One row per qualifying post, unordered, nulls and repeats kept; the row
-    count is the number of qualifying posts (see :func:`count_rows`).
+    count is the number of qualifying posts (see :func:`count_rows`). With
+    ``compacted``, the path of a table written by the compaction job, the
+    search reads only the day partitions the window can reach and needs no
+    version shuffle.
     """
+    if compacted is not None:
+        found = recent_keyword_posts_compacted(spark, compacted, keyword, as_of_ms, window_ms)
+        return found.select("user_name")
     posts = resolved_posts(spark, data_dir, ["user_name", "tweet_text"])
     return recent_keyword_posts(posts, keyword, as_of_ms, window_ms).select("user_name")
 

@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedlens.plans import posts, reports, store
 from feedlens.sources.catalog import create_namespace, create_posts_table, drop_table
@@ -105,9 +104,9 @@ def test_compacted_recency_search_equals_raw(spark, data_dir):
     store.tweet_store_compaction(spark, data_dir, output=out)
     for kw in ("That", "deal", ""):
         raw = posts.recent_keyword_posts(posts.resolved_posts(spark, data_dir), kw)
-        compacted = store.recent_keyword_posts_compacted(spark, out, kw).drop("ingest_day")
+        compacted = posts.recent_keyword_posts_compacted(spark, out, kw).drop("ingest_day")
         assert rows_of_spark(raw) == rows_of_spark(compacted)
-    plan = store.recent_keyword_posts_compacted(spark, out, "That")._jdf.queryExecution().executedPlan().toString()
+    plan = posts.recent_keyword_posts_compacted(spark, out, "That")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ingest_day" in plan
 
 
@@ -125,3 +124,13 @@ def test_language_list_as_multiline_json(spark, data_dir):
         json.dump([{"status": "production", "name": "Nameless"}], fh, indent=2)
     with pytest.raises(Exception):
         read_languages(spark, bad).collect()
+
+
+def test_recent_keyword_users_from_compacted_table(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/compacted"
+    store.tweet_store_compaction(spark, data_dir, output=out)
+    raw = posts.recent_keyword_users(spark, data_dir)
+    fast = posts.recent_keyword_users(spark, data_dir, compacted=out)
+    assert rows_of_spark(raw) == rows_of_spark(fast)
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
