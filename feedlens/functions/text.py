@@ -65,16 +65,20 @@ def term_matches(
     term: ColumnOrName,
     case_sensitive: ColumnOrName,
     term_lang: ColumnOrName,
+    lowered_text: ColumnOrName | None = None,
+    lowered_term: ColumnOrName | None = None,
 ) -> Column:
     """Whether a post matches a watched term under the term's own rules.
 
     Case-sensitive terms match exactly, others after lower-casing both sides;
     a term with a language only matches posts of exactly that language.
-    White space in the term is part of it.
+    White space in the term is part of it. In a join of many posts with many
+    terms, pass columns holding the lower-cased text and term, so each is
+    lower-cased once rather than once per pair.
     """
     text, lang, term = _col(text), _col(lang), _col(term)
     case_sensitive, term_lang = _col(case_sensitive), _col(term_lang)
-    found = F.when(case_sensitive, text.contains(term)).otherwise(
-        F.lower(text).contains(F.lower(term))
-    )
+    low_text = F.lower(text) if lowered_text is None else _col(lowered_text)
+    low_term = F.lower(term) if lowered_term is None else _col(lowered_term)
+    found = F.when(case_sensitive, text.contains(term)).otherwise(low_text.contains(low_term))
     return found & (term_lang.isNull() | (lang == term_lang))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.context import ensure_checkpoint_dir
 from feedlens.functions.text import term_matches
 from feedlens.operators.text_features import characters, runs
 
@@ -70,33 +71,32 @@ def match_terms(
     t = terms.select(
         "term_id",
         F.col("term").alias("_term"),
+        F.lower("term").alias("_term_low"),
         F.col("case_sensitive").alias("_cs"),
         F.col("lang").alias("_term_lang"),
         "added_at",
     )
-    rule = term_matches(text_col, lang_col, "_term", "_cs", "_term_lang")
+    prepared = posts.withColumn("_low_text", F.lower(text_col))
+    rule = term_matches(
+        text_col, lang_col, "_term", "_cs", "_term_lang", lowered_text="_low_text", lowered_term="_term_low"
+    )
     out_cols = [*posts.columns, "term_id", "added_at"]
     if is_small(t, max_broadcast_terms):
-        return posts.join(F.broadcast(t), rule, "inner").select(*out_cols)
+        return prepared.join(F.broadcast(t), rule, "inner").select(*out_cols)
 
     short = t.filter(F.length("_term") < GRAM)
-    if not is_small(short, max_broadcast_terms):
+    if not is_small(short, MAX_BROADCAST_ROWS):
         raise ValueError("too many watched terms shorter than the gram length")
     long_terms = t.filter(F.length("_term") >= GRAM).withColumn(
         "_gram",
-        F.when(F.col("_cs"), F.substring("_term", 1, GRAM)).otherwise(
-            F.substring(F.lower("_term"), 1, GRAM)
-        ),
-    )
-    text = F.col(text_col)
-    keyed = posts.withColumn("_pid", F.monotonically_increasing_id())
-    exact = keyed.select("_pid", F.lit(True).alias("_cs"), F.explode(_grams(text, GRAM)).alias("_gram"))
-    folded = keyed.select(
-        "_pid", F.lit(False).alias("_cs"), F.explode(_grams(F.lower(text), GRAM)).alias("_gram")
+        F.when(F.col("_cs"), F.substring("_term", 1, GRAM)).otherwise(F.substring("_term_low", 1, GRAM)),
     )
+    ensure_checkpoint_dir(posts.sparkSession)
+    # Row ids must stay the same in both uses below: written once.
+    keyed = prepared.withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
+    exact = keyed.select("_pid", F.lit(True).alias("_cs"), F.explode(_grams(F.col(text_col), GRAM)).alias("_gram"))
+    folded = keyed.select("_pid", F.lit(False).alias("_cs"), F.explode(_grams(F.col("_low_text"), GRAM)).alias("_gram"))
     candidates = exact.unionByName(folded).join(long_terms, ["_cs", "_gram"])
-    via_grams = (
-        candidates.join(keyed, "_pid").filter(rule).select(*out_cols)
-    )
-    via_short = posts.join(F.broadcast(short), rule, "inner").select(*out_cols)
+    via_grams = candidates.join(keyed, "_pid").filter(rule).select(*out_cols)
+    via_short = prepared.join(F.broadcast(short), rule, "inner").select(*out_cols)
     return via_grams.unionByName(via_short)

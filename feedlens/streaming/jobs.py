@@ -223,14 +223,16 @@ def watch_term_counts(df: DataFrame, terms: DataFrame) -> DataFrame:
     t = terms.select(
         "term_id",
         F.col("term").alias("_term"),
+        F.lower("term").alias("_term_low"),
         F.col("case_sensitive").alias("_cs"),
         F.col("lang").alias("_term_lang"),
         epoch_millis("added_at").alias("_added_ms"),
     )
-    rule = term_matches("text", "lang", "_term", "_cs", "_term_lang") & (
-        F.col("received_ms") >= F.col("_added_ms")
-    )
-    matched = df.join(bounded_broadcast(t), rule, "inner")
+    rule = term_matches(
+        "text", "lang", "_term", "_cs", "_term_lang", lowered_text="_low_text", lowered_term="_term_low"
+    ) & (F.col("received_ms") >= F.col("_added_ms"))
+    records = df.withColumn("_low_text", F.lower("text"))
+    matched = records.join(bounded_broadcast(t), rule, "inner")
     return matched.groupBy("term_id").agg(F.count(F.lit(1)).alias("n"))
 
 

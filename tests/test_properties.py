@@ -103,3 +103,16 @@ def test_plan_shapes(spark, data_dir):
     for job in (posts.top_languages, posts.recent_keyword_users, posts.keyword_counts_by_language):
         text = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_term_matching_paths_agree(spark, data_dir):
+    from feedlens.operators.joins import match_terms
+    from feedlens.plans.feed import statuses
+    from feedlens.sources.tables import read_table
+
+    st = statuses(spark, data_dir).select("status_id", "text", "lang")
+    terms = read_table(spark, data_dir, "watch_terms")
+    small = {(r.status_id, r.term_id) for r in match_terms(st, terms).collect()}
+    # A bound of zero forces the character-gram join used for large term lists.
+    large = {(r.status_id, r.term_id) for r in match_terms(st, terms, max_broadcast_terms=0).collect()}
+    assert small == large and small
