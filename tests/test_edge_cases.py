@@ -148,3 +148,60 @@ def test_malformed_ids_are_not_times(spark):
     df = spark.createDataFrame([(i,) for i in ids], "id string")
     got = [r[0] for r in df.select(parse_id_millis("id")).collect()]
     assert got == [1772, 12, -5, None, None, None, None, None, None, 7]
+
+
+def _land_feed(spark, rows, name="status_feed.parquet"):
+    """Write made-up feed rows as one landed file in a new folder."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    staged = os.path.join(root, "staged")
+    df = spark.createDataFrame(rows, STATUS_FEED)
+    df.coalesce(1).write.parquet(staged)
+    part = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
+    os.link(os.path.join(staged, part), os.path.join(root, name))
+    return root
+
+
+def _record(seq, status_id, ms, author_id=7):
+    return (seq, status_id, ms, None, f"text {seq}", (author_id, "a", "a", 1, False), None, "en", [], None, None, None)
+
+
+def test_redelivery_chain_within_the_hour_is_dropped(spark):
+    from feedlens.streaming.stateful import stream_dedup_statuses
+
+    minute = 60_000
+    t0 = 1_772_400_000_000
+    # Made-up deliveries of one status at 0, 50, 100 and 170 minutes, with a copy of the first.
+    rows = [
+        _record(1, 10, t0),
+        _record(1, 10, t0),
+        _record(2, 10, t0 + 50 * minute),
+        _record(3, 10, t0 + 100 * minute),
+        _record(4, 10, t0 + 170 * minute),
+        _record(5, 11, t0 + 5 * minute),
+    ]
+    folder = _land_feed(spark, rows)
+    got = sorted(r.seq for r in stream_dedup_statuses(spark, folder).collect())
+    assert got == [1, 4, 5]
+
+
+def test_arrival_sessions_split_at_exactly_the_gap(spark):
+    from feedlens.streaming.stateful import stream_author_sessions
+
+    minute = 60_000
+    t0 = 1_772_400_000_000
+    # Made-up arrivals of one author: 29 minutes apart, then exactly 30, then a copy.
+    rows = [
+        _record(1, 1, t0),
+        _record(2, 2, t0 + 29 * minute),
+        _record(3, 3, t0 + 59 * minute),
+        _record(3, 3, t0 + 59 * minute),
+        _record(4, 4, t0 + 60 * minute, author_id=8),
+    ]
+    folder = _land_feed(spark, rows)
+    got = sorted(tuple(r) for r in stream_author_sessions(spark, folder).collect())
+    half = 30 * minute
+    assert got == [
+        (7, t0, t0 + 29 * minute + half, 2),
+        (7, t0 + 59 * minute, t0 + 59 * minute + half, 1),
+        (8, t0 + 60 * minute, t0 + 60 * minute + half, 1),
+    ]
