@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from feedlens.context import ensure_checkpoint_dir
 from feedlens.functions.text import term_matches
-from feedlens.operators.text_features import characters, runs
 
 # Largest dimension (in rows) that is shipped whole to every task.
 MAX_BROADCAST_ROWS = 100_000
@@ -49,8 +48,8 @@ def attach_language_name(
 
 
 def _grams(text, n: int):
-    """Distinct character n-grams of a string column (empty when shorter)."""
-    return F.array_distinct(runs(characters(text), n, ""))
+    """Distinct character n-grams (of code points) of a string column; empty when shorter."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), 1))
 
 
 def match_terms(
