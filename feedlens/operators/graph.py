@@ -40,12 +40,16 @@ def chain_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     # A pointer is final when it points at a root.
     roots = nodes.filter(is_root).select(F.col("id").alias("anc"), F.lit(True).alias("done"))
     ptr = _cut(ptr.join(roots, "anc", "left").withColumn("done", F.coalesce("done", F.lit(False))))
-    done = ptr.filter("done")
+    # Resolved pointers are kept as the checkpointed pieces they were found
+    # in; only the rows still jumping are rewritten each round.
+    parts = [ptr.filter("done")]
     active = ptr.filter(~F.col("done"))
     for _ in range(max_rounds):
         if active.isEmpty():
             break
-        current = done.unionByName(active)
+        current = active
+        for part in parts:
+            current = current.unionByName(part)
         hop = current.select(
             F.col("id").alias("anc"),
             F.col("anc").alias("_anc2"),
@@ -59,10 +63,13 @@ def chain_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("_done2").alias("done"),
         )
         jumped = _cut(jumped)
-        done = _cut(done.unionByName(jumped.filter("done")))
+        parts.append(jumped.filter("done"))
         active = jumped.filter(~F.col("done"))
     else:
         raise RuntimeError("chains did not resolve within max_rounds")
+    done = parts[0]
+    for part in parts[1:]:
+        done = done.unionByName(part)
     return done.select("id", F.col("anc").alias("root"), F.col("dist").cast("int").alias("depth"))
 
 
