@@ -160,16 +160,26 @@ def quarantine_reasons(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
+def split_feed_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept, quarantined): records that can become posts, unchanged, and the rest.
+
+    Quarantined rows are (seq, status_id, reason), one per distinct ``seq``;
+    kept rows keep every column as landed.
+    """
+    judged = quarantine_reasons(records)
+    kept = judged.filter(F.col("reason").isNull()).select(*records.columns)
+    bad = distinct_copies(judged.filter(F.col("reason").isNotNull()).select("seq", "status_id", "reason"))
+    return kept, bad
+
+
 def feed_record_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the feed records that cannot become posts to a quarantine table.
 
-    The kept records are the complement (``reason`` null) of the same
-    distinct-``seq`` rows and pass on unchanged.
+    The kept records (see :func:`split_feed_records`) pass on unchanged.
     """
-    rows = quarantine_reasons(feed(spark, data_dir))
-    bad = distinct_copies(rows.filter(F.col("reason").isNotNull()).select("seq", "status_id", "reason"))
+    _, bad = split_feed_records(feed(spark, data_dir))
     out = output or scratch_path(spark, "feed_quarantine")
     return write_table(bad, out)
 

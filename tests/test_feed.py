@@ -94,5 +94,9 @@ def test_sessions_split_hot_keys_across_slices(spark):
 
 
 def test_quarantine_and_kept_cover_all_records(spark, data_dir):
-    rows = feed.quarantine_reasons(feed.feed(spark, data_dir).dropDuplicates(["seq"]))
-    assert rows.count() == rows.filter(F.col("reason").isNull()).count() + feed.feed_record_quarantine(spark, data_dir).count()
+    records = feed.feed(spark, data_dir)
+    kept, bad = feed.split_feed_records(records)
+    assert kept.columns == records.columns
+    distinct = records.select("seq").distinct().count()
+    assert kept.select("seq").distinct().count() + bad.count() == distinct
+    assert bad.count() == feed.feed_record_quarantine(spark, data_dir).count()
