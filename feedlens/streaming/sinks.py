@@ -121,3 +121,17 @@ def finish(query: StreamingQuery, trigger: dict | None) -> None:
     err = query.exception()
     if err is not None:
         raise err
+
+
+def compact_keyed_updates(
+    spark: SparkSession, path: str, key: Sequence[str], output: str, schema=None
+) -> DataFrame:
+    """Write the latest value of every group to a new folder and return it.
+
+    A long-running aggregate appends one small set of rows per micro-batch;
+    readers can switch to the compacted copy (plus later batches) instead of
+    resolving the whole history each time.
+    """
+    latest = read_keyed_updates(spark, path, key, schema=schema)
+    latest.write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedlens.plans import feed, notices
 from tests.conftest import assert_same_rows

@@ -128,3 +128,13 @@ def test_ingest_restart_and_replay_add_no_visible_row(spark, data_dir, landed):
     assert after_restart == replayed
     with pytest.raises(ValueError):
         ingest.stream_ingest(spark, data_dir, terms=[])
+
+
+def test_compacted_updates_equal_the_resolved_history(spark, data_dir):
+    from feedlens.streaming.sinks import compact_keyed_updates
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = os.path.join(folder, "updates")
+    got = jobs.stream_language_counts(spark, data_dir, output=out)
+    compacted = compact_keyed_updates(spark, out, ["lang"], os.path.join(folder, "compacted"))
+    assert rows_of_spark(compacted) == rows_of_spark(got)
