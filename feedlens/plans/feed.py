@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.context import scratch_path
+from feedlens.context import ensure_checkpoint_dir, scratch_path
 from feedlens.functions.text import contains_ci
 from feedlens.functions.time import epoch_millis
 from feedlens.operators.flatten import flatten_status as flatten
@@ -281,7 +281,9 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str, min_share: float = 0
     no task holds more than its own slice of the distinct tags; the status
     total is a single scalar.
     """
-    st = statuses(spark, data_dir).select("status_id", "hashtags")
+    ensure_checkpoint_dir(spark)
+    # Counted and exploded below: de-duplicated once and written.
+    st = statuses(spark, data_dir).select("status_id", "hashtags").checkpoint()
     total = st.count()
     counts = explode_tags(st).groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
     return counts.filter(F.col("n") >= F.lit(min_share * total)).select(

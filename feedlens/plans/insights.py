@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.context import ensure_checkpoint_dir
 from feedlens.functions.text import contains_ci
 from feedlens.operators.aggregates import count_by
 from feedlens.operators.hashtags import explode_tags
@@ -38,7 +39,9 @@ def mentioned_handles_daily(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def keyword_cooccurring_hashtags(spark: SparkSession, data_dir: str, keyword: str = "deal") -> DataFrame:
     """Hashtags of statuses mentioning a keyword, with their share of those statuses."""
-    st = statuses(spark, data_dir).filter(contains_ci("text", keyword)).select("status_id", "hashtags")
+    ensure_checkpoint_dir(spark)
+    # Counted and exploded below: de-duplicated once and written.
+    st = statuses(spark, data_dir).filter(contains_ci("text", keyword)).select("status_id", "hashtags").checkpoint()
     tags = count_by(explode_tags(st), "hashtag", name="n_posts")
     n_matching = st.count()  # one scalar: the number of matching statuses
     return tags.select(
