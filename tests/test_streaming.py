@@ -138,3 +138,24 @@ def test_compacted_updates_equal_the_resolved_history(spark, data_dir):
     got = jobs.stream_language_counts(spark, data_dir, output=out)
     compacted = compact_keyed_updates(spark, out, ["lang"], os.path.join(folder, "compacted"))
     assert rows_of_spark(compacted) == rows_of_spark(got)
+
+
+def test_running_monitor_follows_new_files(spark, data_dir, landed):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = os.path.join(folder, "_out")
+    _land(spark, landed, folder, "status_feed", 0)
+    query = jobs.stream_keyword_monitor(
+        spark, data_dir, keyword="deal", source=folder, output=out, checkpoint=os.path.join(folder, "_ckpt"), wait=False
+    )
+    try:
+        query.processAllAvailable()
+        first = spark.read.schema("seq long, text string").parquet(out).count()
+        _land(spark, landed, folder, "status_feed", 1)
+        query.processAllAvailable()
+        both = spark.read.schema("seq long, text string").parquet(out).count()
+    finally:
+        query.stop()
+    want = jobs.keyword_matches(read_table(spark, data_dir, "status_feed"), "deal")
+    lo, hi = read_table(spark, data_dir, "status_feed").approxQuantile("received_ms", [1 / 3, 2 / 3], 0.0)
+    assert first == want.join(read_table(spark, data_dir, "status_feed").filter(F.col("received_ms") <= lo).select("seq").distinct(), "seq").count()
+    assert both > first
