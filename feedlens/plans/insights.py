@@ -58,6 +58,16 @@ def country_language_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("country", "language", "n", (F.col("n") / country_total).alias("share"))
 
 
+def verified_author_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reported language: statuses with an author, those by verified authors, and the share."""
+    st = statuses(spark, data_dir).filter(F.col("author").isNotNull())
+    verified = F.coalesce(F.col("author.verified"), F.lit(False))
+    return st.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n_statuses"),
+        F.count(F.when(verified, 1)).alias("n_verified"),
+    ).withColumn("share", F.col("n_verified") / F.col("n_statuses"))
+
+
 def _low(x: str) -> str:
     return f"lower(replace({x}, 'İ', 'i' || chr(775)))"
 
@@ -96,3 +106,10 @@ SELECT country, language, count(*) AS n,
        count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
 FROM p GROUP BY country, language
 """
+
+VERIFIED_AUTHOR_SHARE_SQL = _FIRST + """
+SELECT lang, count(*) AS n_statuses,
+       count(*) FILTER (WHERE coalesce(author.verified, false)) AS n_verified,
+       (count(*) FILTER (WHERE coalesce(author.verified, false))) / count(*) AS share
+FROM s WHERE author IS NOT NULL GROUP BY lang
+"""

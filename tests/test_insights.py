@@ -11,6 +11,7 @@ CASES = [
     ("mentioned_handles_daily", insights.MENTIONED_HANDLES_DAILY_SQL),
     ("keyword_cooccurring_hashtags", insights.KEYWORD_COOCCURRING_HASHTAGS_SQL),
     ("country_language_matrix", insights.COUNTRY_LANGUAGE_MATRIX_SQL),
+    ("verified_author_share", insights.VERIFIED_AUTHOR_SHARE_SQL),
 ]
 
 
