@@ -263,6 +263,27 @@ def stream_follower_max(
 
 
 
+def late_arrival_minute_counts(
+    df: DataFrame, threshold_ms: int = 3_600_000, lateness: str = DEFAULT_LATENESS
+) -> DataFrame:
+    """Per UTC minute of arrival, deliveries that came more than ``threshold_ms`` after posting."""
+    lag = F.col("received_ms") - epoch_millis("created_at")
+    rows = _arrival(df, lateness).filter(lag > F.lit(int(threshold_ms)))
+    counts = rows.groupBy(F.window("ts", "1 minute")).agg(F.count(F.lit(1)).alias("n_late"))
+    return counts.select(F.col("window.start").alias("window_start"), "n_late")
+
+
+def stream_late_arrival_monitor(
+    spark: SparkSession, data_dir: str, threshold_ms: int = 3_600_000, lateness: str = DEFAULT_LATENESS,
+    source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True,
+    max_files_per_trigger: int | None = None,
+):
+    """Per minute of arrival, landed deliveries that arrived late (repeats included)."""
+    stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
+    rows = late_arrival_minute_counts(stream, threshold_ms, lateness)
+    return _run_keyed(spark, rows, ["window_start"], "late_arrivals", output, checkpoint, trigger, wait)
+
+
 # Reference SQL (DuckDB) for the drained jobs above with default parameters.
 
 
@@ -327,3 +348,9 @@ STREAM_FOLLOWER_MAX_SQL = """
 SELECT author.id AS author_id, max(author.followers_count) AS max_followers
 FROM status_feed WHERE author IS NOT NULL GROUP BY author.id
 """
+
+STREAM_LATE_ARRIVAL_MONITOR_SQL = f"""
+SELECT {_MINUTE} AS window_start, count(*) AS n_late FROM status_feed
+WHERE received_ms - epoch_us(created_at) // 1000 > 3600000
+GROUP BY window_start
+"""
