@@ -116,3 +116,13 @@ def test_term_matching_paths_agree(spark, data_dir):
     # A bound of zero forces the character-gram join used for large term lists.
     large = {(r.status_id, r.term_id) for r in match_terms(st, terms, max_broadcast_terms=0).collect()}
     assert small == large and small
+
+
+def test_row_numbers_are_consecutive_across_partitions(spark):
+    from feedlens.operators.numbering import number_rows
+
+    # Made-up values spread over many partitions, numbered in sorted order.
+    df = spark.range(0, 5000, numPartitions=13).select((F.col("id") * 7 % 5000).alias("v"))
+    got = number_rows(df.orderBy("v"), start=1).collect()
+    assert sorted(r.line_no for r in got) == list(range(1, 5001))
+    assert all(r.line_no == r.v + 1 for r in got)
