@@ -263,6 +263,20 @@ def stream_follower_max(
 
 
 
+def source_app_counts(df: DataFrame) -> DataFrame:
+    """Records per client application, repeats included (one state row per application)."""
+    return df.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
+
+
+def stream_source_app_counts(
+    spark: SparkSession, data_dir: str, source=None, output=None, checkpoint=None, trigger=DRAIN,
+    wait: bool = True, max_files_per_trigger: int | None = None,
+):
+    """Running number of landed records per client application."""
+    stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
+    return _run_keyed(spark, source_app_counts(stream), ["source"], "source_app_counts", output, checkpoint, trigger, wait)
+
+
 def late_arrival_minute_counts(
     df: DataFrame, threshold_ms: int = 3_600_000, lateness: str = DEFAULT_LATENESS
 ) -> DataFrame:
@@ -354,3 +368,5 @@ SELECT {_MINUTE} AS window_start, count(*) AS n_late FROM status_feed
 WHERE received_ms - epoch_us(created_at) // 1000 > 3600000
 GROUP BY window_start
 """
+
+STREAM_SOURCE_APP_COUNTS_SQL = "SELECT source, count(*) AS n FROM status_feed GROUP BY source"

@@ -24,6 +24,7 @@ CASES = [
     (jobs, "stream_watch_term_counts", jobs.STREAM_WATCH_TERM_COUNTS_SQL),
     (jobs, "stream_follower_max", jobs.STREAM_FOLLOWER_MAX_SQL),
     (jobs, "stream_late_arrival_monitor", jobs.STREAM_LATE_ARRIVAL_MONITOR_SQL),
+    (jobs, "stream_source_app_counts", jobs.STREAM_SOURCE_APP_COUNTS_SQL),
     (stateful, "stream_dedup_statuses", stateful.STREAM_DEDUP_STATUSES_SQL),
     (stateful, "stream_author_sessions", stateful.STREAM_AUTHOR_SESSIONS_SQL),
     (ingest, "stream_ingest", ingest.STREAM_INGEST_SQL),
