@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import text as T
 
-OCCURRENCES = "window long, doc_id long, start int, width int, settled boolean"
+#: A row is ``width`` windows from ``start`` on; a negative width marks settled repeats.
+#: The columns that differ from row to row stand together, which halves what a
+#: shuffle adds to the hashes once it is compressed.
+OCCURRENCES = "window long, start int, width int, doc_id long"
 
 
 def order_ids(ids: pa.Array) -> np.ndarray:
@@ -45,33 +48,35 @@ def occurrences(windows: np.ndarray, owners: np.ndarray, starts: np.ndarray, ids
     return pa.RecordBatch.from_pydict(
         {
             "window": T.signed(np.concatenate((windows[first], spread))),
-            "doc_id": ids.cast(pa.int64()).take(pa.array(np.concatenate((owners[first], own[breaks])))),
             "start": pa.array(np.concatenate((starts[first], at[breaks])).astype(np.int32)),
-            "width": pa.array(np.concatenate((np.ones(int(first.sum())), widths)).astype(np.int32)),
-            "settled": pa.array(np.arange(int(first.sum()) + len(breaks)) >= first.sum()),
+            "width": pa.array(np.concatenate((np.ones(int(first.sum())), -widths)).astype(np.int32)),
+            "doc_id": ids.cast(pa.int64()).take(pa.array(np.concatenate((owners[first], own[breaks])))),
         }
     )
 
 
 def later_starts(found: DataFrame) -> DataFrame:
-    """Per document, the runs (start, width) of windows that also start earlier.
+    """Per document, the runs of windows that also start earlier.
 
-    Occurrences with equal document id and start, as repeated rows have them,
-    are equally early: neither makes the other a repeat.
+    A run is one number: the first window's start times 2^32, plus the number of
+    windows. Occurrences with equal document id and start, as repeated rows have
+    them, are equally early: neither makes the other a repeat.
     """
-    order = Window.partitionBy("window", "settled").orderBy(F.asc_nulls_first("doc_id"), "start")
+    order = Window.partitionBy("window", F.col("width") < 0).orderBy(F.asc_nulls_first("doc_id"), "start")
+    run = F.shiftleft(F.col("start").cast("long"), 32) + F.abs("width")
     return (
         found.withColumn("place", F.rank().over(order))
-        .where("settled or place > 1")
+        .where("width < 0 or place > 1")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "width")).alias("repeats"))
+        .agg(F.collect_list(run).alias("repeats"))
     )
 
 
-def covered_places(length: int, repeats: list[dict] | None, width: int) -> np.ndarray:
+def covered_places(length: int, repeats: list[int], width: int) -> np.ndarray:
     """Which of a document's elements lie in one of its repeated windows."""
+    runs = np.array(repeats, dtype=np.int64)
+    starts = runs >> 32
     edge = np.zeros(length + 1, dtype=np.int64)
-    for run in repeats or ():
-        edge[min(run["start"], length)] += 1
-        edge[min(run["start"] + run["width"] - 1 + width, length)] -= 1
+    np.add.at(edge, np.minimum(starts, length), 1)
+    np.add.at(edge, np.minimum(starts + (runs & 0xFFFFFFFF) - 1 + width, length), -1)
     return np.cumsum(edge[:-1]) > 0

@@ -55,8 +55,8 @@ def _anchors(width: int):
         return pa.RecordBatch.from_pydict(
             {
                 "anchor": T.signed(hashes),
-                "doc_id": batch["doc_id"].cast(pa.int64()).take(pa.array(owners)),
                 "place": pa.array(np.where(known, -1 - places, places).astype(np.int32)),
+                "doc_id": batch["doc_id"].cast(pa.int64()).take(pa.array(owners)),
             }
         )
 
@@ -111,7 +111,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 20) -> DataFrame
     make each other repeats. Other columns are ignored.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    anchors = docs.mapInArrow(_anchors(width), "anchor long, doc_id long, place int")
+    anchors = docs.mapInArrow(_anchors(width), "anchor long, place int, doc_id long")
     shared = (
         anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
         .where("n > 1 or place < 0")
