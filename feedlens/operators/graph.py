@@ -80,6 +80,12 @@ def _normalise(edges: DataFrame) -> DataFrame:
     ).filter(F.col("hi") != F.col("lo")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of distinct (hi, lo) edges; computed in one pass, map-side combined."""
+    code = F.xxhash64("hi", "lo")
+    return tuple(edges.agg(F.count("*"), F.bit_xor(code), F.bit_xor(F.xxhash64(code))).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Component of every vertex of an undirected graph given as (a, b) edges.
 
@@ -92,6 +98,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = _cut(_normalise(edges))
+    before = _fingerprint(e)
     for _ in range(max_rounds):
         # Large star: link every larger neighbour of u to the minimum around u.
         both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
@@ -111,10 +118,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             .unionByName(ms.select(F.col("hi").alias("a"), F.col("m").alias("b")))
         )
         small = _cut(small)
-        unchanged = small.exceptAll(e).isEmpty() and e.exceptAll(small).isEmpty()
-        e = small
-        if unchanged:
+        e, after = small, _fingerprint(small)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("components did not converge within max_rounds")
     # Converged: every edge joins a vertex to its component's minimum.
