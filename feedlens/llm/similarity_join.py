@@ -5,10 +5,12 @@ threshold; a component is what links connect. Copies make an all-pairs join
 hopeless, so the search narrows down in steps:
 
 1. Shingles are put in one order for all documents, rare ones first. Two sets that
-   are similar enough share a shingle among the first few of each, its prefix.
-2. Documents with equal prefix and size form a group, and groups that share a
-   prefix shingle are tied together into families. Ties run to one group per
-   shingle, so their number grows with the corpus and not with its square.
+   are similar enough share several shingles among the first of each, its prefix.
+2. Documents with equal prefix and size form a group. Groups are paired where they
+   share a prefix shingle, and pairs dropped whose sizes differ too much or which
+   share too few. A shingle of many groups ties them to one of them instead, so
+   that pairs grow with the corpus and not with its square. What pairs and ties
+   connect is a family.
 3. Within a family the distinct sets are compared exactly. Members of the
    component found so far need no comparison with each other, only the others
    with them.
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.context import scratch_path
@@ -31,6 +33,8 @@ from feedlens.operators.graph import connected_components
 #: separate them better in larger corpora; results don't depend on the number.
 COUNTERS = 1 << 22
 _SLICES = 64
+#: Groups before it with which a group is paired for each shingle they share.
+PAIRED = 8
 #: Shingles that one block of a family may hold; a larger family is compared block by block.
 BLOCK_SHINGLES = 1_000_000
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -96,9 +100,18 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     return table.reshape(-1)
 
 
+def shared_at_least(size):
+    """How many shingles the prefixes of two similar sets share, by the smaller of the two values."""
+    return 1 + size // 20
+
+
 def prefix_length(size: int, percent: int) -> int:
-    """How many first shingles of a set must hold one of any set that is similar enough."""
-    return size - -(-percent * size // 100) + 1
+    """Length of the prefix that makes ``shared_at_least`` hold.
+
+    A set's similar ones hold ``percent`` % of it. Even if all that they lack came
+    first, this many shingles reach far enough.
+    """
+    return min(size, size - -(-percent * size // 100) + shared_at_least(size))
 
 
 def _total(hashes: np.ndarray, factor: int = 1) -> int:
@@ -125,11 +138,11 @@ def _profile(width: int, percent: int, frequencies):
             groups.append(group)
             prefixes.append(first[:0] if group in seen else first)
             seen.add(group)
-        # A shingle that several groups of this batch share is passed on by the first; the others are tied to it.
+        # A shingle of many groups in this batch is passed on by one of them; the others are tied to it.
         flat = np.concatenate(prefixes)
         whose = np.repeat(np.arange(len(prefixes)), [len(p) for p in prefixes])
-        _, head, place = np.unique(flat, return_index=True, return_inverse=True)
-        own = head[place] == np.arange(len(flat))
+        _, head, place, n = np.unique(flat, return_index=True, return_inverse=True, return_counts=True)
+        own = (head[place] == np.arange(len(flat))) | (n[place] <= PAIRED)
         ties: list[set[int]] = [set() for _ in prefixes]
         for row, other in zip(whose[~own].tolist(), whose[head[place[~own]]].tolist(), strict=True):
             ties[row].add(groups[other])
@@ -149,6 +162,53 @@ def _profile(width: int, percent: int, frequencies):
     return T.each_piece(make)
 
 
+def _pair(percent: int):
+    """Pairs of groups from (shingle, family, n_shingles) rows sorted by shingle."""
+
+    def pairs(shingle: np.ndarray, family: np.ndarray, size: np.ndarray, known: int) -> Iterator[tuple[np.ndarray, ...]]:
+        opens = np.concatenate(([True], shingle[1:] != shingle[:-1]))
+        head = np.maximum.accumulate(np.where(opens, np.arange(len(shingle)), 0))
+        for step in range(1, PAIRED + 1):
+            later = np.flatnonzero(np.arange(len(shingle)) - head >= step)
+            later = later[later >= known]
+            a, b = size[later - step], size[later]
+            fits = 100 * np.minimum(a, b) >= percent * np.maximum(a, b)
+            later, need = later[fits], shared_at_least(np.minimum(a, b)[fits])
+            yield family[later - step], family[later], need
+        # A shingle of more groups ties each of them to the one before, whatever else they share.
+        far = np.flatnonzero(np.arange(len(shingle)) - head >= PAIRED)
+        for step in range(1, PAIRED + 1):
+            at = far[far >= known] - step + 1
+            yield family[at - 1], family[at], np.zeros(len(at), np.int64)
+
+    def summed(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        a, b, need = (np.concatenate(x) for x in zip(*found, strict=True))
+        a, b = np.minimum(a, b), np.maximum(a, b)
+        order = np.lexsort((need, b, a))
+        a, b, need = a[order], b[order], need[order]
+        new = np.flatnonzero(np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | (need[1:] != need[:-1])))) if len(a) else a
+        n = np.diff(np.append(new, len(a)))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (a[new], b[new], need[new], n)], ["a", "b", "need", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = [np.zeros(0, np.int64)] * 3
+        found, count = [], 0
+        for batch in batches:
+            known = len(held[0])
+            held = [np.concatenate((old, batch[i].to_numpy(zero_copy_only=False))) for i, old in enumerate(held)]
+            for some in pairs(*held, known):
+                found.append(some)
+                count += len(some[0])
+            held = [column[-PAIRED - 1 :] for column in held]
+            if count > 1_000_000:
+                yield summed(found)
+                found, count = [], 0
+        if count:
+            yield summed(found)
+
+    return run
+
+
 def _shingles(width: int):
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch["text"], width)
@@ -247,11 +307,15 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     profiles = spark.read.parquet(folder)
 
     # Families: groups tied through shared prefix shingles.
-    postings = profiles.select(F.explode("prefix").alias("shingle"), "family")
+    postings = profiles.select(F.explode("prefix").alias("shingle"), "family", "n_shingles")
     across = (
-        postings.withColumn("a", F.min("family").over(Window.partitionBy("shingle")))
-        .where("family > a")
-        .select("a", F.col("family").alias("b"))
+        postings.repartition("shingle")
+        .sortWithinPartitions("shingle")
+        .mapInArrow(_pair(percent), "a long, b long, need long, n long")
+        .groupBy("a", "b")
+        .agg(F.sum("n").alias("n"), F.min("need").alias("need"))
+        .where("n >= need and a < b")
+        .select("a", "b")
     )
     local = profiles.select(F.explode("ties").alias("a"), F.col("family").alias("b"))
     families = connected_components(across.unionByName(local))

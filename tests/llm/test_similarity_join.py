@@ -56,7 +56,8 @@ def test_matches_all_pairs(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(9)
     want = sorted(map(str, brute_force(rows)))
     assert sorted(map(str, map(tuple, near_duplicate_components(docs).collect()))) == want
-    # Families that are compared block by block give the same result.
+    # So do families that are compared block by block, and shingles of more groups than are paired.
+    monkeypatch.setattr("feedlens.llm.similarity_join.PAIRED", 2)
     monkeypatch.setattr("feedlens.llm.similarity_join.BLOCK_SHINGLES", 150)
     assert sorted(map(str, map(tuple, near_duplicate_components(docs).collect()))) == want
 
@@ -68,7 +69,7 @@ def test_links_of_a_chain():
 
 
 def test_prefix_length():
-    assert [prefix_length(n, 80) for n in (1, 4, 5, 10, 100)] == [1, 1, 2, 3, 21]
+    assert [prefix_length(n, 80) for n in (1, 4, 5, 10, 100)] == [1, 1, 2, 3, 26]
 
 
 def test_empty_table(spark):
