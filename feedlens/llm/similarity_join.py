@@ -102,7 +102,7 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 def shared_at_least(size):
     """How many shingles the prefixes of two similar sets share, by the smaller of the two values."""
-    return 1 + size // 20
+    return 1 + size // 50
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -163,17 +163,20 @@ def _profile(width: int, percent: int, frequencies):
 
 
 def _pair(percent: int):
-    """Pairs of groups from (shingle, family, n_shingles) rows sorted by shingle."""
+    """Pairs of groups from (shingle, place, family, n_shingles) rows sorted by shingle."""
 
-    def pairs(shingle: np.ndarray, family: np.ndarray, size: np.ndarray, known: int) -> Iterator[tuple[np.ndarray, ...]]:
+    def pairs(shingle: np.ndarray, place: np.ndarray, family: np.ndarray, size: np.ndarray, known: int) -> Iterator[tuple[np.ndarray, ...]]:
         opens = np.concatenate(([True], shingle[1:] != shingle[:-1]))
         head = np.maximum.accumulate(np.where(opens, np.arange(len(shingle)), 0))
         for step in range(1, PAIRED + 1):
             later = np.flatnonzero(np.arange(len(shingle)) - head >= step)
             later = later[later >= known]
             a, b = size[later - step], size[later]
-            fits = 100 * np.minimum(a, b) >= percent * np.maximum(a, b)
-            later, need = later[fits], shared_at_least(np.minimum(a, b)[fits])
+            need = shared_at_least(np.minimum(a, b))
+            # What stands before the first shingles in common is in one set only; similar sets have little of that.
+            apart = place[later - step] + place[later] - 2 * (need - 1)
+            fits = (100 * np.minimum(a, b) >= percent * np.maximum(a, b)) & ((100 + percent) * apart <= (100 - percent) * (a + b))
+            later, need = later[fits], need[fits]
             yield family[later - step], family[later], need
         # A shingle of more groups ties each of them to the one before, whatever else they share.
         far = np.flatnonzero(np.arange(len(shingle)) - head >= PAIRED)
@@ -191,7 +194,7 @@ def _pair(percent: int):
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (a[new], b[new], need[new], n)], ["a", "b", "need", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = [np.zeros(0, np.int64)] * 3
+        held: list[np.ndarray] = [np.zeros(0, np.int64)] * 4
         found, count = [], 0
         for batch in batches:
             known = len(held[0])
@@ -307,7 +310,9 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     profiles = spark.read.parquet(folder)
 
     # Families: groups tied through shared prefix shingles.
-    postings = profiles.select(F.explode("prefix").alias("shingle"), "family", "n_shingles")
+    postings = profiles.select(F.posexplode("prefix").alias("place", "shingle"), "family", "n_shingles").select(
+        "shingle", "place", "family", "n_shingles"
+    )
     across = (
         postings.repartition("shingle")
         .sortWithinPartitions("shingle")

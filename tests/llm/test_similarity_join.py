@@ -69,7 +69,7 @@ def test_links_of_a_chain():
 
 
 def test_prefix_length():
-    assert [prefix_length(n, 80) for n in (1, 4, 5, 10, 100)] == [1, 1, 2, 3, 26]
+    assert [prefix_length(n, 80) for n in (1, 4, 5, 10, 100)] == [1, 1, 2, 3, 23]
 
 
 def test_empty_table(spark):
