@@ -122,7 +122,10 @@ def _score(frequent, shift: float):
         # A text's own row has no word to look up; its number spreads such rows evenly.
         keys = np.concatenate((batch["row"].to_numpy() * 0x9E3779B9, rare[new]))
         times = pa.array(np.concatenate((np.zeros(size, np.int64), n)))
-        return pa.RecordBatch.from_arrays([pa.array(keys), times, rows, *columns], ["word", "times", "row", "n_words", "n_known", "base", "score"])
+        own = pa.array(np.concatenate((np.arange(size), np.zeros(len(new), np.int64))), mask=np.arange(size + len(new)) >= size)
+        about = [batch["doc_id"].take(own), batch["held_out"].take(own)]
+        names = ["word", "times", "row", "doc_id", "held_out", "n_words", "n_known", "base", "score"]
+        return pa.RecordBatch.from_arrays([pa.array(keys), times, rows, *about, *columns], names)
 
     return T.each_piece(make)
 
@@ -163,21 +166,28 @@ def score_texts(documents: DataFrame, held_out_rows: Column, pieces: list[str])
     frequent = spark.sparkContext.broadcast((top.word.to_numpy(np.int64), top.n.to_numpy(np.int64), top.log.to_numpy(np.float64)))
 
     shift = math.log10(tokens + kinds + 1)
-    partial = docs.select("row", "text").mapInArrow(
+    # The row number holds within this plan only: another scan could number rows differently.
+    partial = docs.mapInArrow(
         _score(frequent, shift),
-        "word long, times long, row long, n_words long, n_known long, base double, score double",
+        "word long, times long, row long, doc_id long, held_out boolean, n_words long, n_known long, base double, score double",
     )
     looked_up = partial.join(weighed.withColumnRenamed("n", "count"), "word", "left").select(
         "row",
+        "doc_id",
+        "held_out",
         "n_words",
         (F.col("n_known") + F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("n_known"),
         (F.col("base") + F.when(F.col("times") > 0, F.col("times") * (F.log10(F.col("count") + 1) - shift)).otherwise(0)).alias("base"),
         (F.col("score") + F.when(F.col("times") > 0, F.col("times") * F.col("log")).otherwise(0)).alias("score"),
     )
-    sums = looked_up.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_words", "n_known", "base", "score")])
+    sums = looked_up.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max("held_out").alias("held_out"),
+        *[F.sum(c).alias(c) for c in ("n_words", "n_known", "base", "score")],
+    )
     end_base = math.log10(ends + 1) - shift
     end_score = math.log10((1 - new) * max(ends, 0.5) / max(tokens, 1))
-    return docs.select("row", "doc_id", "held_out").join(sums, "row").select(
+    return sums.select(
         "doc_id",
         "held_out",
         (F.col("n_words") + 1).alias("n_tokens"),
