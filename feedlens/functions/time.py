@@ -65,5 +65,6 @@ def truncate_millis(ms: Column | str, unit_ms: int) -> Column:
 
 
 def utc_day(ms: Column | str) -> Column:
-    """UTC calendar date of an epoch-millisecond value."""
-    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of an epoch-millisecond value, null outside the years 1 to 9999."""
+    day = F.floor(_col(ms) / F.lit(MS_PER_DAY))
+    return F.date_from_unix_date(F.when(day.between(-719_162, 2_932_896), day).cast("int"))

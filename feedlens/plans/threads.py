@@ -21,9 +21,11 @@ def reply_forest(status_rows: DataFrame) -> DataFrame:
     """
     nodes = status_rows.select(F.col("status_id").alias("id"), F.col("in_reply_to_status_id").alias("to"))
     present = nodes.select(F.col("id").alias("to"))
-    linked = nodes.join(present.withColumn("_hit", F.lit(True)), "to", "left")
+    # Only replies are joined: all others would meet under the null key in one task.
+    linked = nodes.filter("to is not null").join(present.withColumn("_hit", F.lit(True)), "to", "left")
     parent = F.when(F.col("_hit") & (F.col("to") < F.col("id")), F.col("to"))
-    return linked.select("id", parent.alias("parent"))
+    others = nodes.filter("to is null").select("id", F.col("to").alias("parent"))
+    return linked.select("id", parent.alias("parent")).unionByName(others)
 
 
 def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:

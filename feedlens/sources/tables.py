@@ -45,9 +45,7 @@ def read_languages(spark: SparkSession, path: str, fmt: str | None = None) -> Da
     if fmt == "json":
         reader = reader.option("multiLine", True).option("mode", "FAILFAST")
     df = reader.format(fmt).load(path)
-    return df.withColumn(
-        "code",
-        F.when(F.col("code").isNotNull(), F.col("code")).otherwise(
-            F.raise_error(F.lit(f"language list {path} has a row without a code"))
-        ),
-    )
+    # The list is small, so it is checked at once: later steps may not read the code at all.
+    if not df.filter(F.col("code").isNull()).isEmpty():
+        raise ValueError(f"language list {path} has a row without a code")
+    return df

@@ -2,8 +2,8 @@
 
 The feed and its notices land as Parquet files in a folder. A stream over the
 folder binds the fixed schema (file streams never infer one) and picks up only
-files whose names match the table's pattern, so several tables may share a
-landing folder.
+files, and files in folders, whose names match the table's pattern, so several
+tables may share a landing folder.
 """
 
 from __future__ import annotations
@@ -25,13 +25,11 @@ def landed_stream(
     ``file_glob`` defaults to ``<table>*.parquet``; ``max_files_per_trigger``
     caps how many new files one micro-batch takes.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("pathGlobFilter", file_glob or f"{table}*.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    # The pattern stands in the path, so that it may also match a folder of part files.
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob or f'{table}*.parquet'}")
 
 
 def feed_stream(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -37,6 +37,22 @@ def test_drained_stream_matches_reference_sql(spark, duck, data_dir, module, nam
     assert_same_rows(getattr(module, name)(spark, data_dir), duck, sql)
 
 
+@pytest.fixture(scope="module")
+def folder_tables(spark, data_dir):
+    """The streamed tables as folders of several part files."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in ("status_feed", "feed_notices", "watch_terms", "tweet", "languages"):
+        read_table(spark, data_dir, table).repartition(3).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
+def test_tables_stored_as_folders_are_streamed(spark, duck, folder_tables, module, name, sql):
+    if module is stateful:
+        pytest.skip("stateful jobs expect records in order of arrival")
+    assert_same_rows(getattr(module, name)(spark, folder_tables), duck, sql)
+
+
 @pytest.fixture(scope="module")
 def landed(spark, data_dir):
     """The feed and notices split by arrival into three files each, in a new folder."""
