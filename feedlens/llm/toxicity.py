@@ -62,12 +62,19 @@ def _vectors(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nd
 
 @dataclass
 class ExampleIndex:
-    """Unit vectors of the examples by block: ``weights[block]`` is a table of terms by places."""
+    """Unit vectors of the examples as postings by block and term.
+
+    Posting list i is for ``keys[i]``, a block times the number of terms plus a term;
+    its weights and places in the block lie from ``begin[i]`` to ``begin[i + 1]``.
+    """
 
     vocabulary: np.ndarray
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
+    keys: np.ndarray
+    begin: np.ndarray
+    places: np.ndarray
     weights: np.ndarray
     most: np.ndarray
     prior: float
@@ -82,9 +89,25 @@ class ExampleIndex:
         main[texts[np.argsort(value, kind="stable")]] = terms[np.argsort(value, kind="stable")]
         order = np.lexsort((main, toxic))
         rank = np.argsort(order)
-        weights = np.zeros((max(1, -(-len(ids) // BLOCK)), len(vocabulary), BLOCK), np.float32)
-        weights[rank[texts] // BLOCK, terms, rank[texts] % BLOCK] = value / norm[texts]
-        return cls(vocabulary, idf, ids[order], toxic[order], weights, weights.max(axis=2), prior)
+        place = rank[texts]
+        key = place // BLOCK * len(vocabulary) + terms
+        by_key = np.argsort(key, kind="stable")
+        keys, begin = np.unique(key[by_key], return_index=True)
+        weights = (value / norm[texts])[by_key].astype(np.float32)
+        most = np.zeros((-(-len(ids) // BLOCK), len(vocabulary)), np.float32)
+        np.maximum.at(most, (place // BLOCK, terms), (value / norm[texts]).astype(np.float32))
+        places = (place % BLOCK)[by_key].astype(np.uint8)
+        return cls(vocabulary, idf, ids[order], toxic[order], keys, np.append(begin, len(key)), places, weights, most, prior)
+
+    def cosines(self, block: int, terms: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Cosines of all places of a block."""
+        wanted = block * len(self.vocabulary) + terms
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        hit = self.keys[at] == wanted
+        at = at[hit]
+        n = self.begin[at + 1] - self.begin[at]
+        rows = np.arange(n.sum()) + np.repeat(self.begin[at] - (np.cumsum(n) - n), n)
+        return np.bincount(self.places[rows], self.weights[rows] * np.repeat(query[hit], n), BLOCK)
 
     def nearest(self, terms: np.ndarray, n: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k most similar examples."""
@@ -95,7 +118,7 @@ class ExampleIndex:
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or (len(places) >= k and bounds[block] * (1 + 1e-5) < limit):
                 break
-            found = query @ self.weights[block, terms]
+            found = self.cosines(block, terms, query)
             at = np.flatnonzero(found > 0)
             places, cosines = np.append(places, block * BLOCK + at), np.append(cosines, found[at])
             order = np.lexsort((places, -cosines))[:k]

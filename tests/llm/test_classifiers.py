@@ -45,7 +45,10 @@ def test_nearest_examples_are_exact(spark):
     _, cosines = index.nearest(np.array([0, 1]), np.array([1, 2]), k=9)
     query = (1 + np.log([1, 2])) * index.idf[[0, 1]]
     query /= (query**2).sum() ** 0.5
-    every = sorted((float(c) for block in index.weights for c in query @ block[[0, 1]]), reverse=True)
+    dense = np.zeros((len(index.vocabulary), len(index.most) * 64))
+    keys = np.repeat(index.keys, np.diff(index.begin))
+    dense[keys % len(index.vocabulary), keys // len(index.vocabulary) * 64 + index.places] = index.weights
+    every = sorted((float(c) for c in query @ dense[[0, 1]]), reverse=True)
     assert all(abs(a - b) < 1e-5 for a, b in zip(cosines, every))
     got = {r.doc_id: r for r in score_toxicity(docs, index).collect()}
     assert len(got) == 213 and got[None].predicted == 1 and got[900].predicted == got[901].predicted
