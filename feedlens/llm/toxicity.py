@@ -23,6 +23,8 @@ from feedlens.llm.language_id import held_out
 EXAMPLES = 20_000
 TERMS = 4096
 BLOCK = 64
+#: Blocks that a search reads at first.
+FIRST_BLOCKS = 8
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -64,15 +66,15 @@ def _vectors(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nd
 class ExampleIndex:
     """Unit vectors of the examples as postings by block and term.
 
-    Posting list i is for ``keys[i]``, a block times the number of terms plus a term;
-    its weights and places in the block lie from ``begin[i]`` to ``begin[i + 1]``.
+    Posting list i is for a block times the number of terms plus a term; its weights
+    and places in the block lie from ``begin[i]`` to ``begin[i + 1]``. ``most`` has
+    each term's largest weight in each block.
     """
 
     vocabulary: np.ndarray
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    keys: np.ndarray
     begin: np.ndarray
     places: np.ndarray
     weights: np.ndarray
@@ -92,38 +94,50 @@ class ExampleIndex:
         place = rank[texts]
         key = place // BLOCK * len(vocabulary) + terms
         by_key = np.argsort(key, kind="stable")
-        keys, begin = np.unique(key[by_key], return_index=True)
+        blocks = -(-len(ids) // BLOCK)
+        begin = np.searchsorted(key[by_key], np.arange(blocks * len(vocabulary) + 1))
         weights = (value / norm[texts])[by_key].astype(np.float32)
-        most = np.zeros((-(-len(ids) // BLOCK), len(vocabulary)), np.float32)
-        np.maximum.at(most, (place // BLOCK, terms), (value / norm[texts]).astype(np.float32))
+        most = np.zeros((len(vocabulary), blocks), np.float32)
+        np.maximum.at(most, (terms, place // BLOCK), (value / norm[texts]).astype(np.float32))
         places = (place % BLOCK)[by_key].astype(np.uint8)
-        return cls(vocabulary, idf, ids[order], toxic[order], keys, np.append(begin, len(key)), places, weights, most, prior)
-
-    def cosines(self, block: int, terms: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """Cosines of all places of a block."""
-        wanted = block * len(self.vocabulary) + terms
-        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        hit = self.keys[at] == wanted
-        at = at[hit]
-        n = self.begin[at + 1] - self.begin[at]
-        rows = np.arange(n.sum()) + np.repeat(self.begin[at] - (np.cumsum(n) - n), n)
-        return np.bincount(self.places[rows], self.weights[rows] * np.repeat(query[hit], n), BLOCK)
+        return cls(vocabulary, idf, ids[order], toxic[order], begin, places, weights, most, prior)
+
+    def cosines(self, blocks: np.ndarray, terms: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Cosines of all places of the blocks, one block after the other."""
+        lists = (blocks[:, None] * len(self.vocabulary) + terms).ravel()
+        begin = self.begin[lists]
+        n = self.begin[lists + 1] - begin
+        used = np.flatnonzero(n)
+        begin, n = begin[used], n[used]
+        rows = np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)
+        block, term = np.divmod(used, len(terms))
+        return np.bincount(self.places[rows] + np.repeat(block * BLOCK, n), self.weights[rows] * np.repeat(query[term], n), len(blocks) * BLOCK)
 
     def nearest(self, terms: np.ndarray, n: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the k most similar examples."""
+        """Places and cosines of the k most similar examples.
+
+        Blocks are read from the highest bound down, twice as many each time, until
+        no bound reaches the k-th cosine found.
+        """
         query = ((1 + np.log(n)) * self.idf[terms]).astype(np.float32)
         query /= np.sqrt((query**2).sum())
-        bounds = self.most[:, terms] @ query
-        places, cosines, limit = np.zeros(0, np.int64), np.zeros(0, np.float32), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(places) >= k and bounds[block] * (1 + 1e-5) < limit):
-                break
-            found = self.cosines(block, terms, query)
-            at = np.flatnonzero(found > 0)
-            places, cosines = np.append(places, block * BLOCK + at), np.append(cosines, found[at])
-            order = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[order], cosines[order]
-            limit = cosines[-1] if len(cosines) else 0.0
+        bounds = query @ self.most[terms]
+        order = np.argsort(-bounds, kind="stable")
+        order = order[: np.count_nonzero(bounds > 0)]
+        places, cosines, start, size = np.zeros(0, np.int64), np.zeros(0), 0, FIRST_BLOCKS
+        while start < len(order):
+            blocks = order[start : start + size]
+            if len(places) >= k:
+                blocks = blocks[bounds[blocks] * (1 + 1e-5) >= cosines[-1]]
+                if not len(blocks):
+                    break
+            found = self.cosines(blocks, terms, query)
+            at = np.flatnonzero(found > (cosines[-1] * (1 - 1e-9) if len(places) >= k else 0))
+            places = np.append(places, blocks[at // BLOCK] * BLOCK + at % BLOCK)
+            cosines = np.append(cosines, found[at])
+            best = np.lexsort((places, -cosines))[:k]
+            places, cosines = places[best], cosines[best]
+            start, size = start + size, size * 2
         return places, cosines
 
 
