@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from feedlens.llm import toxicity
 from feedlens.llm.language_id import LanguageFilters, identify_languages, language_of_documents, learn_languages
 from feedlens.llm.toxicity import fit_examples, score_toxicity, toxicity_of_documents
 
@@ -37,19 +38,20 @@ def test_toxicity_accuracy(spark, data_dir):
     assert right > 0.9
 
 
-def test_nearest_examples_are_exact(spark):
+def test_nearest_examples_are_exact(spark, monkeypatch):
     """The words are made up for the test; "bad" words mark the toxic texts."""
     texts = [f"good {w} day {i % 7}" if i % 3 else f"vile {w} rant {i % 5}" for i, w in enumerate(["a", "bb", "ccc"] * 70)]
     docs = spark.createDataFrame([*enumerate(texts), (900, None), (901, ""), (None, "vile rant")], "doc_id long, text string")
     index = fit_examples(docs, spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(210)], "doc_id long, toxic int"))
+    monkeypatch.setattr(toxicity, "FIRST_BLOCKS", 1)
     _, cosines = index.nearest(np.array([0, 1]), np.array([1, 2]), k=9)
     query = (1 + np.log([1, 2])) * index.idf[[0, 1]]
     query /= (query**2).sum() ** 0.5
-    dense = np.zeros((len(index.vocabulary), len(index.most) * 64))
-    keys = np.repeat(index.keys, np.diff(index.begin))
+    dense = np.zeros((len(index.vocabulary), index.most.shape[1] * 64))
+    keys = np.repeat(np.arange(len(index.begin) - 1), np.diff(index.begin))
     dense[keys % len(index.vocabulary), keys // len(index.vocabulary) * 64 + index.places] = index.weights
     every = sorted((float(c) for c in query @ dense[[0, 1]]), reverse=True)
-    assert all(abs(a - b) < 1e-5 for a, b in zip(cosines, every))
+    assert len(cosines) == 9 and all(abs(a - b) < 1e-5 for a, b in zip(cosines, every))
     got = {r.doc_id: r for r in score_toxicity(docs, index).collect()}
     assert len(got) == 213 and got[None].predicted == 1 and got[900].predicted == got[901].predicted
     assert all(got[i].predicted == int(i % 3 == 0) for i in range(210))
