@@ -11,6 +11,7 @@ query, which keeps following the landing folder on its trigger.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,24 +30,23 @@ from feedlens.streaming.sinks import (
     DEFAULT_TRIGGER,
     DRAIN,
     finish,
+    read_batch_counts,
     read_keyed_updates,
     start_append,
+    start_batch_counts,
     start_keyed_updates,
 )
 from feedlens.streaming.sources import feed_stream, notice_stream
 
-# How far behind the newest arrival a late record may still be counted.
-DEFAULT_LATENESS = "1 hour"
-
 
 def _paths(spark: SparkSession, purpose: str, output: str | None, checkpoint: str | None):
     base = scratch_path(spark, purpose)
     return output or f"{base}/output", checkpoint or f"{base}/checkpoint"
 
 
-def _arrival(df: DataFrame, lateness: str) -> DataFrame:
-    """Add the arrival time ``ts`` and a watermark on it."""
-    return df.withColumn("ts", F.timestamp_millis("received_ms")).withWatermark("ts", lateness)
+def _arrival(df: DataFrame) -> DataFrame:
+    """Add the arrival time ``ts``."""
+    return df.withColumn("ts", F.timestamp_millis("received_ms"))
 
 
 # --- append-only monitors -------------------------------------------------
@@ -120,6 +120,16 @@ def _run_keyed(spark, rows: DataFrame, key, purpose, output, checkpoint, trigger
     return read_keyed_updates(spark, out, key, schema=rows.schema)
 
 
+def _run_counts(spark, stream: DataFrame, count, value, purpose, output, checkpoint, trigger, wait):
+    """Counts per window that take in every record, however late its file lands."""
+    out, ckpt = _paths(spark, purpose, output, checkpoint)
+    query = start_batch_counts(stream, count, out, ckpt, trigger)
+    if not wait:
+        return query
+    finish(query, trigger)
+    return read_batch_counts(spark, out, value, count(stream).schema)
+
+
 def language_counts(df: DataFrame) -> DataFrame:
     """Records per reported language, repeats included (one state row per language)."""
     return df.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
@@ -134,66 +144,66 @@ def stream_language_counts(
     return _run_keyed(spark, language_counts(stream), ["lang"], "language_counts", output, checkpoint, trigger, wait)
 
 
-def keyword_minute_counts(df: DataFrame, keyword: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def keyword_minute_counts(df: DataFrame, keyword: str) -> DataFrame:
     """Matching records per UTC minute of arrival."""
-    rows = _arrival(df, lateness).filter(contains_ci("text", keyword))
+    rows = _arrival(df).filter(contains_ci("text", keyword))
     counts = rows.groupBy(F.window("ts", "1 minute")).agg(F.count(F.lit(1)).alias("n"))
     return counts.select(F.col("window.start").alias("window_start"), "n")
 
 
 def stream_keyword_minute_counts(
-    spark: SparkSession, data_dir: str, keyword: str = "deal", lateness: str = DEFAULT_LATENESS,
+    spark: SparkSession, data_dir: str, keyword: str = "deal",
     source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Per minute of arrival, landed records mentioning the keyword in any case."""
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
-    rows = keyword_minute_counts(stream, keyword, lateness)
-    return _run_keyed(spark, rows, ["window_start"], "keyword_minute_counts", output, checkpoint, trigger, wait)
+    count = partial(keyword_minute_counts, keyword=keyword)
+    return _run_counts(spark, stream, count, "n", "keyword_minute_counts", output, checkpoint, trigger, wait)
 
 
-def notice_minute_counts(df: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def notice_minute_counts(df: DataFrame) -> DataFrame:
     """Notices per UTC minute of arrival and kind."""
-    counts = _arrival(df, lateness).groupBy(F.window("ts", "1 minute"), "kind").agg(
+    counts = _arrival(df).groupBy(F.window("ts", "1 minute"), "kind").agg(
         F.count(F.lit(1)).alias("n")
     )
     return counts.select(F.col("window.start").alias("window_start"), "kind", "n")
 
 
 def stream_notice_monitor(
-    spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS,
+    spark: SparkSession, data_dir: str,
     source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Per minute of arrival, landed notices of each kind."""
     stream = notice_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
-    rows = notice_minute_counts(stream, lateness)
-    return _run_keyed(spark, rows, ["window_start", "kind"], "notice_monitor", output, checkpoint, trigger, wait)
+    return _run_counts(spark, stream, notice_minute_counts, "n", "notice_monitor", output, checkpoint, trigger, wait)
 
 
-def keyword_alerts(
-    df: DataFrame, keyword: str, threshold: int, lateness: str = DEFAULT_LATENESS
-) -> DataFrame:
-    """Five-minute arrival windows with at least ``threshold`` keyword mentions."""
-    rows = _arrival(df, lateness).filter(contains_ci("text", keyword))
+def keyword_window_counts(df: DataFrame, keyword: str) -> DataFrame:
+    """Keyword mentions per five-minute arrival window."""
+    rows = _arrival(df).filter(contains_ci("text", keyword))
     counts = rows.groupBy(F.window("ts", "5 minutes")).agg(F.count(F.lit(1)).alias("n"))
-    return counts.filter(F.col("n") >= F.lit(int(threshold))).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n"
-    )
+    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n")
 
 
 def stream_keyword_alerts(
     spark: SparkSession, data_dir: str, keyword: str = "deal", threshold: int = 3,
-    lateness: str = DEFAULT_LATENESS, source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True,
+    source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """An alert per five-minute window in which the keyword reaches the threshold."""
+    """An alert per five-minute window in which the keyword reaches the threshold.
+
+    With ``wait=False`` the sink gathers the counts of all windows; the threshold
+    applies to their sums (:func:`~feedlens.streaming.sinks.read_batch_counts`).
+    """
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
-    rows = keyword_alerts(stream, keyword, threshold, lateness)
-    return _run_keyed(spark, rows, ["window_start"], "keyword_alerts", output, checkpoint, trigger, wait)
+    count = partial(keyword_window_counts, keyword=keyword)
+    counts = _run_counts(spark, stream, count, "n", "keyword_alerts", output, checkpoint, trigger, wait)
+    return counts.filter(F.col("n") >= F.lit(int(threshold))) if wait else counts
 
 
-def hashtag_window_counts(df: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def hashtag_window_counts(df: DataFrame) -> DataFrame:
     """Records per (one-hour window sliding by 15 minutes, lower-cased tag)."""
-    rows = _arrival(df, lateness).select("ts", F.explode(lowered_tags("hashtags")).alias("hashtag"))
+    rows = _arrival(df).select("ts", F.explode(lowered_tags("hashtags")).alias("hashtag"))
     counts = rows.groupBy(F.window("ts", "1 hour", "15 minutes"), "hashtag").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -201,17 +211,16 @@ def hashtag_window_counts(df: DataFrame, lateness: str = DEFAULT_LATENESS) -> Da
 
 
 def stream_hashtag_trends(
-    spark: SparkSession, data_dir: str, k: int = 5, lateness: str = DEFAULT_LATENESS,
+    spark: SparkSession, data_dir: str, k: int = 5,
     source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Top ``k`` hashtags per sliding one-hour arrival window.
 
-    The stream keeps per-(window, tag) counts in checkpointed state; the
-    ranking runs on the counts the sink holds.
+    The sink holds each micro-batch's counts per window and tag; the ranking
+    runs on their sums.
     """
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
-    rows = hashtag_window_counts(stream, lateness)
-    counts = _run_keyed(spark, rows, ["window_start", "hashtag"], "hashtag_trends", output, checkpoint, trigger, wait)
+    counts = _run_counts(spark, stream, hashtag_window_counts, "n", "hashtag_trends", output, checkpoint, trigger, wait)
     if not wait:
         return counts
     ranked = top_k_per_group(counts, ["window_start"], [F.desc("n"), F.asc("hashtag")], k)
@@ -262,7 +271,6 @@ def stream_follower_max(
     return _run_keyed(spark, follower_max(stream), ["author_id"], "follower_max", output, checkpoint, trigger, wait)
 
 
-
 def source_app_counts(df: DataFrame) -> DataFrame:
     """Records per client application, repeats included (one state row per application)."""
     return df.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
@@ -278,24 +286,24 @@ def stream_source_app_counts(
 
 
 def late_arrival_minute_counts(
-    df: DataFrame, threshold_ms: int = 3_600_000, lateness: str = DEFAULT_LATENESS
+    df: DataFrame, threshold_ms: int = 3_600_000
 ) -> DataFrame:
     """Per UTC minute of arrival, deliveries that came more than ``threshold_ms`` after posting."""
     lag = F.col("received_ms") - epoch_millis("created_at")
-    rows = _arrival(df, lateness).filter(lag > F.lit(int(threshold_ms)))
+    rows = _arrival(df).filter(lag > F.lit(int(threshold_ms)))
     counts = rows.groupBy(F.window("ts", "1 minute")).agg(F.count(F.lit(1)).alias("n_late"))
     return counts.select(F.col("window.start").alias("window_start"), "n_late")
 
 
 def stream_late_arrival_monitor(
-    spark: SparkSession, data_dir: str, threshold_ms: int = 3_600_000, lateness: str = DEFAULT_LATENESS,
+    spark: SparkSession, data_dir: str, threshold_ms: int = 3_600_000,
     source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True,
     max_files_per_trigger: int | None = None,
 ):
     """Per minute of arrival, landed deliveries that arrived late (repeats included)."""
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
-    rows = late_arrival_minute_counts(stream, threshold_ms, lateness)
-    return _run_keyed(spark, rows, ["window_start"], "late_arrivals", output, checkpoint, trigger, wait)
+    count = partial(late_arrival_minute_counts, threshold_ms=threshold_ms)
+    return _run_counts(spark, stream, count, "n_late", "late_arrivals", output, checkpoint, trigger, wait)
 
 
 # Reference SQL (DuckDB) for the drained jobs above with default parameters.

@@ -1,6 +1,6 @@
 """Checkpointed sinks and the runner that drives a stream.
 
-Two sink shapes cover every job:
+Three sink shapes cover every job:
 
 - append: each output row is final when emitted; a Parquet file sink with a
   checkpoint, so a restart neither repeats nor skips rows.
@@ -10,11 +10,14 @@ Two sink shapes cover every job:
   replayed batch writes the same rows under the same id, so nothing a reader
   sees changes, and Spark's state store only holds groups the watermark has
   not yet closed.
+- batch counts: each micro-batch is counted on its own and its counts are
+  appended, tagged with the batch id; readers add them up. No state is kept
+  and no watermark needed, so records count however late they land.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -81,19 +84,53 @@ def start_keyed_updates(
     return writer.start()
 
 
+def start_batch_counts(
+    df: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append ``count`` of each micro-batch, tagged with the batch id."""
+    write = _append_batch(path)
+    return (
+        df.writeStream.foreachBatch(lambda batch, batch_id: write(count(batch), batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
+
+
+def _read_tagged(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """Rows with their batch id; None if no micro-batch has written any."""
+    tagged = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+    try:
+        return spark.read.schema(tagged).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def read_batch_counts(spark: SparkSession, path: str, value: str, schema) -> DataFrame:
+    """The sums of ``value`` over all batches written by :func:`start_batch_counts`.
+
+    All other columns of ``schema`` are the key. A batch that was written again
+    after a failure has equal rows under the same id and counts once.
+    """
+    rows = _read_tagged(spark, path, schema)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    key = [c for c in schema.names if c != value]
+    once = rows.groupBy(*key, BATCH_COL).agg(F.max(value).alias(value))
+    return once.groupBy(*key).agg(F.sum(value).alias(value)).select(*schema.names)
+
+
 def read_keyed_updates(
     spark: SparkSession, path: str, key: Sequence[str], schema=None
 ) -> DataFrame:
     """The latest value of every group written by :func:`start_keyed_updates`."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())]))
-    try:
-        rows = reader.parquet(path)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)  # no micro-batch changed any group
+    rows = spark.read.parquet(path) if schema is None else _read_tagged(spark, path, schema)
+    if rows is None:
+        return spark.createDataFrame([], schema)
     return pick_row(rows, key, [BATCH_COL], latest=True).drop(BATCH_COL)
 
 

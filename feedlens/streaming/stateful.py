@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from feedlens.streaming.jobs import DEFAULT_LATENESS, _paths
+from feedlens.streaming.jobs import _paths
 from feedlens.streaming.sinks import DRAIN, finish, read_keyed_updates, start_append, start_keyed_updates
 from feedlens.streaming.sources import feed_stream
 
+# How far behind the newest arrival a record may land and still be handled.
+DEFAULT_LATENESS = "1 hour"
 HOUR_MS = 3_600_000
 HALF_HOUR_MS = 1_800_000
 DEFAULT_BUCKETS = 256

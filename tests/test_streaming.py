@@ -4,6 +4,7 @@ and a restart on the same checkpoint neither repeats nor skips records."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -99,6 +100,29 @@ def test_one_file_per_batch_equals_single_batch(spark, data_dir, landed, module,
     assert rows_of_spark(split) == rows_of_spark(whole)
 
 
+@pytest.mark.parametrize(
+    "name,table",
+    [
+        ("stream_keyword_minute_counts", "status_feed"),
+        ("stream_keyword_alerts", "status_feed"),
+        ("stream_hashtag_trends", "status_feed"),
+        ("stream_late_arrival_monitor", "status_feed"),
+        ("stream_notice_monitor", "feed_notices"),
+    ],
+)
+def test_a_file_that_lands_again_much_later_counts_again(spark, duck, data_dir, landed, name, table):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(3):
+        _land(spark, landed, folder, table, i)
+    shutil.copy(os.path.join(folder, f"{table}-0.parquet"), os.path.join(folder, f"{table}-9.parquet"))
+    got = getattr(jobs, name)(spark, data_dir, source=folder, max_files_per_trigger=1)
+    sql = getattr(jobs, f"{name.upper()}_SQL")
+    again = f"WITH {table} AS (SELECT * FROM read_parquet('{folder}/*.parquet')) "
+    sql = sql.strip()
+    sql = again.rstrip() + ", " + sql[5:] if sql.upper().startswith("WITH ") else again + sql
+    assert_same_rows(got, duck, sql)
+
+
 def test_restart_emits_every_record_once(spark, data_dir, landed):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = os.path.join(folder, "_out")
