@@ -190,4 +190,6 @@ def pagerank(
         rank = new.select("v", "r", "dangling")
         if stats["change"] < tol:
             break
+    else:
+        raise RuntimeError("scores did not converge within max_rounds")
     return rank.select(F.col("v").alias("id"), F.col("r").alias("score"))

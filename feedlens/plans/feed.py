@@ -173,15 +173,16 @@ def split_feed_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def feed_record_quarantine(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, kept_output: str | None = None
 ) -> DataFrame:
-    """Write the feed records that cannot become posts to a quarantine table.
+    """Write the feed records that cannot become posts to a quarantine table and return it.
 
-    The kept records (see :func:`split_feed_records`) pass on unchanged.
+    The kept records go unchanged to a second table at ``kept_output`` (see
+    :func:`split_feed_records`).
     """
-    _, bad = split_feed_records(feed(spark, data_dir))
-    out = output or scratch_path(spark, "feed_quarantine")
-    return write_table(bad, out)
+    kept, bad = split_feed_records(feed(spark, data_dir))
+    write_table(kept, kept_output or scratch_path(spark, "feed_kept"))
+    return write_table(bad, output or scratch_path(spark, "feed_quarantine"))
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,20 +88,24 @@ def recent_keyword_users(
     as_of_ms: int = DEFAULT_AS_OF_MS,
     window_ms: int = SEVEN_DAYS_MS,
     compacted: str | None = None,
+    report: Observation | None = None,
 ) -> DataFrame:
     """Author name of every recent post mentioning the keyword, in any case.
 
-    One row per qualifying post, unordered, nulls and repeats kept; the row
-    count is the number of qualifying posts (see :func:`count_rows`). With
+    One row per qualifying post, unordered, nulls and repeats kept. Their number
+    is reported as ``n_posts`` while the names are computed, without a second
+    pass: to ``report`` if given, else to the session's query listeners under
+    the name ``recent_keyword_users``. With
     ``compacted``, the path of a table written by the compaction job, the
     search reads only the day partitions the window can reach and needs no
     version shuffle.
     """
     if compacted is not None:
         found = recent_keyword_posts_compacted(spark, compacted, keyword, as_of_ms, window_ms)
-        return found.select("user_name")
-    posts = resolved_posts(spark, data_dir, ["user_name", "tweet_text"])
-    return recent_keyword_posts(posts, keyword, as_of_ms, window_ms).select("user_name")
+    else:
+        posts = resolved_posts(spark, data_dir, ["user_name", "tweet_text"])
+        found = recent_keyword_posts(posts, keyword, as_of_ms, window_ms)
+    return found.select("user_name").observe(report or "recent_keyword_users", F.count(F.lit(1)).alias("n_posts"))
 
 
 def language_keyword_count(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import pytest
 
 from feedlens.plans import feed, notices
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, rows_of_spark
 
 CASES = [
     (feed, "dedup_feed", feed.DEDUP_FEED_SQL),
@@ -98,4 +101,6 @@ def test_quarantine_and_kept_cover_all_records(spark, data_dir):
     assert kept.columns == records.columns
     distinct = records.select("seq").distinct().count()
     assert kept.select("seq").distinct().count() + bad.count() == distinct
-    assert bad.count() == feed.feed_record_quarantine(spark, data_dir).count()
+    written = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "kept")
+    assert bad.count() == feed.feed_record_quarantine(spark, data_dir, kept_output=written).count()
+    assert rows_of_spark(spark.read.parquet(written)) == rows_of_spark(kept)

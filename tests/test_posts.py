@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from feedlens.plans import posts
@@ -60,3 +61,9 @@ def test_plans_stay_in_the_jvm(spark, data_dir):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     top = posts.top_languages(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in top
+
+
+def test_keyword_search_reports_its_count(spark, data_dir):
+    report = Observation("found")
+    names = posts.recent_keyword_users(spark, data_dir, report=report).collect()
+    assert report.get == {"n_posts": len(names)} and names

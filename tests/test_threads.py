@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators.graph import chain_roots, connected_components, pagerank
@@ -123,3 +124,9 @@ def test_roots_match_reference_sql(spark, duck, data_dir):
 
     assert_same_rows(threads.reply_thread_roots(spark, data_dir), duck, threads.REPLY_THREAD_ROOTS_SQL)
     assert_same_rows(threads.thread_sizes(spark, data_dir), duck, threads.THREAD_SIZES_SQL)
+
+
+def test_pagerank_without_convergence_is_an_error(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 1.0), (1, 3, 1.0)], "src long, dst long, w double")
+    with pytest.raises(RuntimeError):
+        pagerank(edges, max_rounds=2)
