@@ -16,8 +16,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     When the session names none, the folder set with ``setCheckpointDir`` is
-    used, and failing that a folder inside the session's warehouse, which is
-    shared storage on a cluster as well.
+    used, and failing that a folder inside the session's warehouse. A warehouse
+    on a machine's own disk will do for a local session only; on a cluster it
+    is an error, as executors don't see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -27,7 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = None
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        one_machine = (spark.conf.get("spark.master", None) or "").startswith("local")
+        if not warehouse or (warehouse.startswith("file:") and not one_machine):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = warehouse.rstrip("/") + "/_feedlens_checkpoints"
     return root.rstrip("/")

@@ -44,17 +44,18 @@ def recent_keyword_report(
 
     The matching names are written to a table first; the size line and the
     line numbers are computed from that stable copy, with names numbered in
-    code point order.
+    code point order. Sorting by name and key lets several tasks share the
+    posts of one very active author.
     """
     posts = resolved_posts(spark, data_dir, ["user_name", "tweet_text"])
     names = recent_keyword_posts(posts, keyword, as_of_ms, window_ms).select(
-        F.coalesce("user_name", F.lit("null")).alias("line")
+        F.coalesce("user_name", F.lit("null")).alias("line"), "id"
     )
     staged = scratch_path(spark, "report_names")
     names.write.parquet(staged)
     stored = spark.read.parquet(staged)
     size = count_rows(stored).select(F.lit(0).alias("line_no"), format_count_line("n").alias("line"))
-    lines = size.unionByName(number_rows(stored.orderBy("line"), start=1))
+    lines = size.unionByName(number_rows(stored.orderBy("line", "id").select("line"), start=1))
     write_report(lines, folder or scratch_path(spark, "recent_keyword_report"))
     return lines
 
@@ -68,7 +69,7 @@ def keyword_language_report(
     folder: str | None = None,
 ) -> DataFrame:
     """``SIZE n`` for the keyword in one language, then ``(language,count)`` lines."""
-    posts = resolved_posts(spark, data_dir, ["language", "tweet_text"]).persist()
+    posts = resolved_posts(spark, data_dir, ["language", "tweet_text"])
     size = count_rows(filter_keyword_ci(filter_language(posts, language), keyword)).select(
         F.lit(0).alias("line_no"), format_count_line("n").alias("line")
     )

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens.context import checkpoint_root
 from feedlens.plans import posts, store
 from feedlens.schemas import LANGUAGES, STATUS_FEED, TWEET
 from feedlens.sources.store import keyed_upsert, read_keyed
@@ -205,3 +207,16 @@ def test_arrival_sessions_split_at_exactly_the_gap(spark):
         (7, t0 + 59 * minute, t0 + 59 * minute + half, 1),
         (8, t0 + 60 * minute, t0 + 60 * minute + half, 1),
     ]
+
+
+@pytest.mark.parametrize("master,allowed", [("local[4]", True), ("spark://host:7077", False), ("yarn", False)])
+def test_a_cluster_needs_a_shared_checkpoint_folder(master, allowed):
+    """Stand-in sessions, made up for the test, with the settings that matter."""
+    settings = {"spark.master": master, "spark.sql.warehouse.dir": "file:/srv/warehouse"}
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=settings, sparkContext=context)
+    if allowed:
+        assert checkpoint_root(session).startswith("file:/srv/warehouse/")
+    else:
+        with pytest.raises(RuntimeError):
+            checkpoint_root(session)
