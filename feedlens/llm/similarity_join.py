@@ -37,6 +37,8 @@ _SLICES = 64
 PAIRED = 8
 #: Shingles that one block of a family may hold; a larger family is compared block by block.
 BLOCK_SHINGLES = 1_000_000
+#: Place of a shingle whose posting also stands for groups tied to the one that posts it.
+FOR_OTHERS = -1
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 
@@ -140,36 +142,45 @@ def _profile(width: int, percent: int, frequencies):
             seen.add(group)
         # A shingle of many groups in this batch is passed on by one of them; the others are tied to it.
         flat = np.concatenate(prefixes)
-        whose = np.repeat(np.arange(len(prefixes)), [len(p) for p in prefixes])
-        _, head, place, n = np.unique(flat, return_index=True, return_inverse=True, return_counts=True)
-        own = (head[place] == np.arange(len(flat))) | (n[place] <= PAIRED)
+        lengths = np.array([len(p) for p in prefixes])
+        whose = np.repeat(np.arange(len(prefixes)), lengths)
+        _, head, name, n = np.unique(flat, return_index=True, return_inverse=True, return_counts=True)
+        many = n[name] > PAIRED
+        own = (head[name] == np.arange(len(flat))) | ~many
+        places = np.where(many, FOR_OTHERS, np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths))
         ties: list[set[int]] = [set() for _ in prefixes]
-        for row, other in zip(whose[~own].tolist(), whose[head[place[~own]]].tolist(), strict=True):
+        for row, other in zip(whose[~own].tolist(), whose[head[name[~own]]].tolist(), strict=True):
             ties[row].add(groups[other])
-        offsets = np.concatenate(([0], np.cumsum(np.bincount(whose[own], minlength=len(prefixes))))).astype(np.int32)
+        offsets = pa.array(np.concatenate(([0], np.cumsum(np.bincount(whose[own], minlength=len(prefixes))))).astype(np.int32))
         return pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"],
                 pa.array(sizes, pa.int64()),
                 pa.array(sets, pa.int64()),
                 pa.array(groups, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(offsets), T.signed(flat[own])),
+                pa.ListArray.from_arrays(offsets, T.signed(flat[own])),
+                pa.ListArray.from_arrays(offsets, pa.array(places[own].astype(np.int32))),
                 pa.array([sorted(t) for t in ties], pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_shingles", "node", "family", "prefix", "ties"],
+            ["doc_id", "n_shingles", "node", "family", "prefix", "places", "ties"],
         )
 
     return T.each_piece(make)
 
 
 def _pair(percent: int):
-    """Pairs of groups from (shingle, place, family, n_shingles) rows sorted by shingle."""
+    """Pairs of groups from (shingle, place, family, n_shingles) rows sorted by shingle and place."""
 
     def pairs(shingle: np.ndarray, place: np.ndarray, family: np.ndarray, size: np.ndarray, known: int) -> Iterator[tuple[np.ndarray, ...]]:
         opens = np.concatenate(([True], shingle[1:] != shingle[:-1]))
         head = np.maximum.accumulate(np.where(opens, np.arange(len(shingle)), 0))
+        # The groups that a posting stands for may be similar to any other, so all of the shingle are tied.
+        tied = place[head] == FOR_OTHERS
+        at = np.flatnonzero(tied & ~opens)
+        at = at[at >= known]
+        yield family[at - 1], family[at], np.zeros(len(at), np.int64)
         for step in range(1, PAIRED + 1):
-            later = np.flatnonzero(np.arange(len(shingle)) - head >= step)
+            later = np.flatnonzero((np.arange(len(shingle)) - head >= step) & ~tied)
             later = later[later >= known]
             a, b = size[later - step], size[later]
             need = shared_at_least(np.minimum(a, b))
@@ -305,17 +316,15 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     folder = scratch_path(spark, "shingle-profiles")
     docs.mapInArrow(
         _profile(width, percent, frequencies),
-        "doc_id long, n_shingles long, node long, family long, prefix array<long>, ties array<long>",
+        "doc_id long, n_shingles long, node long, family long, prefix array<long>, places array<int>, ties array<long>",
     ).write.parquet(folder)
     profiles = spark.read.parquet(folder)
 
     # Families: groups tied through shared prefix shingles.
-    postings = profiles.select(F.posexplode("prefix").alias("place", "shingle"), "family", "n_shingles").select(
-        "shingle", "place", "family", "n_shingles"
-    )
+    postings = profiles.select(F.inline(F.arrays_zip("prefix", "places")).alias("shingle", "place"), "family", "n_shingles")
     across = (
         postings.repartition("shingle")
-        .sortWithinPartitions("shingle")
+        .sortWithinPartitions("shingle", "place")
         .mapInArrow(_pair(percent), "a long, b long, need long, n long")
         .groupBy("a", "b")
         .agg(F.sum("n").alias("n"), F.min("need").alias("need"))

@@ -62,6 +62,21 @@ def test_matches_all_pairs(spark, monkeypatch):
     assert sorted(map(str, map(tuple, near_duplicate_components(docs).collect()))) == want
 
 
+def test_links_of_a_group_that_another_speaks_for(spark):
+    some = lambda name, n: [f"{name}{i}" for i in range(n)]
+    body, footer = some("body", 94), some("footer", 40)
+    # The footer is frequent elsewhere, so all of these documents are found by the body's shingles.
+    # The longest one comes first; it is too long to be similar to the body alone, the shortest is not.
+    cut = [(i, " ".join(body + footer[: 40 - i * 5 // 2])) for i in range(9)]
+    others = [(100 + i, " ".join(some(f"other{i}x", 200) + body[-4:] + footer)) for i in range(30)]
+    alone = [(50, " ".join(body))]
+    rows = cut + others[:11] + alone + others[11:]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    found = sorted(map(tuple, near_duplicate_components(docs).collect()))
+    assert found == sorted(brute_force(rows))
+    assert (50, 90, 0) in found
+
+
 def test_links_of_a_chain():
     sets = [np.arange(i, i + 20, dtype=np.uint64) for i in range(40)] + [np.arange(500, 520, dtype=np.uint64)]
     root = links_within(sets, 80)
