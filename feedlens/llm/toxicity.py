@@ -1,18 +1,20 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over the terms that
-labelled examples show to tell toxic texts from others. The examples stand in an
-inverted index of blocks that knows each term's largest weight per block, so
-blocks that can't hold a nearer example are skipped and the nearest ones are
-exact. They vote with their similarity, and come with the score as evidence.
+Texts are compared by the cosine of their TF-IDF vectors over all terms of the
+examples; those that tell toxic texts from others weigh more. Each text is compared with every example, so the nearest ones are exact:
+frequent terms by a matrix product, the others by an inverted index. The nearest
+examples vote with their similarity, and come with the score as evidence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,12 @@ from feedlens.llm.language_id import held_out
 
 #: Labelled examples that the classifier is fitted on, drawn by a hash of their id.
 EXAMPLES = 20_000
-TERMS = 4096
-BLOCK = 64
-#: Blocks that a search reads at first.
-FIRST_BLOCKS = 8
+#: Terms of the most examples, which are compared by a matrix product.
+FREQUENT = 1024
+#: From this squared distance from the expected number of toxic texts on, in variances, a term weighs more.
+TELLING = 15
+#: Texts compared at once.
+TEXTS = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,19 +44,6 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate((words.hashes(), (stems + np.uint64(1)) * _ODD)), np.concatenate((owners, owners))
 
 
-def _label_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    terms, owners = _terms(batch["text"])
-    order = np.lexsort((owners, terms))
-    terms, owners = terms[order], owners[order]
-    new = np.ones(len(terms), bool)
-    new[1:] = (terms[1:] != terms[:-1]) | (owners[1:] != owners[:-1])
-    terms, owners = terms[new], owners[new]
-    toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners] == 1
-    names, place = np.unique(terms, return_inverse=True)
-    counts = np.bincount(place, minlength=len(names)), np.bincount(place, toxic, len(names)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([T.signed(names), *map(pa.array, counts)], ["term", "n", "n_toxic"])
-
-
 def _vectors(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, term, frequency) for the vocabulary's terms; ``vocabulary`` is sorted."""
     terms, owners = _terms(texts)
@@ -64,134 +55,127 @@ def _vectors(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nd
 
 @dataclass
 class ExampleIndex:
-    """Unit vectors of the examples as postings by block and term.
+    """Unit vectors of the examples as one posting list for each term.
 
-    Posting list i is for a block times the number of terms plus a term; its weights
-    and places in the block lie from ``begin[i]`` to ``begin[i + 1]``. ``most`` has
-    each term's largest weight in each block.
+    The list of term i lies from ``begin[i]`` to ``begin[i + 1]`` in ``places`` and
+    ``weights``; ``vocabulary`` is sorted.
     """
 
     vocabulary: np.ndarray
-    idf: np.ndarray
+    importance: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     begin: np.ndarray
     places: np.ndarray
     weights: np.ndarray
-    most: np.ndarray
     prior: float
 
     @classmethod
-    def build(cls, vocabulary, idf, ids, toxic, rows, prior) -> ExampleIndex:
+    def build(cls, vocabulary, importance, ids, toxic, rows, prior) -> ExampleIndex:
         texts, terms, n = rows
-        value = (1 + np.log(n)) * idf[terms]
-        norm = np.sqrt(np.bincount(texts, value**2, len(ids)))
-        # Alike examples share blocks, which keeps the bounds of the other blocks low.
-        main = np.zeros(len(ids), np.int64)
-        main[texts[np.argsort(value, kind="stable")]] = terms[np.argsort(value, kind="stable")]
-        order = np.lexsort((main, toxic))
-        rank = np.argsort(order)
-        place = rank[texts]
-        key = place // BLOCK * len(vocabulary) + terms
-        by_key = np.argsort(key, kind="stable")
-        blocks = -(-len(ids) // BLOCK)
-        begin = np.searchsorted(key[by_key], np.arange(blocks * len(vocabulary) + 1))
-        weights = (value / norm[texts])[by_key].astype(np.float32)
-        most = np.zeros((len(vocabulary), blocks), np.float32)
-        np.maximum.at(most, (terms, place // BLOCK), (value / norm[texts]).astype(np.float32))
-        places = (place % BLOCK)[by_key].astype(np.uint8)
-        return cls(vocabulary, idf, ids[order], toxic[order], begin, places, weights, most, prior)
-
-    def cosines(self, blocks: np.ndarray, terms: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """Cosines of all places of the blocks, one block after the other."""
-        lists = (blocks[:, None] * len(self.vocabulary) + terms).ravel()
-        begin = self.begin[lists]
-        n = self.begin[lists + 1] - begin
-        used = np.flatnonzero(n)
-        begin, n = begin[used], n[used]
-        rows = np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)
-        block, term = np.divmod(used, len(terms))
-        return np.bincount(self.places[rows] + np.repeat(block * BLOCK, n), self.weights[rows] * np.repeat(query[term], n), len(blocks) * BLOCK)
-
-    def nearest(self, terms: np.ndarray, n: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the k most similar examples.
-
-        Blocks are read from the highest bound down, twice as many each time, until
-        no bound reaches the k-th cosine found.
-        """
-        query = ((1 + np.log(n)) * self.idf[terms]).astype(np.float32)
-        query /= np.sqrt((query**2).sum())
-        bounds = query @ self.most[terms]
-        order = np.argsort(-bounds, kind="stable")
-        order = order[: np.count_nonzero(bounds > 0)]
-        places, cosines, start, size = np.zeros(0, np.int64), np.zeros(0), 0, FIRST_BLOCKS
-        while start < len(order):
-            blocks = order[start : start + size]
-            if len(places) >= k:
-                blocks = blocks[bounds[blocks] * (1 + 1e-5) >= cosines[-1]]
-                if not len(blocks):
-                    break
-            found = self.cosines(blocks, terms, query)
-            at = np.flatnonzero(found > (cosines[-1] * (1 - 1e-9) if len(places) >= k else 0))
-            places = np.append(places, blocks[at // BLOCK] * BLOCK + at % BLOCK)
-            cosines = np.append(cosines, found[at])
+        weights = ((1 + np.log(n)) * importance[terms]).astype(np.float32)
+        weights /= np.sqrt(np.bincount(texts, weights**2, len(ids))).astype(np.float32)[texts]
+        order = np.argsort(terms, kind="stable")
+        begin = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=len(vocabulary)))))
+        return cls(vocabulary, importance, ids, toxic, begin, texts[order].astype(np.int32), weights[order], prior)
+
+    @cached_property
+    def frequent(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's row in the matrix of frequent terms, or -1, and the matrix."""
+        terms = np.argsort(-np.diff(self.begin), kind="stable")[:FREQUENT]
+        rows, matrix = np.full(len(self.vocabulary), -1), np.zeros((len(terms), len(self.ids)), np.float32)
+        rows[terms] = np.arange(len(terms))
+        for row, term in enumerate(terms):
+            own = slice(self.begin[term], self.begin[term + 1])
+            matrix[row, self.places[own]] = self.weights[own]
+        return rows, matrix
+
+    def cosines(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosines of each query, given as its terms and their frequencies, with all examples."""
+        rows, matrix = self.frequent
+        dense, rare = np.zeros((len(queries), len(matrix)), np.float32), []
+        for i, (terms, n) in enumerate(queries):
+            query = ((1 + np.log(n)) * self.importance[terms]).astype(np.float32)
+            query /= np.sqrt((query**2).sum())
+            row = rows[terms]
+            dense[i, row[row >= 0]] = query[row >= 0]
+            rare.append((terms[row < 0], query[row < 0]))
+        found = dense @ matrix
+        for i, (terms, query) in enumerate(rare):
+            begin = self.begin[terms]
+            n = self.begin[terms + 1] - begin
+            at = np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)
+            found[i] += np.bincount(self.places[at], self.weights[at] * np.repeat(query, n), len(self.ids))
+        return found
+
+    def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and cosines of the k examples most similar to each query; equal ones by place."""
+        results = []
+        for found in self.cosines(queries):
+            least = np.partition(found, -k)[-k] - 2e-6 if len(found) > k else 0
+            places = np.flatnonzero(found > max(least, 0))
+            # Sums in another order differ in the last digits.
+            cosines = np.round(found[places].astype(np.float64), 6)
             best = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[best], cosines[best]
-            start, size = start + size, size * 2
-        return places, cosines
+            results.append((places[best], cosines[best]))
+        return results
 
 
-def _examples(vocabulary):
-    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, terms, n = _vectors(batch["text"], vocabulary.value)
-        ids, toxic = (batch[c].take(pa.array(texts)) for c in ("doc_id", "toxic"))
-        return pa.RecordBatch.from_arrays([ids, toxic, pa.array(terms), pa.array(n)], ["doc_id", "toxic", "term", "n"])
-
-    return T.each_piece(make)
+def _examples(batch: pa.RecordBatch) -> pa.RecordBatch:
+    terms, owners = _terms(batch["text"])
+    order = np.argsort(owners, kind="stable")
+    parts = np.split(terms[order], np.searchsorted(owners[order], np.arange(1, batch.num_rows)))
+    found = [np.unique(part, return_counts=True) for part in parts]
+    packed = [pa.array([x[i].astype(kind).tobytes() for x in found], pa.binary()) for i, kind in ((0, np.uint64), (1, np.int32))]
+    return pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], *packed], ["doc_id", "toxic", "terms", "n"])
 
 
 def _documents_with(vocabulary):
-    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        terms, counts = np.unique(_vectors(batch["text"], vocabulary.value)[1], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts)], ["term", "n"])
+    """Number of a task's texts that have each term."""
 
-    return T.each_piece(make)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(vocabulary.value), np.int64)
+        for piece in T.pieces(batches):
+            counts += np.bincount(_vectors(piece["text"], vocabulary.value)[1], minlength=len(counts))
+        terms = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts[terms])], ["term", "n"])
+
+    return run
 
 
 def fit_examples(documents: DataFrame, labels: DataFrame) -> ExampleIndex | None:
     """An index of at most EXAMPLES labelled rows of ``labels`` (doc_id, toxic); None without any.
 
-    Only the examples and the TERMS most telling terms reach the driver. Term weights
-    (IDF) count all ``documents``.
+    Only the examples' terms reach the driver, all of them. Their IDF counts all
+    ``documents``.
     """
-    spark = documents.sparkSession
     labelled = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1) and doc_id is not null").dropDuplicates(["doc_id"])
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES)
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    counts = sample.mapInArrow(T.each_piece(_label_counts), "term long, n long, n_toxic long").groupBy("term").agg(
-        F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")
-    )
-    size, toxic = chosen.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not 0 < toxic < size:
+    rows = sample.mapInArrow(T.each_piece(_examples), "doc_id long, toxic int, terms binary, n binary").toArrow().sort_by([("doc_id", "ascending")])
+    ids, toxic = (rows[c].to_numpy() for c in ("doc_id", "toxic"))
+    if not 0 < toxic.sum() < len(toxic):
         return None
-    share = toxic / size
-    # Squared distance from the expected number of toxic texts, in variances.
-    telling = (F.col("n_toxic") - F.col("n") * share) ** 2 / (F.col("n") * share * (1 - share))
-    best = counts.where("n >= 3").withColumn("telling", telling).where(F.col("telling") > 15).orderBy(F.desc("telling"), "term").limit(TERMS)
-    vocabulary = np.sort(np.array([r.term for r in best.select("term").collect()], np.int64).view(np.uint64))
+    terms, n = (np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("terms", np.uint64), ("n", np.int32)))
+    sizes = pc.binary_length(rows["terms"]).to_numpy() // 8
+    del rows
+    # Examples without any term: what such a text is worth.
+    prior = (toxic[sizes == 0].sum() + toxic.mean()) / ((sizes == 0).sum() + 1)
+    ids, toxic, sizes = ids[sizes > 0], toxic[sizes > 0], sizes[sizes > 0]
+    vocabulary = np.unique(terms)
     if not len(vocabulary):
         return None
-    shared = spark.sparkContext.broadcast(vocabulary)
-    total, frequency = documents.count(), np.zeros(len(vocabulary))
-    for term, n in documents.select("text").mapInArrow(_documents_with(shared), "term long, n long").groupBy("term").agg(F.sum("n")).collect():
-        frequency[term] = n
-    rows = sample.mapInArrow(_examples(shared), "doc_id long, toxic int, term long, n long").toPandas()
-    ids, first, texts = np.unique(rows.doc_id.to_numpy(), return_index=True, return_inverse=True)
-    labels_of = rows.toxic.to_numpy()[first]
-    # Examples without any telling term: what such a text is worth.
-    prior = (toxic - labels_of.sum() + share) / (size - len(ids) + 1)
-    idf = np.log((total + 1) / (frequency + 1)) + 1
-    return ExampleIndex.build(vocabulary, idf, ids, labels_of, (texts, rows.term.to_numpy(), rows.n.to_numpy()), float(prior))
+    terms = np.searchsorted(vocabulary, terms).astype(np.int32)
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    counts = documents.select("text").mapInArrow(_documents_with(shared), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(len(vocabulary))
+    frequency[counts["term"].to_numpy()] = counts["n"].to_numpy()
+    idf = np.log((documents.count() + 1) / (frequency + 1)) + 1
+    texts = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    share, having = toxic.mean(), np.bincount(terms)
+    telling = (np.bincount(terms, toxic[texts]) - having * share) ** 2 / (having * max(share * (1 - share), 1e-9))
+    importance = idf * np.maximum(1, telling / TELLING)
+    return ExampleIndex.build(vocabulary, importance, ids, toxic, (texts, terms, n), float(prior))
 
 
 def _score(index, k: int):
@@ -201,12 +185,14 @@ def _score(index, k: int):
         if model is not None:
             texts, terms, n = _vectors(batch["text"], model.vocabulary)
             bounds = np.searchsorted(texts, np.arange(size + 1))
-            for text in np.flatnonzero(np.diff(bounds)):
-                own = slice(bounds[text], bounds[text + 1])
-                places, cosines = model.nearest(terms[own], n[own], k)
-                votes = cosines.astype(np.float64) ** 2
-                scores[text] = (votes @ model.toxic[places] + 0.1 * model.prior) / (votes.sum() + 0.1)
-                evidence[text] = model.ids[places[:3]].tolist()
+            filled = np.flatnonzero(np.diff(bounds))
+            for start in range(0, len(filled), TEXTS):
+                some = filled[start : start + TEXTS]
+                queries = [(terms[bounds[t] : bounds[t + 1]], n[bounds[t] : bounds[t + 1]]) for t in some]
+                for text, (places, cosines) in zip(some, model.nearest(queries, k), strict=True):
+                    votes = cosines**2
+                    scores[text] = (votes @ model.toxic[places] + 0.1 * model.prior) / (votes.sum() + 0.1)
+                    evidence[text] = model.ids[places[:3]].tolist()
         return pa.RecordBatch.from_arrays(
             [batch["row"], pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], ["row", "score", "nearest"]
         )
@@ -218,8 +204,8 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex | None, k: int = 15
     """The documents with ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``nearest``.
 
     Only ``text`` is looked at, whole. ``nearest`` has the ids of the three most similar
-    examples. A text without telling terms, also a null or empty one, gets the share
-    of toxic examples among those without such terms; without an index all scores are 0.
+    examples. A text that shares no term with them, also a null or empty one, gets the
+    share of toxic examples among those without terms; without an index all scores are 0.
     Rows are independent; existing columns named like the results are replaced.
     """
     made = ("score", "predicted", "nearest")

@@ -42,14 +42,13 @@ def test_nearest_examples_are_exact(spark, monkeypatch):
     """The words are made up for the test; "bad" words mark the toxic texts."""
     texts = [f"good {w} day {i % 7}" if i % 3 else f"vile {w} rant {i % 5}" for i, w in enumerate(["a", "bb", "ccc"] * 70)]
     docs = spark.createDataFrame([*enumerate(texts), (900, None), (901, ""), (None, "vile rant")], "doc_id long, text string")
+    monkeypatch.setattr(toxicity, "FREQUENT", 1)
     index = fit_examples(docs, spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(210)], "doc_id long, toxic int"))
-    monkeypatch.setattr(toxicity, "FIRST_BLOCKS", 1)
-    _, cosines = index.nearest(np.array([0, 1]), np.array([1, 2]), k=9)
-    query = (1 + np.log([1, 2])) * index.idf[[0, 1]]
+    _, cosines = index.nearest([(np.array([0, 1]), np.array([1, 2]))], k=9)[0]
+    query = (1 + np.log([1, 2])) * index.importance[[0, 1]]
     query /= (query**2).sum() ** 0.5
-    dense = np.zeros((len(index.vocabulary), index.most.shape[1] * 64))
-    keys = np.repeat(np.arange(len(index.begin) - 1), np.diff(index.begin))
-    dense[keys % len(index.vocabulary), keys // len(index.vocabulary) * 64 + index.places] = index.weights
+    dense = np.zeros((len(index.vocabulary), len(index.ids)))
+    dense[np.repeat(np.arange(len(index.vocabulary)), np.diff(index.begin)), index.places] = index.weights
     every = sorted((float(c) for c in query @ dense[[0, 1]]), reverse=True)
     assert len(cosines) == 9 and all(abs(a - b) < 1e-5 for a, b in zip(cosines, every))
     got = {r.doc_id: r for r in score_toxicity(docs, index).collect()}
@@ -57,3 +56,12 @@ def test_nearest_examples_are_exact(spark, monkeypatch):
     assert all(got[i].predicted == int(i % 3 == 0) for i in range(210))
     assert score_toxicity(docs, None).where("score > 0").count() == 0
     assert fit_examples(docs, spark.createDataFrame([], "doc_id long, toxic int")) is None
+
+
+def test_copy_of_an_example_without_telling_words(spark):
+    """The words are made up for the test; "vile" marks most of the toxic texts, but not the copied one."""
+    texts = [f"vile rant{i}" if i % 3 == 0 else f"good day{i}" for i in range(90)] + ["quiet words nobody else has"] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(91)], "doc_id long, toxic int")
+    found = score_toxicity(docs, fit_examples(docs, labels)).where("doc_id = 91").first()
+    assert found.nearest == [90] and found.predicted == 1
