@@ -57,13 +57,15 @@ class Words:
     """The words of a column of texts, in order; a null text has none.
 
     Document d owns the words ``first[d]`` to ``first[d + 1]``; the bytes of
-    word w are ``data[bounds[w]:bounds[w + 1]]``.
+    word w are ``data[bounds[w]:bounds[w + 1]]``. Bytes for which ``breaks`` is true
+    also split the text into pieces: ``piece[w]`` numbers the piece of word w.
     """
 
-    def __init__(self, texts: pa.Array, table: np.ndarray = PLAIN_WORDS):
+    def __init__(self, texts: pa.Array, table: np.ndarray = PLAIN_WORDS, breaks: np.ndarray | None = None):
         texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
         ends = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
-        data = table[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]]
+        raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+        data = table[raw]
         ends = ends - ends[0]
         inside = data != SPACE
         starts = inside.copy()
@@ -73,6 +75,9 @@ class Words:
         starts[cut] = inside[cut]
         at = np.flatnonzero(starts)
         self.first = np.searchsorted(at, ends)
+        if breaks is not None:
+            borders = np.searchsorted(at, np.concatenate((np.flatnonzero(breaks[raw]), ends[1:-1])))
+            self.piece = np.cumsum(np.bincount(borders, minlength=len(at) + 1)[: len(at)] > 0)
         self.data = data[inside]
         self.bounds = np.append(np.flatnonzero(starts[inside]), len(self.data))
 
@@ -94,7 +99,9 @@ class Words:
         place = np.arange(len(self.data)) - np.repeat(self.bounds[:-1], np.diff(self.bounds))
         values = _RANDOM[((place & (_PLACES - 1)) << 8) | self.data]
         far = np.flatnonzero(place >= _PLACES)
-        values[far] *= (place[far] // _PLACES * 2 + 1).astype(np.uint64) * _ODD
+        # Each further part of a long word has its own power of an odd number, so that their order counts.
+        powers = np.cumprod(np.full(int(place.max()) // _PLACES + 1, _ODD))
+        values[far] *= powers[place[far] // _PLACES]
         return np.add.reduceat(values, self.bounds[:-1])
 
     def array(self) -> pa.Array:
