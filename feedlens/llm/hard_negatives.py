@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.context import ensure_checkpoint_dir
+
 #: Vectors of a block, anchors of a group, and anchors scored at once.
 BLOCK, GROUP, AT_ONCE = 10_000, 50_000, 64
 #: Vectors this long have products beyond 64 bits.
@@ -159,11 +161,14 @@ def mine_hard_negatives(
     positives without such negatives, have no rows. Missing components of shorter
     vectors count as 0.
     """
+    ensure_checkpoint_dir(vectors.sparkSession)
     anchors = vectors.where(is_anchor)
     n_vectors, n_anchors = vectors.count(), anchors.count()
     found = _dealt(vectors, anchors, n_vectors, n_anchors, _positives(positives), ["anchor_id", "positive_id", "positive_score"])
     order = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
     pairs = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= positives).drop("place")
+    # Both the search for negatives and the result need them; they are searched for once.
+    pairs = pairs.checkpoint()
     asked = pairs.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_set("positive_score").alias("positive_scores"))
     names = ["anchor_id", "positive_score", "negative_id", "negative_score"]
     found = _dealt(vectors, anchors.join(asked, "vec_id"), n_vectors, n_anchors, _negatives(negatives, least, most), names)
