@@ -4,6 +4,11 @@ Every word leads one window of itself and the words after it, padded where its
 piece of text ends. Only these longest windows are counted from the texts. Each
 shorter phrase is the prefix of some windows, so a ROLLUP over the window's columns
 sums up all its occurrences, and no text is gone through once for each length.
+
+Most windows of natural text occur once. A phrase is never more frequent than a pair of
+neighbouring words in it, so pairs are counted first, by their hash, and a window ends
+where a rare pair begins. What is left of the windows repeats a lot and is
+summed up before it is shuffled.
 """
 
 from __future__ import annotations
@@ -20,27 +25,62 @@ from feedlens.llm import text as T
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 WORDS = T.byte_map((9, T.SPACE, *np.flatnonzero(BREAKS)), lower=True)
 UNKNOWN = "und"
+#: Bits of a pair's hash that are counted, and of the filter of frequent pairs: 16 MB for any corpus.
+PAIR_BITS, FILTER_BITS = 40, 27
 
 
 def _columns(longest: int) -> list[str]:
     return [f"w{i}" for i in range(1, longest + 1)]
 
 
-def _windows(longest: int):
+def _pairs(words: T.Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word with the next one, and whether both stand in one piece of text."""
+    hashes = T.run_hashes(words.hashes(), 2) >> np.uint64(64 - PAIR_BITS)
+    return hashes.view(np.int64), words.piece[1:] == words.piece[:-1]
+
+
+def _count_pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    hashes, joined = _pairs(T.Words(batch["text"], WORDS, BREAKS))
+    pairs, counts = np.unique(hashes[joined], return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+
+
+def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """A bitmap with a set bit for every pair of words that occurs ``least`` times or more.
+
+    Few other bits are set, up to tens of millions of frequent pairs; beyond that it
+    drops less, but never a frequent pair.
+    """
+    counts = texts.mapInArrow(T.each_piece(_count_pairs), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    # Spark numbers the bits of its bitmaps, and their buckets, from 1 on.
+    bit = F.shiftright("pair", PAIR_BITS - FILTER_BITS) + 1
+    frequent = counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+    found = frequent.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
+    bitmap = np.zeros((2 ** (FILTER_BITS - 15), 4096), np.uint8)
+    for bucket, bits in zip(found["bucket"].to_pylist(), found["bits"].to_pylist(), strict=True):
+        bitmap[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
+def _windows(longest: int, frequent):
     """Distinct padded windows of a batch with their counts."""
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         words = T.Words(batch["text"], WORDS, BREAKS)
         if not len(words):
             return None
+        pairs, joined = _pairs(words)
+        bits = pairs >> (PAIR_BITS - FILTER_BITS)
+        joined &= (frequent.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
         languages = batch["lang"].dictionary_encode()
         terms, codes = words.distinct()
         terms, pad, count = pa.concat_arrays([terms, pa.array([b""], terms.type)]), len(terms), len(words)
-        columns = [codes.astype(np.int64)]
+        columns, reaches = [codes.astype(np.int64)], np.ones(count, bool)
         for ahead in range(1, longest):
-            led = np.full(count, pad, np.int64)
-            same = np.flatnonzero(words.piece[ahead:] == words.piece[: count - ahead])
-            led[same] = codes[same + ahead]
+            # Word by word, as long as all pairs on the way are frequent.
+            reaches = reaches[: count - ahead] & joined[ahead - 1 :]
+            led, at = np.full(count, pad, np.int64), np.flatnonzero(reaches)
+            led[at] = codes[at + ahead]
             columns.append(led)
         key = languages.indices.to_numpy(zero_copy_only=False)[words.owners()].astype(np.int64)
         most = len(languages.dictionary)
@@ -67,15 +107,12 @@ def count_phrases(documents: DataFrame, longest: int = 3, least: int = 10) -> Da
     """
     names = _columns(longest)
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("string").alias("text"))
-    found = texts.mapInArrow(_windows(longest), f"lang string, {', '.join(f'{name} string' for name in names)}, n long")
-    # Batches have few windows twice: they are shuffled as they are, then summed.
-    windows = found.repartition("lang", *names).groupBy("lang", *names).agg(F.sum("n").alias("n"))
-    # A rare window matters to its prefixes only, so its last word is dropped before these are summed.
-    last = F.when(F.col("n") >= least, F.col(names[-1])).otherwise("")
+    shared = documents.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    windows = texts.mapInArrow(_windows(longest, shared), f"lang string, {', '.join(f'{name} string' for name in names)}, n long")
     sums = documents.sparkSession.sql(
         f"""SELECT lang, {', '.join(names)}, grouping_id() AS rolled, sum(n) AS n FROM {{windows}}
         GROUP BY lang, ROLLUP ({', '.join(names)}) HAVING sum(n) >= {int(least)} OR grouping_id() = {2**longest - 1}""",
-        windows=windows.withColumn(names[-1], last),
+        windows=windows,
     )
     length = F.lit(longest) - F.bit_count("rolled")
     kept = sums.select("lang", length.alias("words"), F.array_compact(F.array(*names)).alias("parts"), "n")
