@@ -5,10 +5,9 @@ piece of text ends. Only these longest windows are counted from the texts. Each
 shorter phrase is the prefix of some windows, so a ROLLUP over the window's columns
 sums up all its occurrences, and no text is gone through once for each length.
 
-Most windows of natural text occur once. A phrase is never more frequent than a pair of
-neighbouring words in it, so pairs are counted first, by their hash, and a window ends
-where a rare pair begins. What is left of the windows repeats a lot and is
-summed up before it is shuffled.
+Most phrases of natural text occur only a few times. A first pass therefore counts
+phrases by a short hash, and a window ends before it becomes such a rare phrase. What is
+left of the windows repeats a lot and is summed up before it is shuffled.
 """
 
 from __future__ import annotations
@@ -25,35 +24,39 @@ from feedlens.llm import text as T
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 WORDS = T.byte_map((9, T.SPACE, *np.flatnonzero(BREAKS)), lower=True)
 UNKNOWN = "und"
-#: Bits of a pair's hash that are counted, and of the filter of frequent pairs: 16 MB for any corpus.
-PAIR_BITS, FILTER_BITS = 40, 27
+#: Bits of a phrase's hash that are counted, and of the filter of frequent phrases: 16 MB for any corpus.
+HASH_BITS, FILTER_BITS = 40, 27
 
 
 def _columns(longest: int) -> list[str]:
     return [f"w{i}" for i in range(1, longest + 1)]
 
 
-def _pairs(words: T.Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word with the next one, and whether both stand in one piece of text."""
-    hashes = T.run_hashes(words.hashes(), 2) >> np.uint64(64 - PAIR_BITS)
-    return hashes.view(np.int64), words.piece[1:] == words.piece[:-1]
+def _runs(words: T.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``size`` words from each word on, and whether these stand in one piece of text."""
+    hashes = T.run_hashes(words.hashes(), size) >> np.uint64(64 - HASH_BITS)
+    return hashes.view(np.int64), words.piece[size - 1 :] == words.piece[: len(hashes)]
 
 
-def _count_pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
-    hashes, joined = _pairs(T.Words(batch["text"], WORDS, BREAKS))
-    pairs, counts = np.unique(hashes[joined], return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+def _count_runs(longest: int):
+    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = T.Words(batch["text"], WORDS, BREAKS)
+        runs = [hashes[joined] for hashes, joined in (_runs(words, size) for size in range(2, longest + 1))]
+        found, counts = np.unique(np.concatenate(runs), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["run", "n"])
+
+    return T.each_piece(make)
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with a set bit for every pair of words that occurs ``least`` times or more.
+def frequent_runs(texts: DataFrame, longest: int, least: int) -> np.ndarray:
+    """A bitmap with a set bit for every phrase of 2 to ``longest`` words that occurs ``least`` times or more.
 
-    Few other bits are set, up to tens of millions of frequent pairs; beyond that it
-    drops less, but never a frequent pair.
+    Few other bits are set, up to tens of millions of frequent phrases. With more of them,
+    windows are cut less, but never where a frequent phrase goes on.
     """
-    counts = texts.mapInArrow(T.each_piece(_count_pairs), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(_count_runs(longest), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
     # Spark numbers the bits of its bitmaps, and their buckets, from 1 on.
-    bit = F.shiftright("pair", PAIR_BITS - FILTER_BITS) + 1
+    bit = F.shiftright("run", HASH_BITS - FILTER_BITS) + 1
     frequent = counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
     found = frequent.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
     bitmap = np.zeros((2 ** (FILTER_BITS - 15), 4096), np.uint8)
@@ -69,16 +72,15 @@ def _windows(longest: int, frequent):
         words = T.Words(batch["text"], WORDS, BREAKS)
         if not len(words):
             return None
-        pairs, joined = _pairs(words)
-        bits = pairs >> (PAIR_BITS - FILTER_BITS)
-        joined &= (frequent.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
         languages = batch["lang"].dictionary_encode()
         terms, codes = words.distinct()
         terms, pad, count = pa.concat_arrays([terms, pa.array([b""], terms.type)]), len(terms), len(words)
         columns, reaches = [codes.astype(np.int64)], np.ones(count, bool)
         for ahead in range(1, longest):
-            # Word by word, as long as all pairs on the way are frequent.
-            reaches = reaches[: count - ahead] & joined[ahead - 1 :]
+            runs, joined = _runs(words, ahead + 1)
+            bits = runs >> (HASH_BITS - FILTER_BITS)
+            known = frequent.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1
+            reaches = reaches[: len(runs)] & joined & (known == 1)
             led, at = np.full(count, pad, np.int64), np.flatnonzero(reaches)
             led[at] = codes[at + ahead]
             columns.append(led)
@@ -95,7 +97,7 @@ def _windows(longest: int, frequent):
         leads = [terms.take(pa.array(column[first])).cast(pa.large_string()).cast(pa.string()) for column in columns]
         return pa.RecordBatch.from_arrays([lang, *leads, pa.array(counts)], ["lang", *_columns(longest), "n"])
 
-    return T.each_piece(make)
+    return T.each_piece(make, T.PIECE_BYTES // 2)
 
 
 def count_phrases(documents: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -107,7 +109,7 @@ def count_phrases(documents: DataFrame, longest: int = 3, least: int = 10) -> Da
     """
     names = _columns(longest)
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("string").alias("text"))
-    shared = documents.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    shared = documents.sparkSession.sparkContext.broadcast(frequent_runs(texts, longest, least))
     windows = texts.mapInArrow(_windows(longest, shared), f"lang string, {', '.join(f'{name} string' for name in names)}, n long")
     sums = documents.sparkSession.sql(
         f"""SELECT lang, {', '.join(names)}, grouping_id() AS rolled, sum(n) AS n FROM {{windows}}

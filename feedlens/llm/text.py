@@ -168,11 +168,13 @@ def signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(hashes).view(np.int64))
 
 
-def each_piece(make: Callable[[pa.RecordBatch], pa.RecordBatch | None]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def each_piece(
+    make: Callable[[pa.RecordBatch], pa.RecordBatch | None], max_bytes: int = PIECE_BYTES
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function for ``mapInArrow`` that applies ``make`` to batches of bounded text size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, max_bytes=max_bytes):
             made = make(piece)
             if made is not None and made.num_rows:
                 yield made
