@@ -84,7 +84,11 @@ def mix_sources(
     ensure_checkpoint_dir(spark)
     if not {"source", "doc_id", "text"} <= set(documents.columns):
         raise ValueError("documents need doc_id, text and source")
-    sized = documents.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    # The caller's columns travel under numbered names, which none of the names below can clash with.
+    numbered = {name: f"c{i}" for i, name in enumerate(documents.columns)}
+    source, doc_id, text = (F.col(numbered[name]) for name in ("source", "doc_id", "text"))
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    sized = documents.toDF(*numbered.values()).select("*", source.alias("source"), doc_id.alias("doc_id"), size.alias("size"))
     n_bits = max(0, math.ceil(math.log2(max(1, documents.count()) / ORDERED_TOGETHER)))
     draw = F.xxhash64(F.lit(seed), "doc_id")
     part = F.shiftrightunsigned(draw, 64 - n_bits) if n_bits else F.lit(0).cast("long")
@@ -113,7 +117,7 @@ def mix_sources(
         placed.withColumn("positions", due)
         .withColumn("taken", F.col("size") * F.size("positions"))
         .withColumn("positions", F.transform("positions", lambda at: due_moment(at / F.col("target"), F.col("_tilt"))))
-        .select(*documents.columns, *made)
+        .select(*[F.col(number).alias(name) for name, number in numbered.items()], *made)
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm import text as T
+from feedlens.llm.rows import add_columns
 
 GRAM = 4
 SLOTS = 1 << 18
@@ -121,23 +122,6 @@ def learn_languages(documents: DataFrame, grams_per_language: int = 20_000, leas
     return LanguageFilters.build({lang: kept.gram[kept.lang == lang].tolist() for lang in by_size.index})
 
 
-def _predict(filters):
-    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, model = batch["text"], filters.value
-        lettered = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
-        if model.languages:
-            shares = model.shares(texts)
-            best = shares.argmax(axis=1)
-            score = np.where(lettered, shares[np.arange(len(best)), best], 0.0)
-            names = pa.array(model.languages).take(pa.array(best))
-            lang = pc.if_else(pa.array(lettered), names, UNKNOWN)
-        else:
-            lang, score = pa.array([UNKNOWN] * len(texts)), np.zeros(len(texts))
-        return pa.RecordBatch.from_arrays([batch["row"], lang, pa.array(score)], ["row", "lang_pred", "score"])
-
-    return T.each_piece(make)
-
-
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """The documents with ``lang_pred`` and ``score``, the share of n-grams that the language knows.
 
@@ -145,12 +129,19 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     with score 0, as is every text if no language was learned. Rows are independent
     and all columns are kept; existing ones named like the results are replaced.
     """
-    names = [c for c in documents.columns if c not in ("lang_pred", "score")]
-    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col("text").cast("string").alias("text"))
     model = documents.sparkSession.sparkContext.broadcast(filters)
-    kind = packed.schema["row"].dataType.simpleString()
-    found = packed.mapInArrow(_predict(model), f"row {kind}, lang_pred string, score double")
-    return found.select(*[F.col(f"row.`{c}`") for c in names], "lang_pred", "score")
+
+    def find(texts: pa.Array) -> list[pa.Array]:
+        filters = model.value
+        if not filters.languages:
+            return [pa.array([UNKNOWN] * len(texts)), pa.array(np.zeros(len(texts)))]
+        lettered = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False)
+        shares = filters.shares(texts)
+        best = shares.argmax(axis=1)
+        score = np.where(lettered.to_numpy(zero_copy_only=False), shares[np.arange(len(best)), best], 0.0)
+        return [pc.if_else(lettered, pa.array(filters.languages).take(pa.array(best)), UNKNOWN), pa.array(score)]
+
+    return add_columns(documents, find, "lang_pred string, score double")
 
 
 def held_out(parts: int, part: int) -> Column:

@@ -14,9 +14,11 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types
 
 from feedlens.llm import repeats
 from feedlens.llm import text as T
+from feedlens.llm.rows import quoted
 
 
 def _windows(width: int):
@@ -70,17 +72,15 @@ def remove_repeated_lines(documents: DataFrame, width: int = 3) -> DataFrame:
     existing ones named like the two counts are replaced.
     """
     names = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
-    rest = F.struct(*[F.col(f"`{c}`") for c in names if c != "text"])
+    rest = F.struct(*[F.col(quoted(c)) for c in names if c != "text"])
     docs = documents.select(
         rest.alias("rest"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     )
     later = repeats.later_starts(docs.select("doc_id", "text").mapInArrow(_windows(width), repeats.OCCURRENCES))
     marked = docs.join(later.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")), "left")
-    kind = docs.schema["rest"].dataType.simpleString()
-    out = marked.select("rest", "text", "repeats").mapInArrow(
-        _remove(width), f"rest {kind}, text string, n_lines long, n_removed long"
-    )
-    return out.select(*[F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in names], "n_lines", "n_removed")
+    results = types.StructType([docs.schema["rest"], *types.StructType.fromDDL("text string, n_lines long, n_removed long")])
+    out = marked.select("rest", "text", "repeats").mapInArrow(_remove(width), results)
+    return out.select(*[F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in names], "n_lines", "n_removed")
 
 
 def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
