@@ -6,8 +6,8 @@ shorter phrase is the prefix of some windows, so a ROLLUP over the window's colu
 sums up all its occurrences, and no text is gone through once for each length.
 
 Most phrases of natural text occur only a few times. A first pass therefore counts
-phrases by a short hash, and a window ends before it becomes such a rare phrase. What is
-left of the windows repeats a lot and is summed up before it is shuffled.
+words and phrases by a short hash, and a window ends before it becomes such a rare phrase.
+What is left of the windows repeats a lot and is summed up before it is shuffled.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def _runs(words: T.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _count_runs(longest: int):
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = T.Words(batch["text"], WORDS, BREAKS)
-        runs = [hashes[joined] for hashes, joined in (_runs(words, size) for size in range(2, longest + 1))]
+        runs = [hashes[joined] for hashes, joined in (_runs(words, size) for size in range(1, longest + 1))]
         found, counts = np.unique(np.concatenate(runs), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["run", "n"])
 
@@ -49,12 +49,14 @@ def _count_runs(longest: int):
 
 
 def frequent_runs(texts: DataFrame, longest: int, least: int) -> np.ndarray:
-    """A bitmap with a set bit for every phrase of 2 to ``longest`` words that occurs ``least`` times or more.
+    """A bitmap with a set bit for every phrase of up to ``longest`` words that occurs ``least`` times or more.
 
     Few other bits are set, up to tens of millions of frequent phrases. With more of them,
     windows are cut less, but never where a frequent phrase goes on.
     """
-    counts = texts.mapInArrow(_count_runs(longest), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    # A batch has each phrase once and two batches share few, so nothing is summed before the shuffle.
+    found = texts.mapInArrow(_count_runs(longest), "run long, n long").repartition("run")
+    counts = found.groupBy("run").agg(F.sum("n").alias("n"))
     # Spark numbers the bits of its bitmaps, and their buckets, from 1 on.
     bit = F.shiftright("run", HASH_BITS - FILTER_BITS) + 1
     frequent = counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
@@ -75,8 +77,8 @@ def _windows(longest: int, frequent):
         languages = batch["lang"].dictionary_encode()
         terms, codes = words.distinct()
         terms, pad, count = pa.concat_arrays([terms, pa.array([b""], terms.type)]), len(terms), len(words)
-        columns, reaches = [codes.astype(np.int64)], np.ones(count, bool)
-        for ahead in range(1, longest):
+        columns, reaches = [], np.ones(count, bool)
+        for ahead in range(longest):
             runs, joined = _runs(words, ahead + 1)
             bits = runs >> (HASH_BITS - FILTER_BITS)
             known = frequent.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1
