@@ -82,9 +82,9 @@ def test_nearest_examples_equal_a_plain_search(spark):
 
 
 def test_blocks_without_near_examples_are_left_out(monkeypatch):
-    """Texts of four languages with no word in common: each looks into its own blocks."""
+    """Texts of four languages, each with a common word of its own: each looks into its own blocks."""
     rng = np.random.default_rng(2)
-    texts = [" ".join(f"{c}{x}" for x in "".join(rng.choice(list("pqrstuv"), 12))) for c in "abcd" for _ in range(128)]
+    texts = [f"{c} " * 5 + " ".join(f"{c}{x}" for x in "".join(rng.choice(list("pqrstuv"), 12))) for c in "abcd" for _ in range(128)]
     monkeypatch.setattr(toxicity, "TEXTS", 1)
     found = toxicity._vectors(pa.array(texts), np.unique(toxicity._terms(pa.array(texts))[0]))
     size = len(np.unique(found[1]))
