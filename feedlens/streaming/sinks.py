@@ -124,6 +124,13 @@ def read_batch_counts(spark: SparkSession, path: str, value: str, schema) -> Dat
     return once.groupBy(*key).agg(F.sum(value).alias(value)).select(*schema.names)
 
 
+def read_batch_rows(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows that :func:`start_batch_counts` has written, those of a batch written again included."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = _read_tagged(spark, path, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows.drop(BATCH_COL)
+
+
 def read_keyed_updates(
     spark: SparkSession, path: str, key: Sequence[str], schema=None
 ) -> DataFrame:

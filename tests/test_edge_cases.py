@@ -168,7 +168,7 @@ def _record(seq, status_id, ms, author_id=7):
 
 
 def test_redelivery_chain_within_the_hour_is_dropped(spark):
-    from feedlens.streaming.stateful import stream_dedup_statuses
+    from feedlens.streaming.arrivals import stream_dedup_statuses
 
     minute = 60_000
     t0 = 1_772_400_000_000
@@ -187,7 +187,7 @@ def test_redelivery_chain_within_the_hour_is_dropped(spark):
 
 
 def test_arrival_sessions_split_at_exactly_the_gap(spark):
-    from feedlens.streaming.stateful import stream_author_sessions
+    from feedlens.streaming.arrivals import stream_author_sessions
 
     minute = 60_000
     t0 = 1_772_400_000_000
@@ -209,6 +209,52 @@ def test_arrival_sessions_split_at_exactly_the_gap(spark):
     ]
 
 
+def _landed_one_by_one(spark, records):
+    """A landing folder with one file for each record, to be read in this order."""
+    folder = _land_feed(spark, records[:1], "status_feed-0.parquet")
+    for i, record in enumerate(records[1:], 1):
+        one = _land_feed(spark, [record], "status_feed-0.parquet")
+        path = os.path.join(folder, f"status_feed-{i}.parquet")
+        os.link(os.path.join(one, "status_feed-0.parquet"), path)
+        os.utime(path, (2e9 + i, 2e9 + i))
+    os.utime(os.path.join(folder, "status_feed-0.parquet"), (2e9, 2e9))
+    return folder
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [0, 3, 2, 1, 1], [3, 2, 1, 0, 3]])
+def test_files_may_land_in_any_order(spark, order):
+    from feedlens.streaming.arrivals import stream_author_sessions, stream_dedup_statuses
+
+    minute, t0 = 60_000, 1_772_400_000_000
+    # Made-up deliveries of one status at 0, 50, 70 and 135 minutes.
+    rows = [_record(i, 10, t0 + at * minute) for i, at in enumerate((0, 50, 70, 135))]
+    folder = _landed_one_by_one(spark, [rows[i] for i in order])
+    got = stream_dedup_statuses(spark, folder, max_files_per_trigger=1)
+    assert sorted(tuple(r) for r in got.collect()) == [(0, 10, t0, "text 0"), (3, 10, t0 + 135 * minute, "text 3")]
+    got = stream_author_sessions(spark, folder, max_files_per_trigger=1)
+    assert sorted((r.session_start_ms - t0) // minute * 10 + r.n_rows for r in got.collect()) == [1, 502, 1351]
+
+
+def test_monitor_log_keeps_any_text_and_resumes(spark):
+    from feedlens.streaming.monitor_log import read_monitor_log, start_monitor_log
+
+    # Made-up texts with newlines, the log's own marks, blanks and other cases of the keyword.
+    texts = [" Hot\n\nHot \n", "Hot\x1e", "\x1b1Hot\x1b0\x1b", "hot", None, "", "Hot", "Hot\r\n", "\x1e\x1eHot"]
+    rows = [(*_record(i, i, 1_772_400_000_000)[:4], text, *_record(i, i, 0)[5:]) for i, text in enumerate(texts)]
+    folder = _land_feed(spark, rows[:3], "status_feed-0.parquet")
+    paths = (folder, os.path.join(folder, "_log"), os.path.join(folder, "_checkpoint"))
+    assert read_monitor_log(spark, paths[1]).count() == 0
+    for some in (rows[3:6], rows[6:]):
+        monitor = start_monitor_log(spark, *paths, keyword="Hot")
+        monitor.processAllAvailable()
+        new = _land_feed(spark, some, "new.parquet")
+        os.link(os.path.join(new, "new.parquet"), os.path.join(folder, f"status_feed-{some[0][0]}.parquet"))
+        monitor.processAllAvailable()
+        monitor.stop()
+    got = sorted(r.entry for r in read_monitor_log(spark, paths[1]).collect())
+    assert got == sorted(t + "\n\n" for t in texts if t and "Hot" in t)
+
+
 @pytest.mark.parametrize("master,allowed", [("local[4]", True), ("spark://host:7077", False), ("yarn", False)])
 def test_a_cluster_needs_a_shared_checkpoint_folder(master, allowed):
     """Stand-in sessions, made up for the test, with the settings that matter."""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.sources.tables import read_table
-from feedlens.streaming import deletes, ingest, jobs, stateful
+from feedlens.streaming import arrivals, deletes, ingest, jobs
 from tests.conftest import assert_same_rows, rows_of_spark
 
 CASES = [
@@ -26,8 +26,8 @@ CASES = [
     (jobs, "stream_follower_max", jobs.STREAM_FOLLOWER_MAX_SQL),
     (jobs, "stream_late_arrival_monitor", jobs.STREAM_LATE_ARRIVAL_MONITOR_SQL),
     (jobs, "stream_source_app_counts", jobs.STREAM_SOURCE_APP_COUNTS_SQL),
-    (stateful, "stream_dedup_statuses", stateful.STREAM_DEDUP_STATUSES_SQL),
-    (stateful, "stream_author_sessions", stateful.STREAM_AUTHOR_SESSIONS_SQL),
+    (arrivals, "stream_dedup_statuses", arrivals.STREAM_DEDUP_STATUSES_SQL),
+    (arrivals, "stream_author_sessions", arrivals.STREAM_AUTHOR_SESSIONS_SQL),
     (ingest, "stream_ingest", ingest.STREAM_INGEST_SQL),
     (deletes, "stream_apply_deletes", deletes.STREAM_APPLY_DELETES_SQL),
 ]
@@ -49,8 +49,6 @@ def folder_tables(spark, data_dir):
 
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
 def test_tables_stored_as_folders_are_streamed(spark, duck, folder_tables, module, name, sql):
-    if module is stateful:
-        pytest.skip("stateful jobs expect records in order of arrival")
     assert_same_rows(getattr(module, name)(spark, folder_tables), duck, sql)
 
 
@@ -84,8 +82,8 @@ def _land(spark, landed, folder, table, i):
         (jobs, "stream_language_counts"),
         (jobs, "stream_keyword_minute_counts"),
         (jobs, "stream_hashtag_trends"),
-        (stateful, "stream_dedup_statuses"),
-        (stateful, "stream_author_sessions"),
+        (arrivals, "stream_dedup_statuses"),
+        (arrivals, "stream_author_sessions"),
         (deletes, "stream_apply_deletes"),
     ],
 )
