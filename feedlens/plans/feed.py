@@ -8,14 +8,14 @@ more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.context import ensure_checkpoint_dir, scratch_path
+from feedlens.context import scratch_path
 from feedlens.functions.text import contains_ci
 from feedlens.functions.time import epoch_millis
 from feedlens.operators.flatten import flatten_status as flatten
-from feedlens.operators.hashtags import explode_tags
+from feedlens.operators.hashtags import explode_tags, lowered_tags
 from feedlens.operators.joins import match_terms
 from feedlens.operators.ranking import top_k_per_group, top_n
 from feedlens.operators.sessions import sessionize
@@ -275,21 +275,39 @@ def approx_follower_quantiles(
     )
 
 
-def approx_top_hashtags(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Hashtags carried by at least ``min_share`` of statuses, with their counts.
+def approx_top_hashtags(spark: SparkSession, data_dir: str, min_share: float = 0.01, tracked: int = 100_000) -> DataFrame:
+    """Hashtags carried by at least ``min_share`` of statuses, with estimated counts.
 
-    Counting is a partial (map-side) aggregation whose state Spark spills, so
-    no task holds more than its own slice of the distinct tags; the status
-    total is a single scalar.
+    Each task sums up its tags in a sketch of at most ``tracked`` entries, and the sketches
+    are merged, so memory doesn't grow with the number of tags. An estimate is off by no
+    more than about 4 / ``tracked`` of all tags; tags a little below ``min_share`` may show up.
     """
-    ensure_checkpoint_dir(spark)
-    # Counted and exploded below: de-duplicated once and written.
-    st = statuses(spark, data_dir).select("status_id", "hashtags").checkpoint()
-    total = st.count()
-    counts = explode_tags(st).groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
-    return counts.filter(F.col("n") >= F.lit(min_share * total)).select(
-        "hashtag", F.col("n").cast("double").alias("n_posts_est")
+    tags = statuses(spark, data_dir).select(F.posexplode_outer(lowered_tags("hashtags")).alias("place", "hashtag"))
+    found = tags.agg(
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_statuses"),
+        F.expr(f"approx_top_k(hashtag, {int(tracked) // 10}, {int(tracked)}) FILTER (WHERE hashtag IS NOT NULL)").alias("top"),
     )
+    each = found.select("n_statuses", F.inline("top").alias("hashtag", "n"))
+    return each.where(F.col("n") >= F.lit(0.95 * min_share) * F.col("n_statuses")).select("hashtag", F.col("n").cast("double").alias("n_posts_est"))
+
+
+def hashtag_bursts(spark: SparkSession, data_dir: str, min_posts: int = 5, factor: float = 3) -> DataFrame:
+    """Hours in which a hashtag was used more than ``factor`` times as much as in a mean hour of the day before.
+
+    Hours are UTC hours of posting with ``min_posts`` statuses or more. Counts per hour are
+    dealt to slices of a week, the last day of each also to the next one as its day
+    before, so that a tag in use for years is spread over many tasks.
+    """
+    hour = F.floor(F.unix_micros("created_at") / F.lit(HOUR_US))
+    tags = explode_tags(statuses(spark, data_dir).select(hour.alias("h"), "hashtags"), "h")
+    counts = tags.groupBy("hashtag", "h").agg(F.count(F.lit(1)).alias("n_posts"))
+    week = lambda h: F.floor(h / F.lit(7 * 24))
+    dealt = counts.withColumn("slice", F.explode(F.array_distinct(F.array(week(F.col("h")), week(F.col("h") + 24)))))
+    before = Window.partitionBy("hashtag", "slice").orderBy("h").rangeBetween(-24, -1)
+    summed = dealt.withColumn("n_day_before", F.coalesce(F.sum("n_posts").over(before), F.lit(0)))
+    own = summed.where((F.col("slice") == week(F.col("h"))) & (F.col("n_posts") >= min_posts))
+    bursts = own.where(24 * F.col("n_posts") > factor * F.col("n_day_before"))
+    return bursts.select("hashtag", F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "n_posts", "n_day_before")
 
 
 # Reference SQL (DuckDB dialect) for the jobs above with default parameters.
@@ -400,6 +418,16 @@ SELECT hour, CAST(rank AS INT) AS rank, hashtag, n_posts FROM (
 WHERE rank <= 10
 """
 
+HASHTAG_BURSTS_SQL = _TAGS + """
+, c AS (SELECT hashtag, date_trunc('hour', created_at AT TIME ZONE 'UTC') AS hour, count(*) AS n_posts FROM t GROUP BY ALL),
+b AS (
+  SELECT *, coalesce(sum(n_posts) OVER (PARTITION BY hashtag ORDER BY hour
+    RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0)::BIGINT AS n_day_before
+  FROM c
+)
+SELECT hashtag, hour, n_posts, n_day_before FROM b WHERE n_posts >= 5 AND 24 * n_posts > 3 * n_day_before
+"""
+
 RETWEET_COUNTS_SQL = _FIRST + """
 SELECT retweeted_status_id AS status_id, count(*) AS n_retweets,
        count(DISTINCT author.id) AS n_retweeters

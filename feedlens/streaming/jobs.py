@@ -31,6 +31,7 @@ from feedlens.streaming.sinks import (
     DRAIN,
     finish,
     read_batch_counts,
+    read_batch_rows,
     read_keyed_updates,
     start_append,
     start_batch_counts,
@@ -227,6 +228,30 @@ def stream_hashtag_trends(
     return ranked.select("window_start", "rank", "hashtag", "n")
 
 
+def hashtag_first_arrivals(df: DataFrame) -> DataFrame:
+    """(hashtag, first_seen_ms): the first arrival of each lower-cased tag."""
+    tags = df.select("received_ms", F.explode(lowered_tags("hashtags")).alias("hashtag"))
+    return tags.groupBy("hashtag").agg(F.min("received_ms").alias("first_seen_ms"))
+
+
+def stream_hashtag_first_seen(
+    spark: SparkSession, data_dir: str,
+    source=None, output=None, checkpoint=None, trigger=DRAIN, wait: bool = True, max_files_per_trigger: int | None = None,
+):
+    """First arrival of every hashtag in the landed feed, in whatever order its files land.
+
+    The sink holds each micro-batch's first arrivals; the smallest one of a tag counts.
+    """
+    out, ckpt = _paths(spark, "hashtag_first_seen", output, checkpoint)
+    stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
+    query = start_batch_counts(stream, hashtag_first_arrivals, out, ckpt, trigger)
+    if not wait:
+        return query
+    finish(query, trigger)
+    rows = read_batch_rows(spark, out, "hashtag string, first_seen_ms long")
+    return rows.groupBy("hashtag").agg(F.min("first_seen_ms").alias("first_seen_ms"))
+
+
 def watch_term_counts(df: DataFrame, terms: DataFrame) -> DataFrame:
     """Matching records per watched term, counted from the moment it was added."""
     t = terms.select(
@@ -378,3 +403,8 @@ GROUP BY window_start
 """
 
 STREAM_SOURCE_APP_COUNTS_SQL = "SELECT source, count(*) AS n FROM status_feed GROUP BY source"
+
+STREAM_HASHTAG_FIRST_SEEN_SQL = """
+SELECT lower(replace(h, 'İ', 'i' || chr(775))) AS hashtag, min(received_ms) AS first_seen_ms
+FROM (SELECT received_ms, unnest(hashtags) AS h FROM status_feed) WHERE h IS NOT NULL GROUP BY 1
+"""

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from feedlens.plans import feed, notices
+from feedlens.plans import coverage, feed, notices, summary
 from tests.conftest import assert_same_rows, rows_of_spark
 
 CASES = [
@@ -22,6 +22,10 @@ CASES = [
     (feed, "feed_record_quarantine", feed.FEED_RECORD_QUARANTINE_SQL),
     (feed, "hashtag_counts", feed.HASHTAG_COUNTS_SQL),
     (feed, "hashtag_hourly_trends", feed.HASHTAG_HOURLY_TRENDS_SQL),
+    (feed, "hashtag_bursts", feed.HASHTAG_BURSTS_SQL),
+    (coverage, "feed_outages", coverage.FEED_OUTAGES_SQL),
+    (coverage, "missing_statuses", coverage.MISSING_STATUSES_SQL),
+    (summary, "daily_feed_summary", summary.DAILY_FEED_SUMMARY_SQL),
     (feed, "retweet_counts", feed.RETWEET_COUNTS_SQL),
     (feed, "source_app_counts", feed.SOURCE_APP_COUNTS_SQL),
     (feed, "top_authors_per_language", feed.TOP_AUTHORS_PER_LANGUAGE_SQL),

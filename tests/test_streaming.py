@@ -23,6 +23,7 @@ CASES = [
     (jobs, "stream_keyword_alerts", jobs.STREAM_KEYWORD_ALERTS_SQL),
     (jobs, "stream_hashtag_trends", jobs.STREAM_HASHTAG_TRENDS_SQL),
     (jobs, "stream_watch_term_counts", jobs.STREAM_WATCH_TERM_COUNTS_SQL),
+    (jobs, "stream_hashtag_first_seen", jobs.STREAM_HASHTAG_FIRST_SEEN_SQL),
     (jobs, "stream_follower_max", jobs.STREAM_FOLLOWER_MAX_SQL),
     (jobs, "stream_late_arrival_monitor", jobs.STREAM_LATE_ARRIVAL_MONITOR_SQL),
     (jobs, "stream_source_app_counts", jobs.STREAM_SOURCE_APP_COUNTS_SQL),
