@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, data_dir) and returns a DataFrame; its result is
 written as Parquet and read again as the next stage's ``docs``. All but the last
 return the columns of ``docs``. Run it with ``run(spark, data_dir)``.
+
+``doc_id`` names a document: rows that share one are kept or dropped together. Null and
+empty texts go with the first stage, as they are in no language.
 """
 
 from __future__ import annotations
