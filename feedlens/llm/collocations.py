@@ -12,6 +12,9 @@ What is left of the windows repeats a lot and is summed up before it is shuffled
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,8 +27,10 @@ from feedlens.llm import text as T
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 WORDS = T.byte_map((9, T.SPACE, *np.flatnonzero(BREAKS)), lower=True)
 UNKNOWN = "und"
-#: Bits of a phrase's hash that are counted, and of the filter of frequent phrases: 16 MB for any corpus.
-HASH_BITS, FILTER_BITS = 40, 27
+#: Phrases are counted by a hash: its first bits name a bucket, the others a slot in it.
+BUCKET_BITS, SLOT_BITS = 12, 24
+#: Bits for each bucket in the filter of frequent phrases, which takes 16 MB for any corpus.
+FILTER_BITS = 15
 
 
 def _columns(longest: int) -> list[str]:
@@ -34,18 +39,53 @@ def _columns(longest: int) -> list[str]:
 
 def _runs(words: T.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the ``size`` words from each word on, and whether these stand in one piece of text."""
-    hashes = T.run_hashes(words.hashes(), size) >> np.uint64(64 - HASH_BITS)
+    hashes = T.run_hashes(words.hashes(), size) >> np.uint64(64 - BUCKET_BITS - SLOT_BITS)
     return hashes.view(np.int64), words.piece[size - 1 :] == words.piece[: len(hashes)]
 
 
-def _count_runs(longest: int):
+def _count_runs(longest: int, least: int):
+    """One row per bucket and batch, with its slots and their counts; none needs to pass ``least``."""
+
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = T.Words(batch["text"], WORDS, BREAKS)
         runs = [hashes[joined] for hashes, joined in (_runs(words, size) for size in range(1, longest + 1))]
         found, counts = np.unique(np.concatenate(runs), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["run", "n"])
+        buckets, first = np.unique(found >> SLOT_BITS, return_index=True)
+        first = np.append(first, len(found)).astype(np.int32)
+        slots, counts = (found & ((1 << SLOT_BITS) - 1)).astype(np.int32), np.minimum(counts, least).astype(np.int32)
+        packed = [pa.Array.from_buffers(pa.binary(), len(buckets), [None, pa.py_buffer(first * 4), pa.py_buffer(x)]) for x in (slots, counts)]
+        return pa.RecordBatch.from_arrays([pa.array(buckets), *packed], ["bucket", "slots", "counts"])
+
+    return T.each_piece(make, T.PIECE_BYTES // 2)
+
+
+def _frequent(least: int):
+    """The filter's bits of each bucket, from rows that are sorted by bucket."""
+
+    def bits(slots: np.ndarray, counts: np.ndarray) -> bytes:
+        frequent = np.zeros(1 << FILTER_BITS, bool)
+        frequent[slots[counts >= least] >> (SLOT_BITS - FILTER_BITS)] = True
+        return np.packbits(frequent, bitorder="little").tobytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = lambda: pa.RecordBatch.from_pydict({"bucket": [bucket], "bits": [bits(slots, counts)]})
+        bucket, slots, counts = None, np.zeros(0, np.int32), np.zeros(0, np.int64)
+        for batch in filter(len, batches):
+            buckets = batch["bucket"].to_numpy()
+            borders = np.flatnonzero(np.concatenate(([True], buckets[1:] != buckets[:-1], [True])))
+            for start, end in pairwise(borders.tolist()):
+                if buckets[start] != bucket:
+                    if bucket is not None:
+                        yield row()
+                    bucket, slots, counts = int(buckets[start]), slots[:0], counts[:0]
+                more = [np.frombuffer(b"".join(batch[name].slice(start, end - start).to_pylist()), np.int32) for name in ("slots", "counts")]
+                # No more than 2^SLOT_BITS sums are kept, however many rows a bucket has.
+                slots, places = np.unique(np.concatenate((slots, more[0])), return_inverse=True)
+                counts = np.bincount(places, np.concatenate((counts, more[1]))).astype(np.int64)
+        if bucket is not None:
+            yield row()
 
-    return T.each_piece(make)
+    return run
 
 
 def frequent_runs(texts: DataFrame, longest: int, least: int) -> np.ndarray:
@@ -54,16 +94,12 @@ def frequent_runs(texts: DataFrame, longest: int, least: int) -> np.ndarray:
     Few other bits are set, up to tens of millions of frequent phrases. With more of them,
     windows are cut less, but never where a frequent phrase goes on.
     """
-    # A batch has each phrase once and two batches share few, so nothing is summed before the shuffle.
-    found = texts.mapInArrow(_count_runs(longest), "run long, n long").repartition("run")
-    counts = found.groupBy("run").agg(F.sum("n").alias("n"))
-    # Spark numbers the bits of its bitmaps, and their buckets, from 1 on.
-    bit = F.shiftright("run", HASH_BITS - FILTER_BITS) + 1
-    frequent = counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-    found = frequent.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
-    bitmap = np.zeros((2 ** (FILTER_BITS - 15), 4096), np.uint8)
+    counts = texts.mapInArrow(_count_runs(longest, least), "bucket long, slots binary, counts binary")
+    together = counts.repartition("bucket").sortWithinPartitions("bucket")
+    bitmap = np.zeros((1 << BUCKET_BITS, (1 << FILTER_BITS) // 8), np.uint8)
+    found = together.mapInArrow(_frequent(least), "bucket long, bits binary").toArrow()
     for bucket, bits in zip(found["bucket"].to_pylist(), found["bits"].to_pylist(), strict=True):
-        bitmap[bucket - 1] = np.frombuffer(bits, np.uint8)
+        bitmap[bucket] = np.frombuffer(bits, np.uint8)
     return bitmap.ravel()
 
 
@@ -80,7 +116,7 @@ def _windows(longest: int, frequent):
         columns, reaches = [], np.ones(count, bool)
         for ahead in range(longest):
             runs, joined = _runs(words, ahead + 1)
-            bits = runs >> (HASH_BITS - FILTER_BITS)
+            bits = runs >> (SLOT_BITS - FILTER_BITS)
             known = frequent.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1
             reaches = reaches[: len(runs)] & joined & (known == 1)
             led, at = np.full(count, pad, np.int64), np.flatnonzero(reaches)
