@@ -152,7 +152,7 @@ def count_phrases(documents: DataFrame, longest: int = 3, least: int = 10) -> Da
     sums = documents.sparkSession.sql(
         f"""SELECT lang, {', '.join(names)}, grouping_id() AS rolled, sum(n) AS n FROM {{windows}}
         GROUP BY lang, ROLLUP ({', '.join(names)}) HAVING sum(n) >= {int(least)} OR grouping_id() = {2**longest - 1}""",
-        windows=windows,
+        windows=windows.groupBy("lang", *names).agg(F.sum("n").alias("n")),
     )
     length = F.lit(longest) - F.bit_count("rolled")
     kept = sums.select("lang", length.alias("words"), F.array_compact(F.array(*names)).alias("parts"), "n")
@@ -170,7 +170,7 @@ def score_phrases(phrases: DataFrame) -> DataFrame:
     """
     exact = lambda name: F.col(name).cast("decimal(15,0)")
     longer = phrases.where("words > 1").withColumn("parts", F.split("phrase", " "))
-    cuts = longer.select("lang", "phrase", "words", F.col("n").alias("a"), "parts", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("cut"))
+    cuts = longer.select("lang", "words", F.col("n").alias("a"), "parts", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("cut"))
     side = lambda start, n: F.array_join(F.slice("parts", start, n), " ")
     cuts = cuts.select("*", side(F.lit(1), F.col("cut")).alias("left"), side(F.col("cut") + 1, F.col("words") - F.col("cut")).alias("right")).drop("parts")
     known = phrases.where("words > 0")
@@ -178,7 +178,7 @@ def score_phrases(phrases: DataFrame) -> DataFrame:
         cuts = cuts.join(known.select("lang", F.col("phrase").alias(part), F.col("n").alias(count)), ["lang", part])
     scored = cuts.select("*", exact("a").alias("x"), (exact("l") * exact("r")).alias("y")).withColumn("score", F.expr("(1000000 * x * x) div y"))
     lowest = F.min(F.struct("score", "cut", "l", "r")).alias("best")
-    return scored.groupBy("lang", "phrase", "words", "a").agg(lowest).select("lang", "phrase", "words", "a", "best.l", "best.r", "best.score")
+    return scored.groupBy("lang", F.concat_ws(" ", "left", "right").alias("phrase"), "words", "a").agg(lowest).select("lang", "phrase", "words", "a", "best.l", "best.r", "best.score")
 
 
 def drop_parts(phrases: DataFrame, percent: int = 50) -> DataFrame:
