@@ -161,15 +161,15 @@ def count_phrases(documents: DataFrame, longest: int = 3, least: int = 10) -> Da
     return kept.select("lang", F.array_join("parts", " ").alias("phrase"), "words", "n")
 
 
-def score_phrases(phrases: DataFrame) -> DataFrame:
-    """(lang, phrase, words, a, l, r, score) of phrases of two words or more.
+def score_phrases(candidates: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(lang, phrase, words, a, l, r, score) of the ``candidates``, which have two words or more.
 
-    ``phrases`` are those of :func:`count_phrases`. A phrase that occurs a times is cut in
+    ``phrases`` has the counts of all their parts, as of :func:`count_phrases`. A phrase that occurs a times is cut in
     two parts that occur l and r times; its score is floor(1000000 * a * a / (l * r)) at the
     cut where that is lowest, the first of equal ones.
     """
     exact = lambda name: F.col(name).cast("decimal(15,0)")
-    longer = phrases.where("words > 1").withColumn("parts", F.split("phrase", " "))
+    longer = candidates.withColumn("parts", F.split("phrase", " "))
     cuts = longer.select("lang", "words", F.col("n").alias("a"), "parts", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("cut"))
     side = lambda start, n: F.array_join(F.slice("parts", start, n), " ")
     cuts = cuts.select("*", side(F.lit(1), F.col("cut")).alias("left"), side(F.col("cut") + 1, F.col("words") - F.col("cut")).alias("right")).drop("parts")
@@ -190,9 +190,9 @@ def drop_parts(phrases: DataFrame, percent: int = 50) -> DataFrame:
     parts = F.split("phrase", " ")
     starts = lambda size: F.transform(F.sequence(F.lit(1), F.col("words") - size + 1), lambda at: F.array_join(F.slice(parts, at, size), " "))
     inner = F.flatten(F.transform(F.sequence(F.lit(2), F.col("words") - 1), starts))
-    holders = phrases.where("words > 2").select("lang", F.explode(inner).alias("phrase"), "a")
-    most = holders.groupBy("lang", "phrase").agg(F.max("a").alias("within"))
-    kept = phrases.join(most, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("within") < percent * F.col("a"), F.lit(True)))
+    holders = phrases.where("words > 2").select("lang", F.explode(inner).alias("phrase"), "n")
+    most = holders.groupBy("lang", "phrase").agg(F.max("n").alias("within"))
+    kept = phrases.join(most, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("within") < percent * F.col("n"), F.lit(True)))
     return kept.select(*phrases.columns)
 
 
@@ -207,7 +207,8 @@ def find_collocations(documents: DataFrame, longest: int = 3, least: int = 10, t
     count_phrases(documents, longest, least).write.parquet(folder)
     phrases = spark.read.parquet(folder)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = drop_parts(score_phrases(phrases)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    candidates = drop_parts(phrases.where("words > 1"))
+    ranked = score_phrases(candidates, phrases).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = phrases.where("words = 0").select("lang", "n")
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 

@@ -56,7 +56,8 @@ def test_collocations_equal_brute_force(spark, longest):
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 3_000_000_007, 4_000_000_000_003, 5_000_000_019
     rows = [("en", "", 0, 10**14), ("en", "u", 1, left), ("en", "v", 1, right), ("en", "u v", 2, a)]
-    found = score_phrases(spark.createDataFrame(rows, "lang string, phrase string, words int, n long")).first()
+    phrases = spark.createDataFrame(rows, "lang string, phrase string, words int, n long")
+    found = score_phrases(phrases.where("words = 2"), phrases).first()
     assert found.score == 10**6 * a * a // (left * right) and (found.l, found.r) == (left, right)
 
 
