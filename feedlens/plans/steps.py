@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedlens.context import scratch_path
 from feedlens.functions import (
@@ -38,35 +37,15 @@ from feedlens.plans.posts import DEFAULT_AS_OF_MS, resolved_posts
 from feedlens.plans.store import fresh_namespace
 from feedlens.schemas import STATUS_FEED
 from feedlens.sources.catalog import create_namespace as make_namespace
-from feedlens.sources.catalog import create_posts_table, drop_table as drop
-from feedlens.sources.catalog import namespace_exists, table_exists
+from feedlens.sources.catalog import create_posts_table
 from feedlens.sources.store import keyed_upsert
 from feedlens.sources.tables import read_table
 from feedlens.streaming.sinks import DRAIN, drain, start_append
 from feedlens.streaming.sources import feed_stream
 
-_EXISTS = T.StructType(
-    [
-        T.StructField("run", T.IntegerType()),
-        T.StructField("existed_before", T.BooleanType()),
-        T.StructField("exists_after", T.BooleanType()),
-    ]
-)
-
 # --- catalog -----------------------------------------------------------------
 
 
-def create_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a fresh namespace twice; whether it existed before and after each run."""
-    ns, location = fresh_namespace(spark)
-    runs = []
-    for run in (1, 2):
-        before = namespace_exists(spark, ns)
-        make_namespace(spark, ns, location)
-        runs.append((run, before, namespace_exists(spark, ns)))
-    return spark.createDataFrame(runs, _EXISTS)
-
-
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the post table, load the stored rows, create it again; its rows."""
     ns, location = fresh_namespace(spark)
@@ -78,17 +57,6 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
-def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the post table and drop it; whether it existed before and after."""
-    ns, location = fresh_namespace(spark)
-    make_namespace(spark, ns, location)
-    table = f"{ns}.tweet"
-    create_posts_table(spark, table)
-    before = table_exists(spark, table)
-    drop(spark, table)
-    return spark.createDataFrame([(1, before, table_exists(spark, table))], _EXISTS)
-
-
 # --- projections, filters and expressions --------------------------------------
 
 
@@ -253,11 +221,14 @@ def micro_batches(spark: SparkSession, data_dir: str, interval: str = "1 second"
 
 
 def per_batch_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A batch transform and write applied to every micro-batch (``foreachBatch``)."""
+    """A batch transform and write applied to every micro-batch (``foreachBatch``).
+
+    Each micro-batch has a folder of its own, which it writes anew when it is tried again after a failure.
+    """
     base = scratch_path(spark, "per_batch")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("seq", "text", F.lit(batch_id).alias("batch_id")).write.mode("append").parquet(f"{base}/out")
+        batch.select("seq", "text").write.mode("overwrite").parquet(f"{base}/out/batch_id={batch_id}")
 
     query = (
         feed_stream(spark, data_dir)

@@ -36,6 +36,7 @@ from feedlens.streaming.sinks import (
     start_append,
     start_batch_counts,
     start_keyed_updates,
+    start_threshold_alerts,
 )
 from feedlens.streaming.sources import feed_stream, notice_stream
 
@@ -193,13 +194,17 @@ def stream_keyword_alerts(
 ):
     """An alert per five-minute window in which the keyword reaches the threshold.
 
-    With ``wait=False`` the sink gathers the counts of all windows; the threshold
-    applies to their sums (:func:`~feedlens.streaming.sinks.read_batch_counts`).
+    Alerts are written as soon as a window has reached it, to ``alerts`` in the output
+    folder; later mentions write the window again with its new count.
     """
     stream = feed_stream(spark, source or data_dir, max_files_per_trigger=max_files_per_trigger)
     count = partial(keyword_window_counts, keyword=keyword)
-    counts = _run_counts(spark, stream, count, "n", "keyword_alerts", output, checkpoint, trigger, wait)
-    return counts.filter(F.col("n") >= F.lit(int(threshold))) if wait else counts
+    out, ckpt = _paths(spark, "keyword_alerts", output, checkpoint)
+    query = start_threshold_alerts(stream, count, "n", threshold, out, ckpt, trigger)
+    if not wait:
+        return query
+    finish(query, trigger)
+    return read_keyed_updates(spark, f"{out}/alerts", ["window_start"], schema=count(stream).schema)
 
 
 def hashtag_window_counts(df: DataFrame) -> DataFrame:

@@ -101,6 +101,28 @@ def start_batch_counts(
     )
 
 
+def start_threshold_alerts(
+    df: DataFrame, count: Callable[[DataFrame], DataFrame], value: str, threshold: int, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append an alert whenever a group's sum of ``value`` over all micro-batches has reached the threshold.
+
+    ``path`` gets two tables: ``counts`` of each micro-batch, and ``alerts`` with the
+    sums so far of those groups that the micro-batch has changed; the latest one of a
+    group is valid (:func:`read_keyed_updates`).
+    """
+    schema = count(df).schema
+    key = [c for c in schema.names if c != value]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _append_batch(f"{path}/counts")(count(batch), batch_id)
+        changed = _read_tagged(spark, f"{path}/counts", schema).where(F.col(BATCH_COL) == batch_id).select(*key).distinct()
+        sums = read_batch_counts(spark, f"{path}/counts", value, schema).join(changed, key, "left_semi")
+        _append_batch(f"{path}/alerts")(sums.where(F.col(value) >= F.lit(int(threshold))), batch_id)
+
+    return df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
+
+
 def _read_tagged(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """Rows with their batch id; None if no micro-batch has written any."""
     tagged = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])

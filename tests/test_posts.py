@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from feedlens.plans import posts
+from feedlens.plans import posts, steps
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -67,3 +67,14 @@ def test_keyword_search_reports_its_count(spark, data_dir):
     report = Observation("found")
     names = posts.recent_keyword_users(spark, data_dir, report=report).collect()
     assert report.get == {"n_posts": len(names)} and names
+
+
+def test_counts_are_sorted_and_text_lowered(spark, data_dir):
+    counts = [(-r.n, r.language is None, r.language or "") for r in steps.sorted_language_counts(spark, data_dir).collect()]
+    assert counts == sorted(counts) and len(counts) > 3
+    texts = {r.id: r.tweet_text for r in posts.resolved_posts(spark, data_dir).collect()}
+    # Spark keeps a final sigma as it is written elsewhere in a word.
+    same = lambda text: None if text is None else text.lower().replace("ς", "σ")
+    lowered = steps.lowered_text(spark, data_dir).collect()
+    assert len(lowered) == len(texts)
+    assert all((r.lower_text and r.lower_text.replace("ς", "σ")) == same(texts[r.id]) for r in lowered)

@@ -45,7 +45,8 @@ def test_reports_match_reference_sql(spark, duck, data_dir, name, sql):
 
 def test_create_twice_reports_runs(spark, data_dir):
     got = [tuple(r) for r in store.create_posts_table_twice(spark, data_dir).orderBy("run").collect()]
-    assert got == [(1, False, True, 0), (2, True, True, 0)]
+    n_rows = store.read_table(spark, data_dir, "tweet").count()
+    assert got == [(1, False, True, 0), (2, True, True, n_rows)]
 
 
 def test_create_keeps_loaded_rows(spark, data_dir):
