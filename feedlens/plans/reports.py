@@ -7,6 +7,9 @@ checkpoint root by default).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +26,7 @@ from feedlens.plans.posts import (
     recent_keyword_posts,
     resolved_posts,
 )
+from feedlens.plans.store import BATCH_INGEST_BACKFILL_SQL, DEFAULT_TERMS, batch_ingest_backfill
 
 REPORT = T.StructType([T.StructField("line_no", T.IntegerType()), T.StructField("line", T.StringType())])
 
@@ -81,6 +85,34 @@ def keyword_language_report(
     return lines
 
 
+def feed_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    terms: Sequence[str] = DEFAULT_TERMS,
+    keyword: str = "That",
+    as_of_ms: int = DEFAULT_AS_OF_MS,
+    window_ms: int = SEVEN_DAYS_MS,
+    n_top: int = 10,
+) -> DataFrame:
+    """(report, line): both reports over a fresh post store filled from the landed feed.
+
+    Every tracked record is a post of its own, also those that share an arrival time
+    and with it their key. Lines come in any order.
+    """
+    posts = batch_ingest_backfill(spark, data_dir, terms)
+    recent = recent_keyword_posts(posts, keyword, as_of_ms, window_ms)
+    in_english = filter_keyword_ci(filter_language(posts, "en"), keyword)
+    ranked = language_ranking(posts.select("id", "seq", "language"), n_top)
+    parts = [
+        ("recent", count_rows(recent).select(format_count_line("n").alias("line"))),
+        ("recent", recent.select(F.coalesce("user_name", F.lit("null")).alias("line"))),
+        ("language", count_rows(in_english).select(format_count_line("n").alias("line"))),
+        ("language", ranked.select(format_pair_line("language", "n").alias("line"))),
+    ]
+    lines = [part.select(F.lit(name).alias("report"), "line") for name, part in parts]
+    return reduce(DataFrame.unionAll, lines)
+
+
 def _low(x: str) -> str:
     return f"lower(replace({x}, 'İ', 'i' || chr(775)))"
 
@@ -117,3 +149,17 @@ SELECT * FROM (
   FROM (SELECT language, count(*) AS n FROM p GROUP BY language)
   ORDER BY line_no LIMIT 10)
 """
+
+FEED_TO_REPORTS_SQL = f"""
+WITH p AS ({BATCH_INGEST_BACKFILL_SQL}),
+m AS (
+  SELECT coalesce(user_name, 'null') AS line FROM p
+  WHERE 1775001600000 - CAST(id AS BIGINT) < 604800000 AND contains({_low('tweet_text')}, 'that')
+)
+SELECT 'recent' AS report, 'SIZE ' || (SELECT count(*) FROM m) AS line
+UNION ALL SELECT 'recent', line FROM m
+UNION ALL SELECT 'language', 'SIZE ' || (SELECT count(*) FROM p WHERE language = 'en' AND contains({_low('tweet_text')}, 'that'))
+UNION ALL SELECT 'language', line FROM (
+  SELECT '(' || language || ',' || count(*) || ')' AS line FROM p GROUP BY language
+  ORDER BY count(*) DESC, language LIMIT 10)
+"""

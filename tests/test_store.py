@@ -135,3 +135,7 @@ def test_recent_keyword_users_from_compacted_table(spark, data_dir):
     assert rows_of_spark(raw) == rows_of_spark(fast)
     plan = fast._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_reports_on_a_store_filled_from_the_feed(spark, duck, data_dir):
+    assert_same_rows(reports.feed_to_reports(spark, data_dir), duck, reports.FEED_TO_REPORTS_SQL)
