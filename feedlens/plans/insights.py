@@ -79,6 +79,38 @@ WITH s AS (
 )
 """
 
+def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the authors who first posted in one week post in each later week.
+
+    (cohort_week, weeks_later, n_authors, share); weeks start on Monday, UTC. Each author is
+    reduced to the set of their weeks, so a busy one weighs no more than others.
+    """
+    # Day 0 of the epoch was a Thursday.
+    week = F.floor((F.floor(F.unix_seconds("created_at") / 86_400) + 3) / 7)
+    posted = statuses(spark, data_dir).select(F.col("author.id").alias("author_id"), week.alias("week"))
+    weeks = posted.where(F.col("author_id").isNotNull()).groupBy("author_id").agg(F.collect_set("week").alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("cohort"), F.explode("weeks").alias("week"))
+    counts = active.groupBy("cohort", (F.col("week") - F.col("cohort")).cast("int").alias("weeks_later")).agg(F.count(F.lit(1)).alias("n_authors"))
+    # All of a cohort posted in its first week.
+    size = F.max("n_authors").over(Window.partitionBy("cohort"))
+    monday = F.date_from_unix_date((F.col("cohort") * 7 - 3).cast("int"))
+    return counts.select(monday.alias("cohort_week"), "weeks_later", "n_authors", (F.col("n_authors") / size).alias("share"))
+
+
+def fill_missing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(status_id, country_code, is_estimated): untagged statuses get their author's most frequent country.
+
+    Ties go to the smallest code. Statuses stay without one if their author is unknown or never tagged any.
+    """
+    posted = statuses(spark, data_dir).select("status_id", F.col("author.id").alias("author_id"), F.col("place.country_code").alias("code"))
+    tagged = posted.where(F.col("code").isNotNull() & F.col("author_id").isNotNull())
+    counts = tagged.groupBy("author_id", "code").agg(F.count(F.lit(1)).alias("n"))
+    usual = counts.groupBy("author_id").agg(F.min(F.struct(-F.col("n"), F.col("code").alias("usual"))).alias("most")).select("author_id", "most.usual")
+    return posted.join(usual, "author_id", "left").select(
+        "status_id", F.coalesce("code", "usual").alias("country_code"), (F.col("code").isNull() & F.col("usual").isNotNull()).alias("is_estimated")
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above with default parameters.
 MENTIONED_HANDLES_DAILY_SQL = _FIRST + f"""
 , h AS (
@@ -113,3 +145,27 @@ SELECT lang, count(*) AS n_statuses,
        (count(*) FILTER (WHERE coalesce(author.verified, false))) / count(*) AS share
 FROM s WHERE author IS NOT NULL GROUP BY lang
 """
+
+_FIRST_DELIVERIES = """
+WITH s AS (
+  SELECT *, author.id AS author_id, place.country_code AS code FROM status_feed
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_ms, seq) = 1
+)
+"""
+AUTHOR_RETENTION_SQL = _FIRST_DELIVERIES + """
+, w AS (SELECT DISTINCT author_id, CAST(date_trunc('week', created_at AT TIME ZONE 'UTC') AS DATE) AS week
+        FROM s WHERE author_id IS NOT NULL),
+c AS (SELECT *, min(week) OVER (PARTITION BY author_id) AS cohort_week FROM w),
+n AS (SELECT cohort_week, CAST((week - cohort_week) // 7 AS INT) AS weeks_later, count(*) AS n_authors FROM c GROUP BY ALL)
+SELECT cohort_week, weeks_later, n_authors,
+       n_authors / (SELECT count(DISTINCT author_id) FROM c WHERE c.cohort_week = n.cohort_week) AS share
+FROM n
+"""
+FILL_MISSING_COUNTRIES_SQL = _FIRST_DELIVERIES + """
+, u AS (
+  SELECT author_id, code AS usual FROM s WHERE author_id IS NOT NULL AND code IS NOT NULL GROUP BY author_id, code
+  QUALIFY row_number() OVER (PARTITION BY author_id ORDER BY count(*) DESC, code) = 1
+)
+SELECT status_id, coalesce(code, usual) AS country_code, code IS NULL AND usual IS NOT NULL AS is_estimated
+FROM s LEFT JOIN u USING (author_id)
+"""

@@ -12,6 +12,8 @@ CASES = [
     ("keyword_cooccurring_hashtags", insights.KEYWORD_COOCCURRING_HASHTAGS_SQL),
     ("country_language_matrix", insights.COUNTRY_LANGUAGE_MATRIX_SQL),
     ("verified_author_share", insights.VERIFIED_AUTHOR_SHARE_SQL),
+    ("author_retention", insights.AUTHOR_RETENTION_SQL),
+    ("fill_missing_countries", insights.FILL_MISSING_COUNTRIES_SQL),
 ]
 
 
