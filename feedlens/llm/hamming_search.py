@@ -1,80 +1,71 @@
 """Exact nearest neighbours of binary codes by multi-index hashing.
 
-A code is cut into four segments of 16 bits, each with its own table. Two codes within
-Hamming distance 4r + j differ in at most r bits in one of the segments (the first j + 1
-of them may be allowed r, the rest r - 1). So a search looks up all segment values
-within a radius and lets the radii grow one by one, until the k-th best distance
-found is no larger than what the radii cover. Then no other code can be nearer.
+A code is cut into segments, each with its own table from a segment's value to the
+codes that have it. A search looks up all values that differ from the query's in a few
+bits, the radius, and verifies the distances of what it finds. Codes that differ in more
+than r bits in every one of m segments are at least m * (r + 1) apart, so radius r covers
+all smaller distances. The radius grows until the k-th best distance is covered;
+queries that are done drop out, and no other code can be nearer to them.
+
+The tables are rows that Spark joins with the looked-up values: each code moves
+once per segment and round, however many queries there are.
 """
 
 from __future__ import annotations
 
-from functools import cache
-from itertools import combinations
+import math
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BITS, SEGMENTS = 64, 4
-WIDTH = BITS // SEGMENTS
-#: Codes that one task indexes, and queries that it answers.
-INDEXED, ASKED = 400_000, 20_000
-
-
-@cache
-def flips(radius: int) -> np.ndarray:
-    """All 16-bit values with ``radius`` bits set."""
-    return np.array([sum(1 << b for b in bits) for bits in combinations(range(WIDTH), radius)], np.int64)
-
-
-class SegmentTables:
-    """Places of distinct codes by the value of each segment."""
-
-    def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.parts = [((codes >> np.uint64(WIDTH * i)) & np.uint64(2**WIDTH - 1)).astype(np.int64) for i in range(SEGMENTS)]
-        self.order = [np.argsort(part, kind="stable") for part in self.parts]
-        self.begin = [np.concatenate(([0], np.cumsum(np.bincount(part, minlength=2**WIDTH)))) for part in self.parts]
-
-    def nearest(self, code: np.uint64, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and distances of all codes that are as near as the k-th nearest or nearer."""
-        seen = np.zeros(len(self.codes), bool)
-        places, distances = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for radius in range(WIDTH + 1):
-            for segment in range(SEGMENTS):
-                value = int(code >> np.uint64(WIDTH * segment)) & (2**WIDTH - 1)
-                values = flips(radius) ^ value
-                starts, ends = self.begin[segment][values], self.begin[segment][values + 1]
-                n = ends - starts
-                at = self.order[segment][np.arange(n.sum()) + np.repeat(starts - (np.cumsum(n) - n), n)]
-                at = at[~seen[at]]
-                seen[at] = True
-                places = np.append(places, at)
-                distances = np.append(distances, np.bitwise_count(self.codes[at] ^ code).astype(np.int64))
-                covered = SEGMENTS * radius + segment
-                if len(places) >= min(k, len(self.codes)):
-                    limit = np.partition(distances, min(k, len(distances)) - 1)[min(k, len(distances)) - 1]
-                    if limit <= covered:
-                        near = distances <= limit
-                        return places[near], distances[near]
-        return places, distances
-
-
-def _search(k: int):
-    def run(key, codes: pa.Table, queries: pa.Table) -> pa.Table:
-        own = codes["code"].to_numpy().view(np.uint64)
-        asked = queries["code"].to_numpy().view(np.uint64)
-        rows: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 3]
-        if len(own):
-            tables = SegmentTables(own)
-            for code in np.unique(asked):
-                places, distances = tables.nearest(code, k)
-                rows.append((np.full(len(places), code).view(np.int64), own[places].view(np.int64), distances))
-        return pa.Table.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows, strict=True)], ["asked", "code", "distance"])
-
-    return run
+from feedlens.context import scratch_path
+
+BITS = 64
+
+
+def segment_borders(n_codes: int) -> list[int]:
+    """Where segments begin and end. They are about as wide as the number of codes has bits.
+
+    So a value has about one code, and the values of a segment are about as many as the codes.
+    """
+    n = math.ceil(BITS / min(BITS // 2, max(4, n_codes.bit_length())))
+    return [BITS * i // n for i in range(n + 1)]
+
+
+def _mask(start: int, end: int) -> int:
+    """The bits from ``start`` up to ``end`` as Spark's signed 64-bit number."""
+    mask = (1 << end) - (1 << start)
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def _by_segment(codes: DataFrame, borders: list[int]) -> DataFrame:
+    """One row for each code and segment: where the segment starts and ends, and its bits of the code."""
+    parts = [
+        F.struct(F.lit(start).alias("start"), F.lit(end).alias("end"), F.col("code").bitwiseAND(F.lit(_mask(start, end))).alias("value"))
+        for start, end in zip(borders, borders[1:])
+    ]
+    return codes.select("*", F.inline(F.array(*parts)))
+
+
+def _flipped(values: DataFrame, radius: int) -> DataFrame:
+    """All values that differ from the given ones in exactly ``radius`` bits of their segment."""
+    values = values.withColumn("next", F.col("start"))
+    for _ in range(radius):
+        # Bits are flipped in rising order, so that each set of bits comes up once.
+        values = values.where("next < end").withColumn("bit", F.explode(F.expr("sequence(next, end - 1)")))
+        values = values.withColumn("value", F.expr("value ^ shiftleft(1L, bit)")).withColumn("next", F.col("bit") + 1).drop("bit")
+    return values.drop("next", "end")
+
+
+def _found_first(borders: list[int], radius: int) -> Column:
+    """Whether no smaller radius, and no earlier segment, finds the same pair of codes."""
+    apart = F.col("code").bitwiseXOR(F.col("asked"))
+    tests = []
+    for start, end in zip(borders, borders[1:]):
+        bits = F.bit_count(apart.bitwiseAND(F.lit(_mask(start, end))))
+        tests.append(bits >= F.when(F.col("start") > start, radius + 1).otherwise(radius))
+    return reduce(Column.__and__, tests)
 
 
 def sign_codes(vectors: DataFrame, column: str = "embedding") -> DataFrame:
@@ -84,6 +75,12 @@ def sign_codes(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     return vectors.where((F.size(column) == BITS) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), code.alias("code"))
 
 
+def _nearest(rows: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` codes of each query, by distance and then by their smallest id."""
+    place = F.row_number().over(Window.partitionBy("asked").orderBy("distance", "least"))
+    return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, distance): the k nearest codes of each query, itself left out.
 
@@ -92,26 +89,36 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     smallest ids, since no more can be among k neighbours. With fewer than k other
     codes a query has fewer rows.
     """
+    spark, folder = codes.sparkSession, scratch_path(codes.sparkSession, "hamming-search")
     codes, queries = codes.select("vec_id", "code").distinct(), queries.select("vec_id", "code").distinct()
-    members = codes.withColumn("place", F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))).where(F.col("place") <= k + 1)
-    members = members.select(F.col("vec_id"), "code")
-    distinct, asked = codes.select("code").distinct(), queries.select("code").distinct()
-    n_blocks, n_groups = distinct.count() // INDEXED + 1, asked.count() // ASKED + 1
-    block, group = F.pmod(F.xxhash64("code"), F.lit(n_blocks)), F.pmod(F.xxhash64("code"), F.lit(n_groups))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    indexed = distinct.select("code", block.cast("int").alias("block"), every(n_groups).alias("group"))
-    searched = asked.select("code", every(n_blocks).alias("block"), group.cast("int").alias("group"))
-    found = (
-        indexed.groupBy("block", "group")
-        .cogroup(searched.groupBy("block", "group"))
-        .applyInArrow(_search(k + 1), "asked long, code long, distance long")
-    )
-    # Codes as near as the k-th of all blocks; then their members.
-    near = found.withColumn("place", F.rank().over(Window.partitionBy("asked").orderBy("distance"))).where(F.col("place") <= k + 1).drop("place")
-    ids = near.join(members, "code").withColumn(
-        "place", F.row_number().over(Window.partitionBy("asked").orderBy("distance", "vec_id"))
-    ).where(F.col("place") <= k + 1).drop("place", "code")
-    pairs = queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("asked")).join(ids, "asked").where("vec_id != query_id")
+    place = F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))
+    codes.withColumn("place", place).where(F.col("place") <= k + 1).drop("place").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    members.groupBy("code").agg(F.min("vec_id").alias("least"), F.count("*").alias("copies")).write.parquet(f"{folder}/codes")
+    distinct = spark.read.parquet(f"{folder}/codes")
+    queries.select("code").distinct().write.parquet(f"{folder}/asked/0")
+
+    borders = segment_borders(distinct.count())
+    widest = max(end - start for start, end in zip(borders, borders[1:]))
+    _by_segment(distinct, borders).drop("end").write.parquet(f"{folder}/tables")
+    tables = spark.read.parquet(f"{folder}/tables")
+    for radius in range(widest + 1):
+        asked = spark.read.parquet(f"{folder}/asked/{radius}")
+        values = _flipped(_by_segment(asked, borders), radius).withColumnRenamed("code", "asked")
+        found = values.join(tables, ["start", "value"]).where(_found_first(borders, radius))
+        found = found.select("asked", "code", "least", "copies", F.bit_count(F.col("code").bitwiseXOR(F.col("asked"))).alias("distance"))
+        _nearest(found, k + 1).write.parquet(f"{folder}/found/radius={radius}")
+        # Done are the queries with enough ids within the distance that is covered now.
+        covered = (len(borders) - 1) * (radius + 1) - 1
+        near = spark.read.parquet(f"{folder}/found").where(F.col("distance") <= covered)
+        done = near.groupBy("asked").agg(F.sum("copies").alias("n")).where(F.col("n") > k)
+        asked.join(done, asked["code"] == done["asked"], "left_anti").write.parquet(f"{folder}/asked/{radius + 1}")
+        if spark.read.parquet(f"{folder}/asked/{radius + 1}").isEmpty():
+            break
+
+    near = _nearest(spark.read.parquet(f"{folder}/found"), k + 1).select("asked", "code", "distance")
+    pairs = queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("asked")).join(near, "asked")
+    pairs = pairs.join(members, "code").where("vec_id != query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "distance")
 
