@@ -58,13 +58,13 @@ def _flipped(values: DataFrame, radius: int) -> DataFrame:
     return values.drop("next", "end")
 
 
-def _found_first(borders: list[int], radius: int) -> Column:
+def _found_first(borders: list[int]) -> Column:
     """Whether no smaller radius, and no earlier segment, finds the same pair of codes."""
     apart = F.col("code").bitwiseXOR(F.col("asked"))
     tests = []
     for start, end in zip(borders, borders[1:]):
         bits = F.bit_count(apart.bitwiseAND(F.lit(_mask(start, end))))
-        tests.append(bits >= F.when(F.col("start") > start, radius + 1).otherwise(radius))
+        tests.append(bits >= F.col("radius") + (F.col("start") > start).cast("int"))
     return reduce(Column.__and__, tests)
 
 
@@ -92,33 +92,33 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     spark, folder = codes.sparkSession, scratch_path(codes.sparkSession, "hamming-search")
     codes, queries = codes.select("vec_id", "code").distinct(), queries.select("vec_id", "code").distinct()
     place = F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))
-    codes.withColumn("place", place).where(F.col("place") <= k + 1).drop("place").write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-    members.groupBy("code").agg(F.min("vec_id").alias("least"), F.count("*").alias("copies")).write.parquet(f"{folder}/codes")
-    distinct = spark.read.parquet(f"{folder}/codes")
-    queries.select("code").distinct().write.parquet(f"{folder}/asked/0")
-
-    borders = segment_borders(distinct.count())
-    widest = max(end - start for start, end in zip(borders, borders[1:]))
+    codes.withColumn("place", place).where(F.col("place") <= k + 1).write.parquet(f"{folder}/members")
+    members = spark.read.schema("vec_id long, code long, place int").parquet(f"{folder}/members")
+    borders = segment_borders(members.where("place = 1").count())
+    n_segments, widest = len(borders) - 1, max(end - start for start, end in zip(borders, borders[1:]))
+    distinct = members.groupBy("code").agg(F.min("vec_id").alias("least"), F.max("place").alias("copies"))
     _by_segment(distinct, borders).drop("end").write.parquet(f"{folder}/tables")
-    tables = spark.read.parquet(f"{folder}/tables")
-    for radius in range(widest + 1):
-        asked = spark.read.parquet(f"{folder}/asked/{radius}")
-        values = _flipped(_by_segment(asked, borders), radius).withColumnRenamed("code", "asked")
-        found = values.join(tables, ["start", "value"]).where(_found_first(borders, radius))
-        found = found.select("asked", "code", "least", "copies", F.bit_count(F.col("code").bitwiseXOR(F.col("asked"))).alias("distance"))
-        _nearest(found, k + 1).write.parquet(f"{folder}/found/radius={radius}")
+    tables = spark.read.schema("code long, least long, copies int, start int, value long").parquet(f"{folder}/tables")
+
+    asked = every = queries.select(F.col("code").alias("asked")).distinct()
+    rounds = spark.read.schema("asked long, code long, least long, copies int, distance int")
+    # The first round looks up radius 0 and 1, since so few values would hardly fill a round each.
+    for radii in [(0, 1), *((radius,) for radius in range(2, widest + 1))]:
+        values = _by_segment(asked.withColumnRenamed("asked", "code"), borders).withColumnRenamed("code", "asked")
+        found = reduce(DataFrame.unionByName, [_flipped(values, r).withColumn("radius", F.lit(r)) for r in radii])
+        found = found.join(tables, ["start", "value"]).where(_found_first(borders))
+        distance = F.bit_count(F.col("code").bitwiseXOR(F.col("asked"))).alias("distance")
+        _nearest(found.select("asked", "code", "least", "copies", distance), k + 1).write.parquet(f"{folder}/found/radius={radii[-1]}")
         # Done are the queries with enough ids within the distance that is covered now.
-        covered = (len(borders) - 1) * (radius + 1) - 1
-        near = spark.read.parquet(f"{folder}/found").where(F.col("distance") <= covered)
+        near = rounds.parquet(f"{folder}/found").where(F.col("distance") < n_segments * (radii[-1] + 1))
         done = near.groupBy("asked").agg(F.sum("copies").alias("n")).where(F.col("n") > k)
-        asked.join(done, asked["code"] == done["asked"], "left_anti").write.parquet(f"{folder}/asked/{radius + 1}")
-        if spark.read.parquet(f"{folder}/asked/{radius + 1}").isEmpty():
+        asked = every.join(done, "asked", "left_anti")
+        if asked.isEmpty():
             break
 
-    near = _nearest(spark.read.parquet(f"{folder}/found"), k + 1).select("asked", "code", "distance")
+    near = _nearest(rounds.parquet(f"{folder}/found"), k + 1).select("asked", "code", "distance")
     pairs = queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("asked")).join(near, "asked")
-    pairs = pairs.join(members, "code").where("vec_id != query_id")
+    pairs = pairs.join(members.drop("place"), "code").where("vec_id != query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "distance")
 
