@@ -106,7 +106,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     for radii in [(0, 1), *((radius,) for radius in range(2, widest + 1))]:
         values = _by_segment(asked.withColumnRenamed("asked", "code"), borders).withColumnRenamed("code", "asked")
         found = reduce(DataFrame.unionByName, [_flipped(values, r).withColumn("radius", F.lit(r)) for r in radii])
-        found = found.join(tables, ["start", "value"]).where(_found_first(borders))
+        # Spark can't tell how many values come up, so it is kept from broadcasting them.
+        found = found.hint("merge").join(tables, ["start", "value"]).where(_found_first(borders))
         distance = F.bit_count(F.col("code").bitwiseXOR(F.col("asked"))).alias("distance")
         _nearest(found.select("asked", "code", "least", "copies", distance), k + 1).write.parquet(f"{folder}/found/radius={radii[-1]}")
         # Done are the queries with enough ids within the distance that is covered now.
