@@ -4,8 +4,8 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold; a component is what links connect. Copies make an all-pairs join
 hopeless, so the search narrows down in steps:
 
-1. Shingles are put in one order for all documents, rare ones first. Two sets that
-   are similar enough share several shingles among the first of each, its prefix.
+1. Shingles are counted and put in one order for all documents, rare ones first. Two
+   sets that are similar enough share several shingles among the first of each, its prefix.
 2. Documents with equal prefix and size form a group. Groups are paired where they
    share a prefix shingle, and pairs dropped whose sizes differ too much or which
    share too few. A shingle of many groups ties them to one of them instead, so
@@ -29,10 +29,13 @@ from feedlens.context import scratch_path
 from feedlens.llm import text as T
 from feedlens.operators.graph import connected_components
 
-#: Counters of the table that tells frequent shingles from rare ones. More counters
-#: separate them better in larger corpora; results don't depend on the number.
-COUNTERS = 1 << 22
-_SLICES = 64
+#: Shingles are counted by a hash: its first bits name a bucket, the next 32 the shingle in it.
+BUCKET_BITS = 12
+#: Places for each bucket in the tables of repeated and of frequent shingles, which take 32 MB
+#: for any corpus. Results don't depend on their number.
+REPEATED_BITS, LEVEL_BITS = 15, 12
+#: Counts of one bucket that are held before equal ones are summed up.
+HELD_COUNTS = 4_000_000
 #: Groups before it with which a group is paired for each shingle they share.
 PAIRED = 8
 #: Shingles that one block of a family may hold; a larger family is compared block by block.
@@ -58,48 +61,85 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(20)).astype(np.int64) & (COUNTERS - 1)
+def _pack_shingles(width: int):
+    """One row per bucket and batch, with the shingles that occur there, each as often as it does."""
 
+    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = T.Words(batch["text"], T.LOWER_WORDS)
+        runs = T.run_hashes(words.hashes(), width)[T.run_starts(words.first, width)]
+        runs = np.sort(runs >> np.uint64(32 - BUCKET_BITS))
+        buckets, first = np.unique(runs >> np.uint64(32), return_index=True)
+        ends = pa.py_buffer(np.append(first, len(runs)).astype(np.int32) * 4)
+        packed = pa.Array.from_buffers(pa.binary(), len(buckets), [None, ends, pa.py_buffer(runs.astype(np.uint32))])
+        return pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int64)), packed], ["bucket", "shingles"])
 
-def _count_slots(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int32)
-        for piece in T.pieces(batches):
-            words = T.Words(piece["text"], T.LOWER_WORDS)
-            np.add.at(counts, _slots(T.run_hashes(words.hashes(), width)[T.run_starts(words.first, width)]), 1)
-        if counts.any():
-            parts = np.minimum(counts, 65535).astype(np.uint16).reshape(_SLICES, -1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(_SLICES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["slice", "counts"]
-            )
+    return T.each_piece(make)
 
-    return run
 
+def _tables_of_bucket(shingles: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    repeated, levels = np.zeros(1 << REPEATED_BITS, bool), np.zeros(1 << LEVEL_BITS, np.uint8)
+    repeated[shingles[counts > 1] >> np.uint32(32 - REPEATED_BITS)] = True
+    many = counts > PAIRED
+    np.maximum.at(levels, shingles[many] >> np.uint32(32 - LEVEL_BITS), (2 * np.log2(counts[many])).astype(np.uint8))
+    return np.packbits(repeated, bitorder="little").tobytes(), levels.tobytes()
 
-def _add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for key, counts in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-            sums[key] = sums.get(key, 0) + np.frombuffer(counts, np.uint16).astype(np.uint64)
-    if sums:
-        packed = [np.minimum(s, 2**32 - 1).astype(np.uint32).tobytes() for s in sums.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(packed, pa.binary())], ["slice", "counts"])
 
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tables of each bucket, from rows that are sorted by bucket."""
+    bucket, held, size = None, [], 0
+    shingles, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def summed() -> tuple[np.ndarray, np.ndarray]:
+        found, n = np.unique(np.concatenate(held or [shingles[:0]]), return_counts=True)
+        values, places = np.unique(np.concatenate((shingles, found)), return_inverse=True)
+        return values, np.bincount(places, np.concatenate((counts, n)), len(values)).astype(np.int64)
 
-def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """How often the shingles of each slot occur in all documents: 16 MB, whatever their number."""
-    rows = (
+    def row() -> pa.RecordBatch:
+        repeated, levels = _tables_of_bucket(*summed())
+        return pa.RecordBatch.from_pydict({"bucket": [bucket], "repeated": [repeated], "levels": [levels]})
+
+    for batch in batches:
+        for key, packed in zip(batch["bucket"].to_pylist(), batch["shingles"].to_pylist(), strict=True):
+            if key != bucket:
+                if bucket is not None:
+                    yield row()
+                bucket, held, size, shingles, counts = key, [], 0, shingles[:0], counts[:0]
+            held.append(np.frombuffer(packed, np.uint32))
+            size += len(held[-1])
+            if size > HELD_COUNTS:
+                shingles, counts = summed()
+                held, size = [], 0
+    if bucket is not None:
+        yield row()
+
+
+def shingle_ranks(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which shingles occur more than once, as a bitmap, and how often those of many documents do.
+
+    Every shingle is counted by itself, so that rare ones are told from frequent ones in
+    a corpus of any size. Where two share a place in a table, the more frequent one counts.
+    """
+    found = (
         docs.select("text")
-        .mapInArrow(_count_slots(width), "slice int, counts binary")
-        .repartition(_SLICES // 4, "slice")
-        .mapInArrow(_add_slots, "slice int, counts binary")
-        .collect()
+        .mapInArrow(_pack_shingles(width), "bucket long, shingles binary")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_count_buckets, "bucket long, repeated binary, levels binary")
+        .toArrow()
     )
-    table = np.zeros((_SLICES, COUNTERS // _SLICES), np.uint32)
-    for key, counts in rows:
-        table[key] = np.frombuffer(counts, np.uint32)
-    return table.reshape(-1)
+    repeated = np.zeros((1 << BUCKET_BITS, (1 << REPEATED_BITS) // 8), np.uint8)
+    levels = np.zeros((1 << BUCKET_BITS, 1 << LEVEL_BITS), np.uint8)
+    for bucket, bits, values in zip(*(found[name].to_pylist() for name in found.column_names), strict=True):
+        repeated[bucket], levels[bucket] = np.frombuffer(bits, np.uint8), np.frombuffer(values, np.uint8)
+    return repeated.ravel(), levels.ravel()
+
+
+def _ranks(shingles: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """0 for shingles that occur only once, more for more frequent ones."""
+    repeated, levels = tables
+    place = (shingles >> np.uint64(64 - BUCKET_BITS - REPEATED_BITS)).astype(np.int64)
+    known = repeated[place >> 3] >> (place & 7).astype(np.uint8) & 1
+    return known * (1 + levels[place >> (REPEATED_BITS - LEVEL_BITS)])
 
 
 def shared_at_least(size):
@@ -122,10 +162,9 @@ def _total(hashes: np.ndarray, factor: int = 1) -> int:
     return int(((mixed ^ (mixed >> np.uint64(32))).sum(keepdims=True) * np.uint64(factor)).view(np.int64)[0])
 
 
-def _profile(width: int, percent: int, frequencies):
+def _profile(width: int, percent: int, tables):
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        frequency = frequencies.value
-        sizes, sets, groups, prefixes = [], [], [], []
+        sizes, sets, groups, prefixes, unposted = [], [], [], [], []
         seen: set[int] = set()
         for shingles in shingle_sets(batch["text"], width):
             sizes.append(len(shingles))
@@ -133,12 +172,17 @@ def _profile(width: int, percent: int, frequencies):
                 sets.append(None)
                 groups.append(None)
                 prefixes.append(shingles)
+                unposted.append(0)
                 continue
-            first = shingles[np.argsort(frequency[_slots(shingles)], kind="stable")[: prefix_length(len(shingles), percent)]]
+            ranks = _ranks(shingles, tables.value)
+            order = np.argsort(ranks, kind="stable")[: prefix_length(len(shingles), percent)]
+            first = shingles[order]
             sets.append(_total(shingles))
             group = _total(first, 2 * len(shingles) + 1)
             groups.append(group)
-            prefixes.append(first[:0] if group in seen else first)
+            # Shingles that no other document has come first in the prefix and lead to nothing.
+            unposted.append(int(np.count_nonzero(ranks[order] == 0)))
+            prefixes.append(first[:0] if group in seen else first[unposted[-1] :])
             seen.add(group)
         # A shingle of many groups in this batch is passed on by one of them; the others are tied to it.
         flat = np.concatenate(prefixes)
@@ -147,7 +191,7 @@ def _profile(width: int, percent: int, frequencies):
         _, head, name, n = np.unique(flat, return_index=True, return_inverse=True, return_counts=True)
         many = n[name] > PAIRED
         own = (head[name] == np.arange(len(flat))) | ~many
-        places = np.where(many, FOR_OTHERS, np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths))
+        places = np.where(many, FOR_OTHERS, np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths - unposted, lengths))
         ties: list[set[int]] = [set() for _ in prefixes]
         for row, other in zip(whose[~own].tolist(), whose[head[name[~own]]].tolist(), strict=True):
             ties[row].add(groups[other])
@@ -312,10 +356,10 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     """
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    frequencies = spark.sparkContext.broadcast(shingle_frequencies(docs, width))
+    tables = spark.sparkContext.broadcast(shingle_ranks(docs, width))
     folder = scratch_path(spark, "shingle-profiles")
     docs.mapInArrow(
-        _profile(width, percent, frequencies),
+        _profile(width, percent, tables),
         "doc_id long, n_shingles long, node long, family long, prefix array<long>, places array<int>, ties array<long>",
     ).write.parquet(folder)
     profiles = spark.read.parquet(folder)

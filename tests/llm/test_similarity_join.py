@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from feedlens.llm.similarity_join import links_within, near_duplicate_components, prefix_length
+from feedlens.llm.similarity_join import _ranks, links_within, near_duplicate_components, prefix_length, shingle_ranks, shingle_sets
 
 
 def shingles(text, width=5):
@@ -77,6 +78,17 @@ def test_links_of_a_group_that_another_speaks_for(spark):
     assert (50, 90, 0) in found
 
 
+def test_rare_shingles_stay_rare_among_many(spark):
+    """A million others don't make a shingle look frequent."""
+    texts = [" ".join(f"{i}x{j}" for j in range(10_000)) for i in range(100)]
+    twice, often = "one two three four five", "six seven eight nine ten"
+    rows = [(t,) for t in texts + [twice] * 2 + [often] * 40]
+    tables = shingle_ranks(spark.createDataFrame(rows, "text string"), 5)
+    alone, (two,), (forty,) = (_ranks(s, tables) for s in shingle_sets(pa.array([texts[7], twice, often]), 5))
+    assert np.mean(alone > 0) < 0.001
+    assert 0 < two < forty
+
+
 def test_links_of_a_chain():
     sets = [np.arange(i, i + 20, dtype=np.uint64) for i in range(40)] + [np.arange(500, 520, dtype=np.uint64)]
     root = links_within(sets, 80)
