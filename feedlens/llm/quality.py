@@ -4,12 +4,14 @@ A text's strength is a weighted sum of simple features: how often each kind of
 character occurs, how long and how varied its words are. In the Bradley-Terry model
 the better of two texts wins with the logistic probability of the difference of their
 strengths. The weights are fitted to pairs of one good and one poor labelled
-text, so only differences count, however rare poor texts are. The threshold is the
-quantile of strengths that leaves out as many examples as are poor.
+text, so only differences count, however rare poor texts are. Many examples are dealt
+into groups, whose weights are fitted side by side and averaged. The threshold is the
+quantile of all strengths that leaves out as many examples as are poor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.context import scratch_path
 from feedlens.llm import text as T
 from feedlens.llm.language_id import held_out
 from feedlens.llm.rows import add_columns
 
-#: Labelled examples that the weights are fitted on, drawn by a hash of their id.
+#: Labelled examples that weights are fitted on at once; more of them make more groups.
 EXAMPLES = 20_000
+#: Examples of the rarer kind that a group has on average at least; they go to several groups if need be.
+LEAST_RARE = 50
 #: Steps of the fit, and pairs compared in each.
 STEPS, PAIRS = 400, 20_000
 
@@ -93,23 +98,55 @@ def fit_pairs(rows: np.ndarray, good: np.ndarray, steps: int = STEPS, pairs: int
 def _with_features(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows = features(batch["text"])
     flat = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.float32()))
-    return pa.RecordBatch.from_arrays([batch["doc_id"], batch["quality"], flat], ["doc_id", "quality", "features"])
+    return pa.RecordBatch.from_arrays([batch["doc_id"], flat], ["doc_id", "features"])
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def _fit_group(group: pa.Table) -> pa.Table:
+    group = group.sort_by("doc_id")
+    good = group["quality"].to_numpy() == 1
+    fitted = [] if good.all() or not good.any() else [fit_pairs(_matrix(group["features"]), good).weights.tolist()]
+    return pa.table({"n": pa.array([len(good)] * len(fitted), pa.int64()), "weights": pa.array(fitted, pa.list_(pa.float32()))})
+
+
+def _strengths(weights: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.RecordBatch.from_pydict({"strength": _matrix(batch["features"]).astype(np.float64) @ weights})
+
+    return run
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> QualityModel | None:
     """A model of ``labels`` (doc_id, quality 0 or 1); None unless both values occur.
 
-    At most ``examples`` labelled documents are used. Only their features reach the driver.
+    Every labelled document counts. Weights are fitted on groups of about ``examples`` of them,
+    and only the weights of each group reach the driver.
     """
+    spark = documents.sparkSession
     labelled = labels.select("doc_id", F.col("quality").cast("int")).where("quality in (0, 1) and doc_id is not null").dropDuplicates(["doc_id"])
-    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
-    sample = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
-    found = sample.mapInArrow(T.each_piece(_with_features), "doc_id long, quality int, features array<float>").toArrow().sort_by("doc_id")
-    good = found["quality"].to_numpy() == 1
-    if good.all() or not good.any():
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    folder = scratch_path(spark, "quality-examples")
+    texts.mapInArrow(T.each_piece(_with_features), "doc_id long, features array<float>").join(labelled, "doc_id").write.parquet(folder)
+    found = spark.read.parquet(folder)
+    n_good, n_poor = found.agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)).first()
+    if not n_good or not n_poor:
         return None
-    rows = found["features"].combine_chunks().flatten().to_numpy().reshape(len(good), -1)
-    return fit_pairs(rows, good)
+    total, rarer = n_good + n_poor, min(n_good, n_poor)
+    n_groups = -(-total // examples)
+    copies = F.when(F.col("quality") == int(n_good < n_poor), min(n_groups, -(-LEAST_RARE * n_groups // rarer))).otherwise(1)
+    dealt = found.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    dealt = dealt.withColumn("group", F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(n_groups)))
+    fitted = dealt.groupBy("group").applyInArrow(_fit_group, "n long, weights array<float>").toArrow()
+    weights = np.average(_matrix(fitted["weights"]), axis=0, weights=fitted["n"].to_numpy()).astype(np.float32)
+    # The threshold lies in the middle between the two strengths around that quantile.
+    around = [(n_poor - 0.5) / total, (n_poor + 0.5) / total]
+    strengths = found.select("features").mapInArrow(_strengths(weights), "strength double")
+    return QualityModel(weights, float(np.mean(strengths.agg(F.percentile_approx("strength", around, 1_000_000)).first()[0])))
 
 
 def score_quality(documents: DataFrame, model: QualityModel | None, cut: float = 0.3) -> DataFrame:

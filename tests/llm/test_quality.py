@@ -40,6 +40,15 @@ def test_odd_texts_and_labels(spark):
     assert score_quality(docs.limit(0), None).count() == 0
 
 
+def test_every_labelled_text_counts(spark):
+    """Made-up texts: of 400 examples only three are poor, and groups hold 40."""
+    rows = [(i, "!! ## || ##" if i in (7, 150, 333) else f"plain words in row {i}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", F.col("doc_id").isin(7, 150, 333).cast("int").alias("poor")).selectExpr("doc_id", "1 - poor AS quality")
+    found = score_quality(docs, learn_quality(docs, labels, examples=40)).where("predicted = 0")
+    assert {r.doc_id for r in found.collect()} == {7, 150, 333}
+
+
 def test_features_do_not_depend_on_neighbours():
     texts = pa.array(["a a a b", None, "", "Zürich 12!", "a a"])
     alone = np.concatenate([features(texts.slice(i, 1)) for i in range(5)])
