@@ -81,7 +81,8 @@ def _tables_of_bucket(shingles: np.ndarray, counts: np.ndarray) -> tuple[bytes,
     repeated[shingles[counts > 1] >> np.uint32(32 - REPEATED_BITS)] = True
     many = counts > PAIRED
     np.maximum.at(levels, shingles[many] >> np.uint32(32 - LEVEL_BITS), (2 * np.log2(counts[many])).astype(np.uint8))
-    return np.packbits(repeated, bitorder="little").tobytes(), levels.tobytes()
+    # Most places are empty unless the corpus is large.
+    return tuple(pa.compress(table.tobytes(), "zstd", asbytes=True) for table in (np.packbits(repeated, bitorder="little"), levels))
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,13 +114,9 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield row()
 
 
-def shingle_ranks(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which shingles occur more than once, as a bitmap, and how often those of many documents do.
-
-    Every shingle is counted by itself, so that rare ones are told from frequent ones in
-    a corpus of any size. Where two share a place in a table, the more frequent one counts.
-    """
-    found = (
+def packed_ranks(docs: DataFrame, width: int) -> pa.Table:
+    """The tables of ``shingle_ranks``, compressed, with one row per bucket."""
+    return (
         docs.select("text")
         .mapInArrow(_pack_shingles(width), "bucket long, shingles binary")
         .repartition("bucket")
@@ -127,13 +124,26 @@ def shingle_ranks(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
         .mapInArrow(_count_buckets, "bucket long, repeated binary, levels binary")
         .toArrow()
     )
+
+
+def unpacked_ranks(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     repeated = np.zeros((1 << BUCKET_BITS, (1 << REPEATED_BITS) // 8), np.uint8)
     levels = np.zeros((1 << BUCKET_BITS, 1 << LEVEL_BITS), np.uint8)
-    for bucket, bits, values in zip(*(found[name].to_pylist() for name in found.column_names), strict=True):
-        repeated[bucket], levels[bucket] = np.frombuffer(bits, np.uint8), np.frombuffer(values, np.uint8)
+    for bucket, *packed in zip(*(found[name].to_pylist() for name in found.column_names), strict=True):
+        for table, values in zip((repeated, levels), packed, strict=True):
+            table[bucket] = np.frombuffer(pa.decompress(values, table.shape[1], "zstd"), np.uint8)
     return repeated.ravel(), levels.ravel()
 
 
+def shingle_ranks(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which shingles occur more than once, as a bitmap, and how often those of many documents do.
+
+    Every shingle is counted by itself, so that rare ones are told from frequent ones in
+    a corpus of any size. Where two share a place in a table, the more frequent one counts.
+    """
+    return unpacked_ranks(packed_ranks(docs, width))
+
+
 def _ranks(shingles: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """0 for shingles that occur only once, more for more frequent ones."""
     repeated, levels = tables
@@ -163,7 +173,7 @@ def _total(hashes: np.ndarray, factor: int = 1) -> int:
 
 
 def _profile(width: int, percent: int, tables):
-    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def make(batch: pa.RecordBatch, known: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
         sizes, sets, groups, prefixes, unposted = [], [], [], [], []
         seen: set[int] = set()
         for shingles in shingle_sets(batch["text"], width):
@@ -174,7 +184,7 @@ def _profile(width: int, percent: int, tables):
                 prefixes.append(shingles)
                 unposted.append(0)
                 continue
-            ranks = _ranks(shingles, tables.value)
+            ranks = _ranks(shingles, known)
             order = np.argsort(ranks, kind="stable")[: prefix_length(len(shingles), percent)]
             first = shingles[order]
             sets.append(_total(shingles))
@@ -209,7 +219,11 @@ def _profile(width: int, percent: int, tables):
             ["doc_id", "n_shingles", "node", "family", "prefix", "places", "ties"],
         )
 
-    return T.each_piece(make)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = unpacked_ranks(tables.value)
+        return T.each_piece(lambda batch: make(batch, known))(batches)
+
+    return run
 
 
 def _pair(percent: int):
@@ -356,12 +370,13 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     """
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    tables = spark.sparkContext.broadcast(shingle_ranks(docs, width))
+    tables = spark.sparkContext.broadcast(packed_ranks(docs, width))
     folder = scratch_path(spark, "shingle-profiles")
     docs.mapInArrow(
         _profile(width, percent, tables),
         "doc_id long, n_shingles long, node long, family long, prefix array<long>, places array<int>, ties array<long>",
     ).write.parquet(folder)
+    tables.destroy()
     profiles = spark.read.parquet(folder)
 
     # Families: groups tied through shared prefix shingles.

@@ -7,7 +7,16 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from feedlens.llm.similarity_join import _ranks, links_within, near_duplicate_components, prefix_length, shingle_ranks, shingle_sets
+from feedlens.llm.similarity_join import (
+    _ranks,
+    links_within,
+    near_duplicate_components,
+    packed_ranks,
+    prefix_length,
+    shingle_ranks,
+    shingle_sets,
+    unpacked_ranks,
+)
 
 
 def shingles(text, width=5):
@@ -101,3 +110,10 @@ def test_prefix_length():
 
 def test_empty_table(spark):
     assert near_duplicate_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_tables_of_a_small_corpus_are_small(spark):
+    docs = spark.createDataFrame([(f"word{i} two three four five six",) for i in range(20)], "text string")
+    packed = packed_ranks(docs, 5)
+    assert packed.nbytes < 100_000
+    assert [int(np.count_nonzero(table)) for table in unpacked_ranks(packed)] == [1, 1]
