@@ -44,12 +44,14 @@ def occurrences(windows: np.ndarray, owners: np.ndarray, starts: np.ndarray, ids
     breaks = np.flatnonzero(np.concatenate(([True], (own[1:] != own[:-1]) | (at[1:] != at[:-1] + 1)))) if len(own) else own
     widths = np.diff(np.append(breaks, len(own)))
     spread = numbers[later][order][breaks].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + at[breaks].astype(np.uint64)
-    first = ~later
+    # In the order of the documents, neighbours share an id, which compresses well.
+    first = np.flatnonzero(~later)
+    first = first[np.lexsort((starts[first], owners[first]))]
     return pa.RecordBatch.from_pydict(
         {
             "window": T.signed(np.concatenate((windows[first], spread))),
             "start": pa.array(np.concatenate((starts[first], at[breaks])).astype(np.int32)),
-            "width": pa.array(np.concatenate((np.ones(int(first.sum())), -widths)).astype(np.int32)),
+            "width": pa.array(np.concatenate((np.ones(len(first)), -widths)).astype(np.int32)),
             "doc_id": ids.cast(pa.int64()).take(pa.array(np.concatenate((owners[first], own[breaks])))),
         }
     )

@@ -24,6 +24,9 @@ from feedlens.llm import text as T
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 #: Shorter anchors would repeat by chance in ordinary prose.
 LEAST_ANCHOR = 6
+#: The part of an anchor's hash that is shuffled. Anchors that agree in it by chance only
+#: add windows to compare in full.
+ANCHOR_BITS = np.uint64(0xFFFFFFFFFF000000)
 
 
 def period_for(width: int) -> int:
@@ -54,7 +57,7 @@ def _anchors(width: int):
         hashes[spare] = hashes[spare] * np.uint64(3) + spare.astype(np.uint64)
         return pa.RecordBatch.from_pydict(
             {
-                "anchor": T.signed(hashes),
+                "anchor": T.signed(hashes & ANCHOR_BITS),
                 "place": pa.array(np.where(known, -1 - places, places).astype(np.int32)),
                 "doc_id": batch["doc_id"].cast(pa.int64()).take(pa.array(owners)),
             }

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
-from feedlens.llm.substring_dedup import COVERS, period_for, remove_repeated_passages
+import numpy as np
+import pyarrow as pa
+
+from feedlens.llm import repeats
+from feedlens.llm.substring_dedup import COVERS, _anchors, period_for, remove_repeated_passages
 
 
 def brute_force(rows, width):
@@ -54,3 +58,14 @@ def test_matches_brute_force(spark):
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, of int, repeats string, places int")
     assert remove_repeated_passages(docs).count() == 0
+
+
+def test_shuffled_rows_compress_well():
+    texts = [" ".join(f"{i}x{j}" for j in range(400)) for i in range(20)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(20)), "text": texts})
+    (anchors,) = _anchors(20)(iter([batch]))
+    assert not np.any(anchors["anchor"].to_numpy() & 0xFFFFFF)
+    # Rows of a document follow one another, in whatever order the hashes are.
+    windows = np.random.default_rng(1).integers(0, 2**63, 100).astype(np.uint64)
+    found = repeats.occurrences(windows, np.repeat(np.arange(10), 10), np.tile(np.arange(10), 10), pa.array(range(10)))
+    assert found["doc_id"].to_pylist() == sorted(found["doc_id"].to_pylist())
