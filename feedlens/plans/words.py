@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA
+import numpy as np
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +11,15 @@ from feedlens.context import scratch_path
 from feedlens.functions.time import SEVEN_DAYS_MS, epoch_millis, is_recent
 from feedlens.operators.ranking import top_n
 from feedlens.operators.text_features import clean_text
+from feedlens.operators.topics import judge_topics, learn_topics
 from feedlens.plans.feed import statuses
 
 # A letter or number with all letters, marks and numbers directly after it.
 _WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*"
 # Words of three letters or more; shorter ones say little about a topic.
 _TOPIC_WORD = r"\p{L}[\p{L}\p{M}]{2,}"
+# A pass over the texts learns topics in so many steps.
+PARTS = 5
 
 
 def find_topics(
@@ -46,20 +47,26 @@ def find_topics(
     if lists.isEmpty():
         return listed.select("status_id", F.lit(0).alias("topic"), F.lit(0.0).alias("share"), F.array().cast("array<string>").alias("topic_words"))
 
-    # Each step of the online optimizer reads a fifth of the lists.
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, maxDF=common)
-    learner = LDA(k=n_topics, maxIter=5 * passes, subsamplingRate=0.2, optimizer="online", seed=seed)
-    model = Pipeline(stages=[counter, learner]).fit(lists)
-    shares = vector_to_array("topicDistribution")
-    judged = model.transform(listed).select("status_id", shares.alias("shares")).withColumn("share", F.array_max("shares"))
-    topic = F.when(F.col("share") > 0, F.array_position("shares", F.col("share")).cast("int") - 1)
-    judged.select("status_id", topic.alias("topic"), "share").write.parquet(f"{folder}/topics")
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, maxDF=common).fit(lists)
+    vector = F.unwrap_udt("features")
+    counted = lambda rows: counter.transform(rows).select("*", vector["indices"].alias("known"), vector["values"].alias("counts"))
+    # Each step of learning reads a random fifth of the lists, which are counted once. Lists of
+    # one length lie together, since they are worked on together.
+    part = F.pmod(F.xxhash64("words"), F.lit(PARTS)).alias("part")
+    known = counted(lists).where(F.size("known") > 0).select(part, F.col("known").alias("words"), "counts")
+    known.sortWithinPartitions("part", F.size("words")).write.partitionBy("part").parquet(f"{folder}/lists")
+    learned = spark.read.schema("words array<int>, counts array<double>, part int").parquet(f"{folder}/lists")
+    parts = [learned.where(F.col("part") == i).select("words", "counts") for i in range(PARTS)]
+    weights, prior = learn_topics(parts, len(counter.vocabulary), n_topics, passes, seed)
+    judged = judge_topics(counted(listed).select("status_id", F.col("known").alias("words"), "counts"), weights, prior)
+    judged.write.parquet(f"{folder}/topics")
     found = spark.read.parquet(f"{folder}/topics")
 
     sizes = found.where("topic is not null").groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.orderBy(F.desc("n"), "topic").first()
-    names = model.stages[0].vocabulary
-    described = [(row.topic, [names[i] for i in row.termIndices]) for row in model.stages[1].describeTopics(n_words).collect()]
+    main = np.argsort(-weights, axis=1, kind="stable")[:, :n_words]
+    names = counter.vocabulary
+    described = [(topic, [names[i] for i in words]) for topic, words in enumerate(main)]
     topics = spark.createDataFrame(described, "topic int, topic_words array<string>")
     filled = found.withColumn("topic", F.coalesce("topic", F.lit(largest.topic if largest else 0)))
     # One row for each topic.

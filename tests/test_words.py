@@ -5,6 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+from pyspark.sql import functions as F
+
+from feedlens.operators import topics
 from feedlens.plans import history, words
 from tests.conftest import assert_same_rows
 
@@ -39,5 +43,22 @@ def test_planted_topics_are_found(spark):
     assert found[1000].share == found[1001].share == 0
 
 
+def test_topics_are_learned_in_parts(spark):
+    euler, least = 0.5772156649, 1e-7
+    assert abs(topics.digamma(np.array([1.0]))[0] + euler) < least
+    assert abs(topics.trigamma(np.array([1.0]))[0] - np.pi**2 / 6) < least
+    # Words 0 to 4 stand together, and so do words 5 to 9; each part has texts of both kinds.
+    rng = np.random.default_rng(4)
+    texts = [(i, sorted(rng.choice(5, 3, replace=False) + 5 * (i % 2)), [1.0, 2.0, 1.0]) for i in range(400)]
+    rows = spark.createDataFrame([(i, [int(w) for w in ws], c) for i, ws, c in texts], "id long, words array<int>, counts array<double>")
+    parts = [rows.where(F.pmod(F.floor(F.col("id") / 2), F.lit(2)) == i).select("words", "counts") for i in range(2)]
+    learned = topics.learn_topics(parts, 10, 2, passes=20, seed=1)
+    empty = spark.createDataFrame([(-1, [], [])], rows.schema)
+    judged = {r.id: r for r in topics.judge_topics(rows.union(empty), *learned).collect()}
+    assert judged[-1].topic is None and judged[-1].share == 0
+    assert {judged[i].topic for i in range(0, 400, 2)} != {judged[i].topic for i in range(1, 400, 2)}
+    assert all(judged[i].topic == judged[i % 2].topic and judged[i].share > 0.5 for i in range(400))
+
+
 def test_topics_of_no_texts(spark):
     assert words.find_topics(spark.createDataFrame([], "status_id long, text string")).count() == 0
