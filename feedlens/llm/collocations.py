@@ -7,7 +7,8 @@ sums up all its occurrences, and no text is gone through once for each length.
 
 Most phrases of natural text occur only a few times. A first pass therefore counts
 words and phrases by a short hash, and a window ends before it becomes such a rare phrase.
-What is left of the windows repeats a lot and is summed up before it is shuffled.
+What is left of the windows repeats a lot: it is summed up within each task, and shuffled
+as compressed lists of neighbouring windows, which take a few bytes for each.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ WORDS = T.byte_map((9, T.SPACE, *np.flatnonzero(BREAKS)), lower=True)
 UNKNOWN = "und"
 #: Phrases are counted by a hash: its first bits name a bucket, the others a slot in it.
 BUCKET_BITS, SLOT_BITS = 12, 24
+#: A task's windows are sent in so many lists, and summed up whenever they take so many bytes.
+LISTS, HELD_BYTES = 1024, 64_000_000
 #: Bits for each bucket in the filter of frequent phrases, which takes 16 MB for any corpus.
 FILTER_BITS = 15
 
@@ -52,8 +56,10 @@ def _count_runs(longest: int, least: int):
         found, counts = np.unique(np.concatenate(runs), return_counts=True)
         buckets, first = np.unique(found >> SLOT_BITS, return_index=True)
         first = np.append(first, len(found)).astype(np.int32)
-        slots, counts = (found & ((1 << SLOT_BITS) - 1)).astype(np.int32), np.minimum(counts, least).astype(np.int32)
-        packed = [pa.Array.from_buffers(pa.binary(), len(buckets), [None, pa.py_buffer(first * 4), pa.py_buffer(x)]) for x in (slots, counts)]
+        # A slot takes the three lower bytes of its number.
+        slots = np.ascontiguousarray(found.astype("<i8").view(np.uint8).reshape(-1, 8)[:, : SLOT_BITS // 8])
+        columns = (slots, SLOT_BITS // 8), (np.minimum(counts, least).astype(np.int32), 4)
+        packed = [pa.Array.from_buffers(pa.binary(), len(buckets), [None, pa.py_buffer(first * width), pa.py_buffer(x)]) for x, width in columns]
         return pa.RecordBatch.from_arrays([pa.array(buckets), *packed], ["bucket", "slots", "counts"])
 
     return T.each_piece(make, T.PIECE_BYTES // 2)
@@ -78,7 +84,8 @@ def _frequent(least: int):
                     if bucket is not None:
                         yield row()
                     bucket, slots, counts = int(buckets[start]), slots[:0], counts[:0]
-                more = [np.frombuffer(b"".join(batch[name].slice(start, end - start).to_pylist()), np.int32) for name in ("slots", "counts")]
+                more = [np.frombuffer(b"".join(batch[name].slice(start, end - start).to_pylist()), kind) for name, kind in (("slots", np.uint8), ("counts", np.int32))]
+                more[0] = np.pad(more[0].reshape(-1, SLOT_BITS // 8), ((0, 0), (0, 4 - SLOT_BITS // 8))).view("<i4").ravel()
                 # No more than 2^SLOT_BITS sums are kept, however many rows a bucket has.
                 slots, places = np.unique(np.concatenate((slots, more[0])), return_inverse=True)
                 counts = np.bincount(places, np.concatenate((counts, more[1]))).astype(np.int64)
@@ -104,7 +111,10 @@ def frequent_runs(texts: DataFrame, longest: int, least: int) -> np.ndarray:
 
 
 def _windows(longest: int, frequent):
-    """Distinct padded windows of a batch with their counts."""
+    """Distinct padded windows of a batch with their counts and the list that each belongs to.
+
+    A window is the language and ``longest`` words, joined by spaces; missing words are empty.
+    """
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         words = T.Words(batch["text"], WORDS, BREAKS)
@@ -113,7 +123,7 @@ def _windows(longest: int, frequent):
         languages = batch["lang"].dictionary_encode()
         terms, codes = words.distinct()
         terms, pad, count = pa.concat_arrays([terms, pa.array([b""], terms.type)]), len(terms), len(words)
-        columns, reaches = [], np.ones(count, bool)
+        columns, reaches, lists = [], np.ones(count, bool), np.zeros(count, np.int64)
         for ahead in range(longest):
             runs, joined = _runs(words, ahead + 1)
             bits = runs >> (SLOT_BITS - FILTER_BITS)
@@ -121,6 +131,7 @@ def _windows(longest: int, frequent):
             reaches = reaches[: len(runs)] & joined & (known == 1)
             led, at = np.full(count, pad, np.int64), np.flatnonzero(reaches)
             led[at] = codes[at + ahead]
+            lists[at] = runs[at] % LISTS
             columns.append(led)
         key = languages.indices.to_numpy(zero_copy_only=False)[words.owners()].astype(np.int64)
         most = len(languages.dictionary)
@@ -132,12 +143,69 @@ def _windows(longest: int, frequent):
             key = key * (pad + 1) + column
         _, first, counts = np.unique(key, return_index=True, return_counts=True)
         lang = languages.dictionary.take(languages.indices.take(pa.array(words.owners()[first])))
-        leads = [terms.take(pa.array(column[first])).cast(pa.large_string()).cast(pa.string()) for column in columns]
-        return pa.RecordBatch.from_arrays([lang, *leads, pa.array(counts)], ["lang", *_columns(longest), "n"])
+        leads = [terms.take(pa.array(column[first])) for column in columns]
+        windows = pc.binary_join_element_wise(lang.cast(pa.large_binary()), *leads, pa.scalar(b" ", pa.large_binary()))
+        return pa.RecordBatch.from_arrays([pa.array(lists[first], pa.int16()), windows, pa.array(counts)], ["list", "window", "n"])
 
     return T.each_piece(make, T.PIECE_BYTES // 2)
 
 
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same counts in fewer rows: equal windows are added up, as far as memory for ``HELD_BYTES`` allows."""
+    add = lambda: pa.Table.from_batches(held).group_by(["list", "window"]).aggregate([("n", "sum")]).rename_columns(["list", "window", "n"])
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size > HELD_BYTES:
+            table = add()
+            held, size = table.to_batches(), table.nbytes
+            if size > HELD_BYTES * 3 // 4:
+                held, size = [], 0
+                yield table
+    if held:
+        table, held = add(), []
+        yield table
+
+
+def _pack(longest: int, frequent):
+    """One row per list, with its windows in order and their counts, both compressed."""
+    windows = _windows(longest, frequent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _summed(windows(batches)):
+            table = table.sort_by([("list", "ascending"), ("window", "ascending")]).combine_chunks()
+            lists, first = np.unique(table["list"].to_numpy(), return_index=True)
+            first, counts = np.append(first, len(table)), table["n"].to_numpy()
+            lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(first, pa.int32()), table["window"].chunk(0)), pa.scalar(b"\n", pa.large_binary()))
+            packed = [pa.compress(line.as_buffer(), "zstd", asbytes=True) for line in lines]
+            numbers = [pa.compress(counts[start:end].tobytes(), "zstd", asbytes=True) for start, end in pairwise(first.tolist())]
+            sizes = pc.binary_length(lines).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(lists, pa.int64()), sizes, pa.array(np.diff(first)), pa.array(packed), pa.array(numbers)], ["list", "bytes", "rows", "windows", "counts"])
+
+    return run
+
+
+def _unpack(longest: int):
+    """The windows of packed lists in columns; those of lists that stand together are summed up."""
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, size, rows, windows, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                lines = pa.array([pa.decompress(windows, size, "zstd", asbytes=True)], pa.large_binary())
+                numbers = np.frombuffer(pa.decompress(counts, rows * 8, "zstd"), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(rows, at), pa.int16()), pc.split_pattern(lines, b"\n").flatten(), pa.array(numbers)], ["list", "window", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _summed(lists(batches)):
+            for batch in table.to_batches(max_chunksize=100_000):
+                fields = pc.split_pattern(batch["window"], b" ").flatten()
+                columns = [fields.take(pa.array(np.arange(i, len(fields), longest + 1))).cast(pa.large_string()).cast(pa.string()) for i in range(longest + 1)]
+                yield pa.RecordBatch.from_arrays([*columns, batch["n"]], ["lang", *_columns(longest), "n"])
+
+    return run
+
+
 def count_phrases(documents: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
     """(lang, phrase, words, n): phrases of up to ``longest`` words that occur ``least`` times or more.
 
@@ -146,16 +214,19 @@ def count_phrases(documents: DataFrame, longest: int = 3, least: int = 10) -> Da
     ``und``, and a null or empty text has no words. Repeated rows count each time.
     """
     names = _columns(longest)
-    texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("string").alias("text"))
+    # In hexadecimal digits, any name of a language can stand in a line of words.
+    texts = documents.select(F.hex(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN))).alias("lang"), F.col("text").cast("string").alias("text"))
     shared = documents.sparkSession.sparkContext.broadcast(frequent_runs(texts, longest, least))
-    windows = texts.mapInArrow(_windows(longest, shared), f"lang string, {', '.join(f'{name} string' for name in names)}, n long")
+    packed = texts.mapInArrow(_pack(longest, shared), "list long, bytes long, rows long, windows binary, counts binary")
+    together = packed.repartition("list").sortWithinPartitions("list")
+    windows = together.mapInArrow(_unpack(longest), f"lang string, {', '.join(f'{name} string' for name in names)}, n long")
     sums = documents.sparkSession.sql(
         f"""SELECT lang, {', '.join(names)}, grouping_id() AS rolled, sum(n) AS n FROM {{windows}}
         GROUP BY lang, ROLLUP ({', '.join(names)}) HAVING sum(n) >= {int(least)} OR grouping_id() = {2**longest - 1}""",
-        windows=windows.groupBy("lang", *names).agg(F.sum("n").alias("n")),
+        windows=windows,
     )
     length = F.lit(longest) - F.bit_count("rolled")
-    kept = sums.select("lang", length.alias("words"), F.array_compact(F.array(*names)).alias("parts"), "n")
+    kept = sums.select(F.unhex("lang").cast("string").alias("lang"), length.alias("words"), F.array_compact(F.array(*names)).alias("parts"), "n")
     # Padded windows are no phrases of their own; their prefixes have rows without the padding.
     kept = kept.where((F.col("words") == 0) | (F.try_element_at("parts", F.greatest("words", F.lit(1))) != ""))
     return kept.select("lang", F.array_join("parts", " ").alias("phrase"), "words", "n")

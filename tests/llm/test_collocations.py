@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedlens.llm import collocations
@@ -61,6 +64,27 @@ def test_scores_are_exact_beyond_64_bits(spark):
     assert found.score == 10**6 * a * a // (left * right) and (found.l, found.r) == (left, right)
 
 
+def test_windows_are_sent_once_and_in_few_bytes():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aeinrst", k=rng.randrange(2, 9))) for _ in range(300)]
+    text = " ".join(rng.choices(words, k=20_000))
+    batch = pa.RecordBatch.from_pydict({"lang": ["656E"], "text": [text]})
+    every_phrase = SimpleNamespace(value=np.full(1 << (collocations.BUCKET_BITS + collocations.FILTER_BITS - 3), 255, np.uint8))
+    packed = list(collocations._pack(3, every_phrase)(iter([batch] * 10)))
+    padded = [*text.split(), "", ""]
+    want = {("656E", *window): 10 * n for window, n in Counter(zip(padded, padded[1:], padded[2:], strict=False)).items()}
+    assert sum(sum(part["rows"].to_pylist()) for part in packed) == len(want)
+    assert sum(part.nbytes for part in packed) < 20 * len(want)
+    rows = [tuple(row.values()) for part in collocations._unpack(3)(iter(packed)) for row in part.to_pylist()]
+    assert len(rows) == len(want) and {row[:-1]: row[-1] for row in rows} == want
+
+
+def test_any_name_of_a_language(spark):
+    rows = [(1, "new york " * 10, "a b\nc", None, None), (2, "new york " * 10, "", None, None)]
+    counts = count_phrases(spark.createDataFrame(rows, SCHEMA)).where("phrase = 'new york'").collect()
+    assert {(row.lang, row.n) for row in counts} == {("a b\nc", 10), ("", 10)}
+
+
 def test_no_texts(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert count_phrases(empty).count() == 0 and find_collocations(empty).count() == 0
