Benchmark decontamination: shuffle only texts that may hold benchmark passages

Symptom: op4_benchmark_decontamination sent the text of every document through a shuffle, 566 MB for 0.51 GB of documents, though few have anything in common with a benchmark item.
Evidence: All documents were joined by id with the few that had met an item, so 563 MB of the 566 MB were texts; each text was also read and split into words twice.
Fix: Documents are read once, and only those that may share a word sequence with an item keep their text for the join; others go on as an id and a word count. Three bits instead of one per sequence keep false matches rare with large benchmarks.
Effect: at 0.6 GB of input CPU 260 -> 223 s, shuffle 0.69 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1268 -> 762 s, shuffle 6.87 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.29 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 101 -> 109 MB; with hot keys, at 0.6 GB of input CPU 178 -> 172 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -7,6 +7,9 @@ that share a passage of ``width`` words keep a common k-gram. The kept k-grams o
 documents and items are joined, and each hit is extended by comparing the
 document's full passages with those of the items that it met. Shorter items
 have no such guarantee, so the runs of their length are looked up one by one.
+
+Documents are read once. Most share no k-gram with any item; of these only the id
+and the number of words go on, so their texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -16,11 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.context import scratch_path
 from feedlens.llm import text as T
 
 GRAM = 5
 #: Bits of the table that drops most document fingerprints before the join; its size is fixed.
 FILTER_BITS = 1 << 23
+#: Each fingerprint sets a bit for its lowest bits and for those from these places on. A single bit
+#: would let a false match into most longer documents once items have some 100,000 fingerprints.
+FILTER_SHIFTS = (0, 20, 40)
 
 
 def winnowed(hashes: np.ndarray, first: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,25 +78,35 @@ def _of_items(width: int, gram: int):
     return T.each_piece(make)
 
 
+def _known(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """Whether each fingerprint may be one of an item: true for all of these and few others."""
+    known = np.ones(len(prints), dtype=bool)
+    for shift in FILTER_SHIFTS:
+        slot = (prints >> np.uint64(shift)) % np.uint64(FILTER_BITS)
+        known &= (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    return known
+
+
 def _of_documents(width: int, gram: int, short: list[int], table):
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        prints, owners = _fingerprints(T.Words(batch["text"], T.LETTER_WORDS), width, gram, short)
-        slot = prints % np.uint64(FILTER_BITS)
-        known = (table.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+        words = T.Words(batch["text"], T.LETTER_WORDS)
+        prints, owners = _fingerprints(words, width, gram, short)
+        known = _known(table.value, prints)
         pairs = np.unique(np.stack((owners[known].astype(np.uint64), prints[known])), axis=1)
-        return pa.RecordBatch.from_arrays(
-            [T.signed(pairs[1]), batch["doc_id"].cast(pa.int64()).take(pa.array(pairs[0].astype(np.int64)))], ["print", "doc_id"]
-        )
+        ends = np.searchsorted(pairs[0], np.arange(batch.num_rows + 1, dtype=np.uint64))
+        shared = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), T.signed(pairs[1]))
+        text = batch["text"].take(pa.array(np.arange(batch.num_rows), mask=np.diff(ends) == 0))
+        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(words.counts()), shared, text], ["doc_id", "n_words", "prints", "text"])
 
     return T.each_piece(make)
 
 
 def _filter_table(prints: DataFrame) -> np.ndarray:
-    """A bit for each possible fingerprint slot that an item uses: 1 MB, however many items there are."""
-    slot = F.pmod(F.col("print"), F.lit(FILTER_BITS))
+    """A bit for each slot that a fingerprint of an item uses: 1 MB, however many items there are."""
     # Unsigned remainder: FILTER_BITS divides 2^64, so it equals the signed positive one.
+    slots = F.array(*[F.pmod(F.shiftrightunsigned("print", shift), F.lit(FILTER_BITS)) for shift in FILTER_SHIFTS])
     rows = (
-        prints.select(slot.alias("slot"))
+        prints.select(F.explode(slots).alias("slot"))
         .groupBy((F.col("slot") / 32768).cast("int").alias("part"))
         .agg(F.bitmap_construct_agg((F.col("slot") % 32768)).alias("bits"))
         .collect()
@@ -114,8 +131,8 @@ def _extend(width: int):
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = T.Words(batch["text"], T.LETTER_WORDS)
-        hashes, counts = words.hashes(), words.counts()
-        hits, items = np.zeros(len(counts), np.int64), [[] for _ in counts]
+        hashes = words.hashes()
+        hits, items = np.zeros(batch.num_rows, np.int64), [[] for _ in range(batch.num_rows)]
         met = batch["items"]
         for place in np.flatnonzero(met.is_valid().to_numpy(zero_copy_only=False)):
             candidates = met[int(place)].values
@@ -133,7 +150,7 @@ def _extend(width: int):
             ids = candidates.field("item_id").take(pa.array(sorted(found), pa.int64())).drop_null()
             items[place] = sorted(set(map(str, ids.to_pylist())))
         return pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(counts), pa.array(hits), pa.array(items, pa.list_(pa.string()))],
+            [batch["doc_id"], batch["n_words"], pa.array(hits), pa.array(items, pa.list_(pa.string()))],
             ["doc_id", "n_words", "n_hit", "items"],
         )
 
@@ -158,15 +175,19 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, width: int =
     # At most width - 1 lengths.
     short = sorted(r[0] for r in prints.where(F.col("item_words") < width).select("item_words").distinct().collect())
     table = spark.sparkContext.broadcast(_filter_table(prints))
+    # Written, as it is read twice: to find the items that documents met, and to compare texts.
+    folder, columns = scratch_path(spark, "benchmark-search"), "doc_id long, n_words long, prints array<long>, text string"
+    docs.mapInArrow(_of_documents(width, gram, short, table), columns).write.parquet(folder)
+    searched = spark.read.schema(columns).parquet(folder)
     met = (
-        docs.mapInArrow(_of_documents(width, gram, short, table), "print long, doc_id long")
+        searched.select(F.col("doc_id").alias("of"), F.explode("prints").alias("print"))
         .join(prints.select("print", "item_id").distinct(), "print")
-        .select(F.col("doc_id").alias("of"), "item_id")
+        .select("of", "item_id")
         .distinct()
     )
     texts = met.join(items.withColumnRenamed("item_id", "item"), F.col("item_id").eqNullSafe(F.col("item")))
     by_document = texts.groupBy("of").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
-    looked_at = docs.join(by_document, F.col("doc_id").eqNullSafe(F.col("of")), "left").drop("of")
+    looked_at = searched.drop("prints").join(by_document, F.col("doc_id").eqNullSafe(F.col("of")), "left").drop("of")
     return looked_at.mapInArrow(_extend(width), "doc_id long, n_words long, n_hit long, items array<string>")
 
 

@@ -88,6 +88,22 @@ def rows_of_sql(con, sql: str) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
 
 
+def shuffled_bytes(df) -> int:
+    """Bytes that the plan of ``df`` sent through shuffles; ``df`` must have been collected."""
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        children = node.children()
+        return own + sum(total(children.apply(i)) for i in range(children.size()))
+
+    return total(df._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(df, con, sql: str) -> None:
     got, want = rows_of_spark(df), rows_of_sql(con, sql)
     missing, extra = want - got, got - want

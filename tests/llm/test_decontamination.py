@@ -6,6 +6,7 @@ import random
 import re
 
 from feedlens.llm.decontamination import contaminated, find_contamination
+from tests.conftest import shuffled_bytes
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -64,3 +65,25 @@ def test_empty_tables(spark):
     some = spark.createDataFrame([(1, "a b c", 1, 1)], none.schema)
     assert find_contamination(none, some).count() == 0
     assert find_contamination(some, none).first()["n_hit"] == 0
+
+
+def test_texts_without_benchmark_words_are_not_shuffled(spark):
+    item = " ".join(f"q{i}" for i in range(20))
+    docs = [(i, " ".join(f"w{i}x{j}" for j in range(2000))) for i in range(100)]
+    docs += [(100, item), (100, "another text with the same id"), (None, "no id " + item), (None, None)]
+    found = find_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")
+    )
+    got = sorted(map(str, (tuple(row) for row in found.collect())))
+    want = [(i, 2000, 0, []) for i in range(100)] + [(100, 20, 20, ["1"]), (100, 6, 0, []), (None, 22, 20, ["1"]), (None, 0, 0, [])]
+    assert got == sorted(map(str, want))
+    assert shuffled_bytes(found) < sum(len(text or "") for _, text in docs) / 20
+
+
+def test_texts_larger_than_a_batch_piece(spark):
+    item = " ".join(f"q{i}" for i in range(20))
+    docs = [(i, (item if i % 2 else "") + " w" * 1_800_000) for i in range(4)]
+    found = find_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), spark.createDataFrame([(1, item)], "item_id long, text string")
+    )
+    assert sorted((row["doc_id"], row["n_hit"]) for row in found.collect()) == [(0, 0), (1, 20), (2, 0), (3, 20)]
