Stored post changes: shuffle every stored row once

Symptom: stored_post_changes wrote 161 MB of shuffle for 33 MB of stored posts.
Evidence: Rows went through one shuffle to drop copies of a write and a second one to put the versions of a post in order; the second carried each text twice, once as a column and once in a struct.
Fix: Copies of a write stand next to each other once versions are in order, so they are dropped there. Earlier values are taken column by column, without the struct.
Effect: at 1 GB of input CPU 241 -> 170 s, shuffle 1.62 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 679 -> 395 s, shuffle 9.75 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 302 -> 151 MB; with hot keys, at 1 GB of input CPU 249 -> 162 s, shuffle 1.62 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -16,12 +16,13 @@ def stored_post_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Each version is compared with the one before it, exactly: case, white space and an
     empty text against null all count. Copies of a write count once.
     """
-    versions = read_table(spark, data_dir, "tweet").select("id", "seq", *VALUES).dropDuplicates(["id", "seq"])
-    before = F.lag(F.struct(*VALUES)).over(Window.partitionBy("id").orderBy("seq"))
-    later = versions.withColumn("before", before).where(F.col("before").isNotNull())
-    values = [
-        F.struct(F.lit(c).alias("column_name"), F.col("before").getField(c).alias("old_value"), F.col(c).alias("new_value")) for c in VALUES
-    ]
+    writes = read_table(spark, data_dir, "tweet").select("id", "seq", *VALUES)
+    in_order = Window.partitionBy("id").orderBy("seq")
+    # Plain columns only: a struct of them would be shuffled as well. Copies of a write stand next
+    # to each other in this order, so they drop out without a shuffle of their own.
+    before = [F.lag(c).over(in_order).alias(f"old_{c}") for c in ("seq", *VALUES)]
+    later = writes.select("*", F.row_number().over(in_order).alias("place"), *before).where("place > 1 and not seq <=> old_seq")
+    values = [F.struct(F.lit(c).alias("column_name"), F.col(f"old_{c}").alias("old_value"), F.col(c).alias("new_value")) for c in VALUES]
     return later.select("id", "seq", F.inline(F.array(*values))).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import topics
 from feedlens.plans import history, words
-from tests.conftest import assert_same_rows
+from feedlens.schemas import SCHEMAS
+from tests.conftest import assert_same_rows, shuffled_bytes
 
 
 def test_emerging_words(spark, duck, data_dir):
@@ -23,6 +24,27 @@ def test_stored_post_changes(spark, duck, data_dir):
     assert_same_rows(changes, duck, history.STORED_POST_CHANGES_SQL)
 
 
+def test_stored_post_changes_take_one_shuffle_of_the_posts(spark, tmp_path):
+    writes = [
+        ("a", 1, "Ann", "x" * 500, None, "en"),
+        ("a", 3, "Ann", "x" * 500, "", "en"),
+        ("a", 3, "Ann", "x" * 500, "", "en"),
+        ("a", 7, "Ann", "x" * 500, None, "en"),
+        (None, 2, None, None, None, None),
+        (None, 2, None, None, None, None),
+        (None, 9, "Bo", None, None, None),
+        ("A", 4, "Bo", "y", "Peru", "es"),
+    ]
+    writes += [(f"single {i}", 10 + i, "Cy", f"{i} " * 100, "Chad", "fr") for i in range(500)]
+    spark.createDataFrame(writes, SCHEMAS["tweet"]).write.parquet(f"{tmp_path}/tweet.parquet")
+    changes = history.stored_post_changes(spark, str(tmp_path))
+    assert sorted(map(str, map(tuple, changes.collect()))) == sorted(
+        map(str, [("a", 3, "country", None, ""), ("a", 7, "country", "", None), (None, 9, "user_name", None, "Bo")])
+    )
+    # Numbers and lengths of the columns take less than 100 bytes a row.
+    assert shuffled_bytes(changes) < sum(100 + sum(len(v) for v in row if isinstance(v, str)) for row in writes)
+
+
 def test_planted_topics_are_found(spark):
     rng = random.Random(3)
     themes = [
