@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.context import ensure_checkpoint_dir
+from feedlens.context import ensure_checkpoint_dir, scratch_path
 from feedlens.functions.text import contains_ci
 from feedlens.operators.aggregates import count_by
 from feedlens.operators.hashtags import explode_tags
 from feedlens.operators.ranking import top_k_per_group
-from feedlens.plans.feed import statuses
+from feedlens.plans.feed import statuses, write_table
 from feedlens.plans.posts import resolved_posts
 
 DAY_US = 86_400_000_000
@@ -103,12 +103,16 @@ def fill_missing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     Ties go to the smallest code. Statuses stay without one if their author is unknown or never tagged any.
     """
     posted = statuses(spark, data_dir).select("status_id", F.col("author.id").alias("author_id"), F.col("place.country_code").alias("code"))
+    # Counted and completed below: de-duplicated once and written.
+    posted = write_table(posted, scratch_path(spark, "status-countries"))
     tagged = posted.where(F.col("code").isNotNull() & F.col("author_id").isNotNull())
     counts = tagged.groupBy("author_id", "code").agg(F.count(F.lit(1)).alias("n"))
     usual = counts.groupBy("author_id").agg(F.min(F.struct(-F.col("n"), F.col("code").alias("usual"))).alias("most")).select("author_id", "most.usual")
-    return posted.join(usual, "author_id", "left").select(
-        "status_id", F.coalesce("code", "usual").alias("country_code"), (F.col("code").isNull() & F.col("usual").isNotNull()).alias("is_estimated")
-    )
+    # Only untagged statuses of a known author have something to look up.
+    missing = F.col("code").isNull() & F.col("author_id").isNotNull()
+    known = posted.where(~missing).select("status_id", F.col("code").alias("country_code"), F.lit(False).alias("is_estimated"))
+    filled = posted.where(missing).join(usual, "author_id", "left")
+    return known.unionByName(filled.select("status_id", F.col("usual").alias("country_code"), F.col("usual").isNotNull().alias("is_estimated")))
 
 
 # Reference SQL (DuckDB) for the jobs above with default parameters.
